@@ -25,24 +25,34 @@ _COMBINE = {"sum": F.sum, "max": F.max, "count": F.count}
 _MERGE = {"sum": F.sum, "max": F.max, "count": F.sum}
 
 
-def running(df: DataFrame, keys: list[str], order: str, value: str | Column | None, out: str,
-            how: str = "sum", inclusive: bool = True, block_size: int = DEFAULT_BLOCK) -> DataFrame:
+def running(df: DataFrame, keys: list[str], order: str | list, value: str | Column | None, out: str,
+            how: str = "sum", inclusive: bool = True, block_size: int = DEFAULT_BLOCK,
+            block: Column | None = None) -> DataFrame:
     """Add ``out``: the running ``how`` ("sum", "max" or "count") of ``value`` per ``keys``
-    in ``order`` (an integral, unique-per-key column), including the current row when
-    ``inclusive``.  A running max over no rows is null; sums and counts start at 0.
+    in ``order``, including the current row when ``inclusive``.  A running max over
+    no rows is null; sums and counts start at 0.
+
+    ``order`` is one integral column cut into ``block_size``-wide blocks, or a list
+    of order columns together with ``block``, an expression that never decreases
+    along that order (for example a time bucket of its leading column).
     """
     if how not in _COMBINE:
         raise ValueError(f"unsupported running aggregate {how!r}")
     val = F.lit(1) if how == "count" else (F.col(value) if isinstance(value, str) else value)
     blk = "__blk"
-    d = df.withColumn(blk, F.col(order) - F.pmod(F.col(order), F.lit(block_size))).withColumn("__v", val)
+    if block is None:
+        if not isinstance(order, str):
+            raise ValueError("a multi-column order needs a block expression")
+        block = F.col(order) - F.pmod(F.col(order), F.lit(block_size))
+    order_cols = [order] if isinstance(order, str) else list(order)
+    d = df.withColumn(blk, block).withColumn("__v", val)
 
     per_block = d.groupBy(*keys, blk).agg(_COMBINE[how]("__v").alias("__bt"))
     before = Window.partitionBy(*keys).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
     earlier = per_block.select(*keys, blk, _MERGE[how]("__bt").over(before).alias("__prev"))
 
     end = 0 if inclusive else -1
-    inside = Window.partitionBy(*keys, blk).orderBy(order).rowsBetween(Window.unboundedPreceding, end)
+    inside = Window.partitionBy(*keys, blk).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, end)
     d = d.withColumn("__in", _MERGE[how]("__v").over(inside))
 
     joined = d.join(earlier, on=[*keys, blk], how="left")

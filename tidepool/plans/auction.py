@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tidepool.functions.format import tuple_line
 from tidepool.functions.time import epoch_ms_bucket
 from tidepool.operators.joins import checked_broadcast, hinted_join
-from tidepool.operators.scans import running
+from tidepool.operators.event_time import mark_late
 from tidepool.operators.sessions import gap_sessions
 from tidepool.operators.topn import first_n, top_n
 from tidepool.session import job_dir
@@ -251,7 +251,7 @@ def bids_partition_sorted_export(spark: SparkSession, data_dir: str) -> DataFram
 
 # --------------------------------------------------------------------------- event time
 
-def with_lateness(b: DataFrame, window_ms: int = WINDOW_MS) -> DataFrame:
+def with_lateness(b: DataFrame, window_ms: int = WINDOW_MS, initial_watermark: int | None = None) -> DataFrame:
     """Mark late bids of the event-time job.
 
     The watermark a bid meets is the largest bid_time among bids that arrived
@@ -259,10 +259,7 @@ def with_lateness(b: DataFrame, window_ms: int = WINDOW_MS) -> DataFrame:
     that watermark.  The watermark is a running max in bid_seq order, computed
     block-wise so no single task sees the whole feed.
     """
-    d = b.withColumn("window_start_ms", epoch_ms_bucket("bid_time", window_ms))
-    d = d.withColumn("window_end_ms", F.col("window_start_ms") + F.lit(window_ms))
-    d = running(d, [], "bid_seq", "bid_time", "watermark_ms", how="max", inclusive=False)
-    return d.withColumn("late", F.coalesce(F.col("window_end_ms") <= F.col("watermark_ms"), F.lit(False)))
+    return mark_late(b, "bid_seq", "bid_time", window_ms, initial_watermark)
 
 
 def window_highest(marked: DataFrame) -> DataFrame:

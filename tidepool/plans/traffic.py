@@ -202,11 +202,11 @@ def gapped_counts(r: DataFrame, size_us: int = 3 * SECOND_US, every_us: int = 5
     are dropped, the rest are tumbled by ``every`` and the window end set to start + size."""
     us = F.unix_micros("received_at")
     kept = r.where(F.pmod(us, F.lit(every_us)) < size_us)
-    start = us - F.pmod(us, F.lit(every_us))
-    g = kept.groupBy("sensor_id", start.alias("s")).agg(F.count(F.lit(1)).alias("readings"),
-                                                        F.sum("car_count").alias("car_count"))
-    return g.select("sensor_id", F.timestamp_micros("s").alias("window_start"),
-                    F.timestamp_micros(F.col("s") + size_us).alias("window_end"), "readings", "car_count")
+    g = kept.groupBy("sensor_id", F.window("received_at", f"{every_us} microseconds").alias("w")).agg(
+        F.count(F.lit(1)).alias("readings"), F.sum("car_count").alias("car_count"))
+    return g.select("sensor_id", F.col("w.start").alias("window_start"),
+                    F.timestamp_micros(F.unix_micros("w.start") + size_us).alias("window_end"), "readings",
+                    "car_count")
 
 
 def sensor_tumbling_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,11 +46,18 @@ def read_numbered_lines(spark: SparkSession, root: str, line_sep: str = "\n",
     """Every line of every file under ``root`` with ``file_name`` (relative to ``root``),
     ``line_no`` (1-based within the file) and ``line``.
     """
-    raw = read_text(spark, root, line_sep=line_sep, recursive=recursive).select(
-        F.col("_metadata.file_path").alias("__path"),
-        F.col("_metadata.file_block_start").alias("__block"),
-        F.monotonically_increasing_id().alias("__pos"),
-        F.col("value").alias("line"))
+    text = read_text(spark, root, line_sep=line_sep, recursive=recursive)
+    numbered = number_lines(text.select(F.col("value"), F.col("_metadata.file_path").alias("file_path"),
+                                        F.col("_metadata.file_block_start").alias("block_start")))
+    return numbered.select(relative_path(F.col("file_path"), root).alias("file_name"), "line_no", "line")
+
+
+def number_lines(scan: DataFrame) -> DataFrame:
+    """Number the lines of a text scan (``value``, ``file_path``, ``block_start``) within
+    their files: ``file_path, line_no, line``.  Must be applied directly to the scan,
+    whose partitions hold each split's lines contiguously and in order."""
+    raw = scan.select(F.col("file_path").alias("__path"), F.col("block_start").alias("__block"),
+                      F.monotonically_increasing_id().alias("__pos"), F.col("value").alias("line"))
     blocks = raw.groupBy("__path", "__block").agg(
         F.min("__pos").alias("__first"), F.count(F.lit(1)).alias("__n"))
     earlier = Window.partitionBy("__path").orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
@@ -58,7 +65,7 @@ def read_numbered_lines(spark: SparkSession, root: str, line_sep: str = "\n",
     blocks = checked_broadcast(blocks.select("__path", "__block", "__first", "__before"))
     numbered = raw.join(blocks, ["__path", "__block"])
     return numbered.select(
-        relative_path(F.col("__path"), root).alias("file_name"),
+        F.col("__path").alias("file_path"),
         (F.col("__before") + F.col("__pos") - F.col("__first") + 1).cast("bigint").alias("line_no"),
         "line")
 

@@ -55,7 +55,10 @@ def running(df: DataFrame, keys: list[str], order: str | list, value: str | Colu
     inside = Window.partitionBy(*keys, blk).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, end)
     d = d.withColumn("__in", _MERGE[how]("__v").over(inside))
 
-    joined = d.join(earlier, on=[*keys, blk], how="left")
+    # null-safe on the keys, so rows with a null key keep their earlier-block totals
+    e = earlier.select(*[F.col(k).alias(f"__e_{k}") for k in keys], F.col(blk).alias("__e_blk"), "__prev")
+    cond = [F.col(blk) == F.col("__e_blk")] + [F.col(k).eqNullSafe(F.col(f"__e_{k}")) for k in keys]
+    joined = d.join(e, on=cond, how="left").drop("__e_blk", *[f"__e_{k}" for k in keys])
     if how == "max":
         total = F.greatest(F.col("__prev"), F.col("__in"))
     else:

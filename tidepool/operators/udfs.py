@@ -68,14 +68,12 @@ def pairwise_reduce(df: DataFrame, key: str, value_cols: list[str], combine: Cal
                     schema: str) -> DataFrame:
     """Reduce the ``value_cols`` tuples of each key with ``combine`` (associative and
     commutative), partially per partition and then across partitions."""
-    import functools
-
     def reduce_frame(pdf: pd.DataFrame) -> pd.DataFrame:
-        rows = []
-        for k, g in pdf.groupby(key, sort=False, dropna=False):
-            acc = functools.reduce(combine, g[value_cols].itertuples(index=False, name=None))
-            rows.append((k, *acc))
-        return pd.DataFrame(rows, columns=[key, *value_cols])
+        acc: dict = {}
+        for k, *vals in pdf[[key, *value_cols]].itertuples(index=False, name=None):
+            k = None if k is None or k != k else k   # one group for missing keys
+            acc[k] = tuple(vals) if k not in acc else combine(acc[k], tuple(vals))
+        return pd.DataFrame([(k, *v) for k, v in acc.items()], columns=[key, *value_cols])
 
     def partial(batches):
         parts = list(batches)

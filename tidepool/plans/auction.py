@@ -19,7 +19,7 @@ from tidepool.operators.event_time import mark_late
 from tidepool.operators.sessions import gap_sessions
 from tidepool.operators.topn import first_n, top_n
 from tidepool.session import job_dir
-from tidepool.sinks.files import write_by_key, write_delimited, write_lines, write_sorted_within
+from tidepool.sinks.files import read_delimited, write_by_key, write_delimited, write_lines, write_sorted_within
 from tidepool.sources.inline import inline_table
 from tidepool.sources.tables import BID_COLUMNS, SCHEMAS, read_table
 
@@ -237,8 +237,7 @@ def bids_export_layout(spark: SparkSession, data_dir: str, files: int = 4, mode:
 
 
 def read_bid_csv(spark: SparkSession, path: str) -> DataFrame:
-    return (spark.read.schema(SCHEMAS["bids"]).option("header", "false")
-            .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").csv(path))
+    return read_delimited(spark, path, SCHEMAS["bids"])
 
 
 def bids_partition_sorted_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,22 +19,41 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BLOCK = 1 << 20
+MAX_BLOCK = 1 << 20
+MIN_BLOCK = 1 << 10
 
 _COMBINE = {"sum": F.sum, "max": F.max, "count": F.count}
 _MERGE = {"sum": F.sum, "max": F.max, "count": F.sum}
 
 
+def auto_block_size(df: DataFrame, order: str, target_blocks: int | None = None) -> int:
+    """A block width giving about ``target_blocks`` blocks over the range of ``order``,
+    between ``MIN_BLOCK`` and ``MAX_BLOCK`` (so a block never holds more than
+    ``MAX_BLOCK`` rows of a key when the order column is unique)."""
+    if target_blocks is None:
+        target_blocks = 4 * df.sparkSession.sparkContext.defaultParallelism
+    lo_hi = df.agg(F.min(order), F.max(order)).first()
+    if lo_hi is None or lo_hi[0] is None:
+        return MIN_BLOCK
+    span = int(lo_hi[1]) - int(lo_hi[0]) + 1
+    return max(MIN_BLOCK, min(MAX_BLOCK, -(-span // target_blocks)))
+
+
 def running(df: DataFrame, keys: list[str], order: str | list, value: str | Column | None, out: str,
-            how: str = "sum", inclusive: bool = True, block_size: int = DEFAULT_BLOCK,
+            how: str = "sum", inclusive: bool = True, block_size: int | None = None,
             block: Column | None = None) -> DataFrame:
     """Add ``out``: the running ``how`` ("sum", "max" or "count") of ``value`` per ``keys``
     in ``order``, including the current row when ``inclusive``.  A running max over
     no rows is null; sums and counts start at 0.
 
-    ``order`` is one integral column cut into ``block_size``-wide blocks, or a list
-    of order columns together with ``block``, an expression that never decreases
-    along that order (for example a time bucket of its leading column).
+    ``order`` is one integral column cut into ``block_size``-wide blocks (sized from
+    the column's range when not given), or a list of order columns together with
+    ``block``, an expression that never decreases along that order (for example a
+    time bucket of its leading column).
+
+    The input is shuffled once, by (keys, block), for the in-block scan; block
+    totals are a partial aggregate, and the earlier-block totals are joined back
+    on (keys, block).
     """
     if how not in _COMBINE:
         raise ValueError(f"unsupported running aggregate {how!r}")
@@ -43,17 +62,19 @@ def running(df: DataFrame, keys: list[str], order: str | list, value: str | Colu
     if block is None:
         if not isinstance(order, str):
             raise ValueError("a multi-column order needs a block expression")
-        block = F.col(order) - F.pmod(F.col(order), F.lit(block_size))
+        size = block_size or auto_block_size(df, order)
+        block = F.col(order) - F.pmod(F.col(order), F.lit(size))
     order_cols = [order] if isinstance(order, str) else list(order)
     d = df.withColumn(blk, block).withColumn("__v", val)
 
-    per_block = d.groupBy(*keys, blk).agg(_COMBINE[how]("__v").alias("__bt"))
-    before = Window.partitionBy(*keys).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
-    earlier = per_block.select(*keys, blk, _MERGE[how]("__bt").over(before).alias("__prev"))
-
     end = 0 if inclusive else -1
     inside = Window.partitionBy(*keys, blk).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, end)
+    # Block totals come from a partial aggregate of the input: only one row per
+    # (key, block) per task is shuffled for them.
+    per_block = d.groupBy(*keys, blk).agg(_COMBINE[how]("__v").alias("__bt"))
     d = d.withColumn("__in", _MERGE[how]("__v").over(inside))
+    before = Window.partitionBy(*keys).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = per_block.select(*keys, blk, _MERGE[how]("__bt").over(before).alias("__prev"))
 
     # null-safe on the keys, so rows with a null key keep their earlier-block totals
     e = earlier.select(*[F.col(k).alias(f"__e_{k}") for k in keys], F.col(blk).alias("__e_blk"), "__prev")
@@ -69,6 +90,6 @@ def running(df: DataFrame, keys: list[str], order: str | list, value: str | Colu
 
 
 def row_numbers(df: DataFrame, keys: list[str], order: str, out: str,
-                block_size: int = DEFAULT_BLOCK) -> DataFrame:
+                block_size: int | None = None) -> DataFrame:
     """Add ``out`` = 1, 2, ... per ``keys`` in ``order`` (unique per key)."""
     return running(df, keys, order, None, out, how="count", inclusive=True, block_size=block_size)

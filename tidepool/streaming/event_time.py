@@ -16,6 +16,7 @@ flushed; a flush is valid only while no later batch exists.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,14 +31,15 @@ LATE_SCHEMA = "bid_seq BIGINT, product STRING, bid_time BIGINT, window_end BIGIN
 
 
 def _previous(spark: SparkSession, root: str, batch_id: int):
-    if read_folders(spark, f"{root}/state_watermark", WATERMARK_SCHEMA) is None:
+    """Watermark and open windows left by micro-batch ``batch_id - 1`` (ids are
+    consecutive, and every batch writes both), or ``(None, None)`` before the first."""
+    if batch_id == 0:
         return None, None
-    prev = spark.read.parquet(f"{root}/state_watermark").where(F.col("batch") < batch_id) \
-        .agg(F.max("batch").alias("b")).first()["b"]
-    if prev is None:
+    try:
+        wm = spark.read.schema(WATERMARK_SCHEMA).parquet(f"{root}/state_watermark/batch={batch_id - 1}").first()
+    except AnalysisException:
         return None, None
-    wm = spark.read.parquet(f"{root}/state_watermark/batch={prev}").first()
-    open_windows = spark.read.schema(PARTIAL_SCHEMA).parquet(f"{root}/state_open/batch={prev}")
+    open_windows = spark.read.schema(PARTIAL_SCHEMA).parquet(f"{root}/state_open/batch={batch_id - 1}")
     return (wm["watermark_ms"] if wm else None), open_windows
 
 
@@ -53,16 +55,17 @@ def run_auction_windows(spark: SparkSession, bids_stream: DataFrame, root: str,
         parts = window_partials(marked.where(~F.col("late")), "product", "bid_seq", "bid_time", "price", "bidder")
         if open_windows is not None:
             parts = parts.unionByName(open_windows)
-        merged = merge_partials(parts, "product")
+        merged = merge_partials(parts, "product").cache()
         closes = (F.col("window_start_ms") + window_ms <= F.lit(wm)) if wm is not None else F.lit(False)
         late = marked.where("late").select("bid_seq", "product", "bid_time",
                                            F.col("window_end_ms").alias("window_end"), "watermark_ms")
-        return {
+        outputs = {
             "windows": merged.where(closes),
             "state_open": merged.where(~closes),
             "state_watermark": s.createDataFrame([(wm,)], WATERMARK_SCHEMA),
             "late": late,
         }
+        return outputs, [marked, merged]
 
     return batch_folders(bids_stream, one_batch, root, checkpoint, name=None, available_now=available_now)
 

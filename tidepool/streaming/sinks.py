@@ -57,10 +57,18 @@ def batch_folders(df: DataFrame, fn: Callable[[DataFrame, int], dict[str, DataFr
                   checkpoint: str, name: str | None = None, available_now: bool = True,
                   wait: bool = True, output_mode: str = "append") -> StreamingQuery:
     """Run ``fn`` on every micro-batch; each returned DataFrame is written to
-    ``<root>/<table>/batch=<id>``, replacing that folder if the batch is replayed."""
+    ``<root>/<table>/batch=<id>``, replacing that folder if the batch is replayed.
+    ``fn`` may also return ``(outputs, cached)``: the cached DataFrames are released
+    once the outputs are written."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        for table, out in fn(batch, batch_id).items():
-            out.write.mode("overwrite").parquet(f"{root}/{table}/batch={batch_id}")
+        result = fn(batch, batch_id)
+        outputs, cached = result if isinstance(result, tuple) else (result, [])
+        try:
+            for table, out in outputs.items():
+                out.write.mode("overwrite").parquet(f"{root}/{table}/batch={batch_id}")
+        finally:
+            for df in cached:
+                df.unpersist()
 
     w = df.writeStream.outputMode(output_mode).foreachBatch(write).option("checkpointLocation", checkpoint)
     return _start(w, name, available_now, wait)

@@ -82,3 +82,28 @@ def test_top_n_and_first_n(spark):
     assert sorted((r["k"], r["rank"], r["s"]) for r in t.collect()) == [("a", 1, 2), ("a", 2, 3), ("b", 1, 4)]
     f = first_n(df, [F.col("s").desc()], 2)
     assert [(r["position"], r["s"]) for r in f.orderBy("position").collect()] == [(1, 5), (2, 4)]
+
+
+def test_ordered_fold_by_blocks_equals_sequential_fold(spark):
+    from tidepool.plans.traffic import ordered_fold
+    rnd = random.Random(9)
+    rows = []
+    for seq in range(1, 400):
+        g = rnd.choice(["a", "b"])
+        v = rnd.choice([0, 1, 2, 3, -3, 7, 2 ** 31 - 1, -(2 ** 31), 6])
+        rows.append((seq, g, v))
+    df = spark.createDataFrame(rows, "line_seq bigint, g string, car_count int")
+
+    def wrap(x):
+        x &= (1 << 64) - 1
+        return x - (1 << 64) if x >= 1 << 63 else x
+
+    want = {}
+    for seq, g, v in rows:
+        if g not in want:
+            want[g] = v
+        else:
+            want[g] = wrap(want[g] + v) if want[g] % 2 == 0 else wrap(want[g] * v)
+    for size in (1, 5, 64, 1 << 16):
+        got = {r["g"]: r["folded"] for r in ordered_fold(df, ["g"], block_size=size).collect()}
+        assert got == want, size

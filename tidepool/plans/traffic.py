@@ -349,23 +349,52 @@ def _wrap64(x):
     return (F.pmod(x + half, F.lit(_TWO_64).cast("decimal(38,0)")) - half).cast("bigint")
 
 
-def ordered_fold(r: DataFrame, group_cols: list) -> DataFrame:
-    """Fold car counts in line_seq order: start with the first value, then add the next
-    value when the accumulator is even, otherwise multiply; 64-bit wrap-around.
+def _dec(c):
+    return c.cast("decimal(20,0)")
 
-    The fold is order-dependent, so each group's values are sorted inside the group
-    (groups here are one sensor-minute)."""
-    g = r.groupBy(*group_cols).agg(F.sort_array(F.collect_list(F.struct("line_seq", "car_count"))).alias("v"))
-    vals = F.transform("v", lambda e: e["car_count"].cast("bigint"))
-    first = vals[0]
-    rest = F.slice(vals, 2, F.greatest(F.size(vals) - 1, F.lit(0)))
 
-    def step(acc, v):
-        a = acc.cast("decimal(20,0)")
-        b = v.cast("decimal(20,0)")
-        return F.when(acc % 2 == 0, _wrap64(a + b)).otherwise(_wrap64(a * b))
+def ordered_fold(r: DataFrame, group_cols: list, block_size: int = 1 << 16) -> DataFrame:
+    """Fold car counts in line_seq order: start with the first value, then add the next
+    value when the accumulator is even, otherwise multiply; 64-bit wrap-around.
 
-    return g.select(*group_cols, F.aggregate(rest, first, step).alias("folded"))
+    The accumulator always has the parity of the last value folded in, so every step
+    after the first is a known affine map (x + v, or x * v) chosen by the previous
+    value.  Affine maps compose associatively, so each group is cut into line_seq
+    blocks: every block composes its own steps (bounded by ``block_size`` rows),
+    and the per-block maps are then composed in block order per group.  No group is
+    ever collected whole.
+    """
+    blk = F.col("line_seq") - F.pmod(F.col("line_seq"), F.lit(block_size))
+    b = r.groupBy(*group_cols, blk.alias("__blk")).agg(
+        F.sort_array(F.collect_list(F.struct("line_seq", F.col("car_count").cast("bigint").alias("v")))).alias("e"))
+    first_v = F.col("e")[0]["v"]
+    tail = F.slice("e", 2, F.greatest(F.size("e") - 1, F.lit(0)))
+    init = F.struct(F.lit(1).cast("bigint").alias("a"), F.lit(0).cast("bigint").alias("b"), first_v.alias("prev"))
+
+    def step(acc, e):
+        even = acc["prev"] % 2 == 0
+        mul = F.when(even, F.lit(1)).otherwise(e["v"])
+        add = F.when(even, e["v"]).otherwise(F.lit(0))
+        return F.struct(_wrap64(_dec(mul) * _dec(acc["a"])).alias("a"),
+                        _wrap64(_dec(mul) * _dec(acc["b"]) + _dec(add)).alias("b"),
+                        e["v"].alias("prev"))
+
+    maps = b.select(*group_cols, "__blk", first_v.alias("first"), F.aggregate(tail, init, step).alias("m"))
+    g = maps.groupBy(*group_cols).agg(F.sort_array(F.collect_list(
+        F.struct("__blk", "first", F.col("m.a").alias("a"), F.col("m.b").alias("b"), F.col("m.prev").alias("last")))
+    ).alias("blocks"))
+    head = F.col("blocks")[0]
+    start = F.struct(_wrap64(_dec(head["a"]) * _dec(head["first"]) + _dec(head["b"])).alias("x"),
+                     head["last"].alias("last"))
+
+    def join_block(acc, blk_map):
+        x = F.when(acc["last"] % 2 == 0, _wrap64(_dec(acc["x"]) + _dec(blk_map["first"]))) \
+            .otherwise(_wrap64(_dec(acc["x"]) * _dec(blk_map["first"])))
+        return F.struct(_wrap64(_dec(blk_map["a"]) * _dec(x) + _dec(blk_map["b"])).alias("x"),
+                        blk_map["last"].alias("last"))
+
+    rest = F.slice("blocks", 2, F.greatest(F.size("blocks") - 1, F.lit(0)))
+    return g.select(*group_cols, F.aggregate(rest, start, join_block)["x"].alias("folded"))
 
 
 def sensor_ordered_fold(spark: SparkSession, data_dir: str) -> DataFrame:

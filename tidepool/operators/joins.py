@@ -51,7 +51,7 @@ def hinted_join(left: DataFrame, right: DataFrame, on, how: str = "inner",
 def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
     """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df`` unchanged.
 
-    Meant for small reference tables and reduced lookups; the count runs a job
+    Meant for small catalogue tables and reduced lookups; the count runs a job
     over ``df`` only.
     """
     n = df.count()

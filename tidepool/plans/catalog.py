@@ -1,6 +1,6 @@
 """Catalogue jobs joining products to category weights and labels.
 
-Both tables are fixed-size reference data; joins use outer-join defaults that
+Both tables are fixed-size catalogues; joins use outer-join defaults that
 apply when a *record* is missing, not when a value is null.
 """
 

@@ -95,8 +95,9 @@ def closed_windows_stream(spark: SparkSession, stream: DataFrame, aggregate, tim
     q = append_parquet(aggregate(stream.withWatermark(time_col, "0 seconds")), f"{root}/windows",
                        f"{root}/checkpoint")
     wm = last_watermark_us(q)
+    # a plain comparison on the time column, so the tail read is a pushed-down filter
     tail = batch_source if wm is None else batch_source.where(
-        F.unix_micros(time_col) > F.lit(wm - span_us))
+        F.col(time_col) > F.timestamp_micros(F.lit(wm - span_us)))
     still_open = aggregate(tail)
     if wm is not None:
         still_open = still_open.where(F.unix_micros("window_end") > F.lit(wm))

@@ -9,7 +9,7 @@ detection) uses the blocked scans of ``tidepool.operators.scans``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidepool.functions.format import tuple_line
@@ -513,3 +513,39 @@ SELECT day, rn::INTEGER AS rank, bidder, bids, spend FROM (
         FROM (SELECT DISTINCT bid_time, bidder, product, price FROM bids)
         WHERE bidder IS NOT NULL AND price IS NOT NULL GROUP BY 1, 2)) WHERE rn <= 10
 """
+
+
+# --------------------------------------------------------------------------- feed quality
+
+LATE_ARRIVAL_MS = 3_600_000
+
+
+def bid_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day of arrival: bids, redelivered copies, bids arriving over an hour
+    after their event time, bids whose product code is not in the catalogue, and
+    bids without a positive price."""
+    b = bids(spark, data_dir)
+    w_first = F.min("bid_seq").over(Window.partitionBy("bid_time", "bidder", "product", "price"))
+    known = checked_broadcast(products(spark, data_dir, ["product"]).withColumn("known", F.lit(True)))
+    d = b.join(known, "product", "left").withColumn("first_seq", w_first)
+    lag_ms = F.unix_millis("received_at") - F.col("bid_time")
+    us = F.unix_micros("received_at")
+    day = F.date_from_unix_date(((us - F.pmod(us, F.lit(DAY_MS * 1000))) / (DAY_MS * 1000)).cast("int"))
+    return d.groupBy(day.alias("day")).agg(
+        F.count(F.lit(1)).alias("bids"),
+        F.sum((F.col("bid_seq") != F.col("first_seq")).cast("bigint")).alias("redelivered"),
+        F.sum((lag_ms > LATE_ARRIVAL_MS).cast("bigint")).alias("arrived_late"),
+        F.sum(F.col("known").isNull().cast("bigint")).alias("unknown_product"),
+        F.sum(F.coalesce(F.col("price") <= 0, F.lit(True)).cast("bigint")).alias("no_positive_price"))
+
+
+BID_FEED_QUALITY_SQL = """
+SELECT DATE '1970-01-01' + CAST(epoch_us(received_at) // 86400000000 AS INTEGER) AS day, count(*)::BIGINT AS bids,
+       count(*) FILTER (WHERE bid_seq <> first_seq)::BIGINT AS redelivered,
+       count(*) FILTER (WHERE epoch_ms(received_at) - bid_time > 3600000)::BIGINT AS arrived_late,
+       count(*) FILTER (WHERE p.product IS NULL)::BIGINT AS unknown_product,
+       count(*) FILTER (WHERE coalesce(price <= 0, true))::BIGINT AS no_positive_price
+FROM (SELECT b.*, min(bid_seq) OVER (PARTITION BY bid_time, bidder, product, price) AS first_seq FROM bids b) b
+LEFT JOIN products p ON b.product = p.product
+GROUP BY 1
+"""

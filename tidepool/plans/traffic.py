@@ -15,7 +15,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.functions.parse import strict_int
+from tidepool.functions.parse import INT_TEXT, strict_int
 from tidepool.functions.text import trim_control
 from tidepool.functions.time import timestamp_bucket
 from tidepool.operators.joins import checked_broadcast, cross_pairs
@@ -59,6 +59,47 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     return classify_lines(lines).where(~F.col("ok")).select("line_seq", "received_at", "line")
 
 
+def reject_reason(lines: DataFrame) -> DataFrame:
+    """Add ``reason``: why a line is rejected, or null for a reading."""
+    fields = F.split(F.col("line"), ",", -1)
+    first = trim_control(F.try_element_at(fields, F.lit(1)))
+    second = trim_control(F.try_element_at(fields, F.lit(2)))
+    reason = (F.when(trim_control("line") == "", "blank")
+              .when(F.size(fields) < 2, "one field")
+              .when(~first.rlike(INT_TEXT), "sensor id not an integer")
+              .when(first.try_cast("int").isNull(), "sensor id out of range")
+              .when(~second.rlike(INT_TEXT), "car count not an integer")
+              .when(second.try_cast("int").isNull(), "car count out of range"))
+    return lines.withColumn("reason", reason)
+
+
+def sensor_reject_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected socket lines counted by reason, with the first and last line affected."""
+    r = reject_reason(sensor_lines(spark, data_dir)).where(F.col("reason").isNotNull())
+    return r.groupBy("reason").agg(F.count(F.lit(1)).alias("lines"), F.min("line_seq").alias("first_line_seq"),
+                                   F.max("line_seq").alias("last_line_seq"))
+
+
+SENSOR_REJECT_REASONS_SQL = r"""
+WITH t AS (
+  SELECT line_seq, line, string_split(line, ',') AS f,
+         regexp_replace(string_split(line, ',')[1], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS a,
+         regexp_replace(coalesce(string_split(line, ',')[2], ''), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS b
+  FROM sensor_lines),
+r AS (
+  SELECT line_seq, CASE
+    WHEN regexp_replace(line, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') = '' THEN 'blank'
+    WHEN len(f) < 2 THEN 'one field'
+    WHEN NOT regexp_full_match(a, '[+-]?[0-9]+') THEN 'sensor id not an integer'
+    WHEN TRY_CAST(a AS INTEGER) IS NULL THEN 'sensor id out of range'
+    WHEN NOT regexp_full_match(b, '[+-]?[0-9]+') THEN 'car count not an integer'
+    WHEN TRY_CAST(b AS INTEGER) IS NULL THEN 'car count out of range' END AS reason
+  FROM t)
+SELECT reason, count(*)::BIGINT AS lines, min(line_seq) AS first_line_seq, max(line_seq) AS last_line_seq
+FROM r WHERE reason IS NOT NULL GROUP BY reason
+"""
+
+
 def readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_readings(sensor_lines(spark, data_dir))
 

@@ -63,10 +63,13 @@ WORKER_PAY_BY_SETTING_SQL = "SELECT worker_id, name, monthly_salary * 4 AS pay F
 def worker_pay_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Salary times the months of the first lookup entry (smallest entry_seq) whose
     name matches ignoring case; '####' and 0 when nothing matches."""
-    months = read_table(spark, data_dir, "worker_months")
+    return lookup_pay(workers(spark, data_dir), read_table(spark, data_dir, "worker_months"))
+
+
+def lookup_pay(w: DataFrame, months: DataFrame) -> DataFrame:
+    """Pay from the first (smallest entry_seq) case-insensitive name match in ``months``."""
     first = first_match_lookup(months, F.lower("name"), "entry_seq", ["months"])
     first = checked_broadcast(first.withColumn("__m", F.lit(True)))
-    w = workers(spark, data_dir)
     j = w.join(first, F.lower(w["name"]) == first["__key"], "left")
     return j.select("worker_id",
                     F.when(F.col("__m"), F.col("name")).otherwise(F.lit("####")).alias("name"),
@@ -99,12 +102,17 @@ def month_entries(lines: DataFrame, separator: str = ";") -> DataFrame:
 def worker_pay_file_lookup(spark: SparkSession, data_dir: str, separator: str = ";") -> DataFrame:
     """Salary times months from a side list of ``name;months`` lines: per worker the
     first positive match by line order, else the last match, else 0."""
-    entries = month_entries(read_table(spark, data_dir, "month_lines"), separator)
+    return file_lookup_pay(workers(spark, data_dir), read_table(spark, data_dir, "month_lines"), separator)
+
+
+def file_lookup_pay(w: DataFrame, lines: DataFrame, separator: str = ";") -> DataFrame:
+    """Pay from ``name<sep>months`` lines: first positive match by line order, else the
+    last match, else 0."""
+    entries = month_entries(lines, separator)
     per_key = entries.groupBy("key").agg(
         F.min(F.when(F.col("months") > 0, F.struct("line_no", "months"))).alias("pos"),
         F.max(F.struct("line_no", "months")).alias("last"))
     per_key = per_key.select("key", F.coalesce(F.col("pos.months"), F.col("last.months")).alias("m"))
-    w = workers(spark, data_dir)
     j = w.join(checked_broadcast(per_key), F.lower(trim_control(w["name"])) == F.col("key"), "left")
     months = F.coalesce(F.col("m"), F.lit(0))
     return j.select("worker_id", "name", months.alias("months"),

@@ -67,12 +67,13 @@ def bid_feed(spark, scratch):
 
 def test_archive_survives_a_restart_without_loss_or_duplicates(spark, scratch, bid_feed):
     rows, src, paths = bid_feed
-    out, ckpt = os.path.join(scratch, "archive"), os.path.join(scratch, "ckpt")
+    root = os.path.join(scratch, "arch")
     publish(paths, src, "bids", 2)
-    append_parquet(table_stream(spark, src, "bids", glob="bids-*.parquet"), out, ckpt)
+    first = streams.archive_stream(spark, table_stream(spark, src, "bids", glob="bids-*.parquet"), root, "test_archive")
+    assert 0 < first.count() < len(rows)
     publish(paths, src, "bids", 4)
-    append_parquet(table_stream(spark, src, "bids", glob="bids-*.parquet"), out, ckpt)
-    got = sorted(r["bid_seq"] for r in spark.read.parquet(out).collect())
+    streams.archive_stream(spark, table_stream(spark, src, "bids", glob="bids-*.parquet"), root, "test_archive")
+    got = sorted(r["bid_seq"] for r in spark.table("test_archive").collect())
     assert got == [r[0] for r in rows]
 
 

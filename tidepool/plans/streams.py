@@ -18,7 +18,7 @@ from tidepool.plans import auction, messages, traffic
 from tidepool.session import job_dir
 from tidepool.sources.tables import BID_COLUMNS
 from tidepool.streaming import event_time
-from tidepool.streaming.sinks import (append_parquet, batch_folders, last_watermark_us, read_folders,
+from tidepool.streaming.sinks import (append_parquet, append_table, batch_folders, last_watermark_us, read_folders,
                                       read_upserted, upsert_log)
 from tidepool.streaming.sources import table_stream, text_stream
 from tidepool.streaming.stateful import (count_sliding_stream, count_window_stream, running_sum_stream,
@@ -29,10 +29,12 @@ SECOND_US = 1_000_000
 
 # --------------------------------------------------------------------------- bids
 
-def archive_stream(spark: SparkSession, source: DataFrame, root: str) -> DataFrame:
-    """Append every record of ``source`` to ``<root>/archive`` (exactly once)."""
-    append_parquet(source, f"{root}/archive", f"{root}/checkpoint")
-    return spark.read.parquet(f"{root}/archive")
+def archive_stream(spark: SparkSession, source: DataFrame, root: str, table: str | None = None) -> DataFrame:
+    """Append every record of ``source`` to the table ``table`` stored at
+    ``<root>/archive`` (exactly once; a restart on the same checkpoint resumes)."""
+    name = table or "bid_archive_" + root.rstrip("/").rsplit("/", 1)[-1][:12]
+    append_table(source, name, f"{root}/archive", f"{root}/checkpoint")
+    return spark.table(name)
 
 
 def bid_stream_archive(spark: SparkSession, data_dir: str, max_files: int = 1) -> DataFrame:

@@ -36,6 +36,19 @@ def append_parquet(df: DataFrame, table: str, checkpoint: str, name: str | None
     return _start(w, name, available_now, wait)
 
 
+def append_table(df: DataFrame, name: str, path: str, checkpoint: str, available_now: bool = True,
+                 wait: bool = True) -> StreamingQuery:
+    """Append to the catalogue table ``name`` stored at ``path`` (created on first use),
+    through the file sink's commit log."""
+    w = df.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint) \
+        .option("path", path)
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 second")
+    q = w.toTable(name)
+    if wait and available_now:
+        q.awaitTermination()
+    return q
+
+
 def upsert_log(df: DataFrame, table: str, checkpoint: str, name: str | None = None,
                available_now: bool = True, wait: bool = True) -> StreamingQuery:
     def write(batch: DataFrame, batch_id: int) -> None:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tidepool.operators.joins import first_match_lookup, require_small
 from tidepool.operators.udfs import (flat_map, group_function, map_with_setup, pairwise_reduce,
                                      partition_function, row_filter, row_function)
-from tidepool.session import job_dir, local_path
+from tidepool.session import arrow_path, job_dir
 from tidepool.sources.tables import read_table
 
 
@@ -139,11 +139,11 @@ def custom_map_with_setup(spark: SparkSession, data_dir: str) -> DataFrame:
     require_small(first, MAX_LOOKUP_ROWS, "month lookup")
     path = job_dir(spark, "custom_map_with_setup") + "/lookup"
     first.coalesce(1).write.parquet(path)
-    local = local_path(path)
+    location = arrow_path(path)
 
     def setup():
         import pyarrow.parquet as pq
-        t = pq.read_table(local).to_pandas()
+        t = pq.read_table(location).to_pandas()
         return dict(zip(t["__key"], t["months"]))
 
     def pay(pdf: pd.DataFrame, lookup: dict) -> pd.DataFrame:

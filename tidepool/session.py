@@ -20,8 +20,10 @@ def build_session(master: str | None = None, app: str = "tidepool",
     """A session with the settings the jobs are written for.
 
     Adaptive execution re-plans joins and coalesces small shuffle partitions at
-    run time; skew-join splitting handles hot keys in sort-merge joins.  Times
-    are UTC so that day and hour buckets do not move with the host.
+    run time; skew-join splitting handles hot keys in sort-merge joins.  Stream
+    state lives in RocksDB (off the JVM heap, with changelog checkpoints), so
+    keyed state such as seen-record sets can outgrow executor memory.  Times are
+    UTC so that day and hour buckets do not move with the host.
     """
     b = SparkSession.builder.appName(app)
     if master:
@@ -32,6 +34,9 @@ def build_session(master: str | None = None, app: str = "tidepool",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -66,6 +71,12 @@ def job_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/tidepool/{job}/{uuid.uuid4().hex}"
 
 
+def arrow_path(path: str) -> str:
+    """A path Arrow's file systems can open: local paths for ``file:`` URIs and
+    plain paths, the URI itself for other schemes (hdfs://, s3://, ...)."""
+    return local_path(path) if path.startswith("file:") or "://" not in path else path
+
+
 def local_path(path: str) -> str:
     """The local file-system path of a ``file:`` URI, or the path unchanged."""
     if path.startswith("file:"):

@@ -16,7 +16,7 @@ from tidepool.functions.time import timestamp_bucket
 from tidepool.operators.sessions import session_buckets, sessions_from_buckets
 from tidepool.plans import auction, messages, traffic
 from tidepool.session import job_dir
-from tidepool.sources.tables import BID_COLUMNS
+from tidepool.sources.tables import BID_COLUMNS, SCHEMAS
 from tidepool.streaming import event_time
 from tidepool.streaming.sinks import (append_parquet, append_table, batch_folders, last_watermark_us, read_folders,
                                       read_upserted, upsert_log)
@@ -27,6 +27,19 @@ from tidepool.streaming.stateful import (count_sliding_stream, count_window_stre
 SECOND_US = 1_000_000
 
 
+def _feed(spark: SparkSession, data_dir: str, table: str, max_files: int | None, source: str | None,
+          glob: str | None) -> tuple[DataFrame, DataFrame]:
+    """The stream of ``table`` and the same rows as a static table.
+
+    By default the stored table file in ``data_dir`` is the stream's only file;
+    ``source`` and ``glob`` name a folder of arriving files instead."""
+    folder = source or data_dir
+    pattern = glob or f"{table}.parquet"
+    stream = table_stream(spark, folder, table, glob=pattern, max_files=max_files)
+    static = spark.read.schema(SCHEMAS[table]).option("pathGlobFilter", pattern).parquet(folder)
+    return stream, static
+
+
 # --------------------------------------------------------------------------- bids
 
 def archive_stream(spark: SparkSession, source: DataFrame, root: str, table: str | None = None) -> DataFrame:
@@ -37,10 +50,11 @@ def archive_stream(spark: SparkSession, source: DataFrame, root: str, table: str
     return spark.table(name)
 
 
-def bid_stream_archive(spark: SparkSession, data_dir: str, max_files: int = 1) -> DataFrame:
+def bid_stream_archive(spark: SparkSession, data_dir: str, max_files: int = 1, source: str | None = None,
+                       glob: str | None = None, root: str | None = None) -> DataFrame:
     """Replay the bids into an archive table, unchanged, redeliveries included."""
-    src = table_stream(spark, data_dir, "bids", max_files=max_files)
-    return archive_stream(spark, src, job_dir(spark, "bid_stream_archive"))
+    src, _ = _feed(spark, data_dir, "bids", max_files, source, glob)
+    return archive_stream(spark, src, root or job_dir(spark, "bid_stream_archive"))
 
 
 BID_STREAM_ARCHIVE_SQL = "SELECT * FROM bids"
@@ -72,17 +86,19 @@ def top_bidder_from_partials(w: DataFrame) -> DataFrame:
         F.col("top.t").alias("top_bid_time"))
 
 
-def bid_window_highest(spark: SparkSession, data_dir: str, max_files: int = 1) -> DataFrame:
+def bid_window_highest(spark: SparkSession, data_dir: str, max_files: int = 1, source: str | None = None,
+                       glob: str | None = None, root: str | None = None) -> DataFrame:
     """The event-time auction job as a stream: highest price per product per 5-second
     window of bid time, late bids dropped, open windows flushed at end of input."""
-    src = table_stream(spark, data_dir, "bids", max_files=max_files)
-    return highest_from_partials(auction_windows(spark, src, job_dir(spark, "bid_window_highest")))
+    src, _ = _feed(spark, data_dir, "bids", max_files, source, glob)
+    return highest_from_partials(auction_windows(spark, src, root or job_dir(spark, "bid_window_highest")))
 
 
-def bid_window_top_bidder(spark: SparkSession, data_dir: str, max_files: int = 1) -> DataFrame:
+def bid_window_top_bidder(spark: SparkSession, data_dir: str, max_files: int = 1, source: str | None = None,
+                          glob: str | None = None, root: str | None = None) -> DataFrame:
     """The same stream, reporting each window's highest priced bid with its own details."""
-    src = table_stream(spark, data_dir, "bids", max_files=max_files)
-    return top_bidder_from_partials(auction_windows(spark, src, job_dir(spark, "bid_window_top_bidder")))
+    src, _ = _feed(spark, data_dir, "bids", max_files, source, glob)
+    return top_bidder_from_partials(auction_windows(spark, src, root or job_dir(spark, "bid_window_top_bidder")))
 
 
 def closed_windows_stream(spark: SparkSession, stream: DataFrame, aggregate, time_col: str, span_us: int,
@@ -116,11 +132,13 @@ def _processing_highest(b: DataFrame) -> DataFrame:
                     F.col("c.bidder").alias("carry_bidder"), F.col("c.bid_time").alias("carry_bid_time"))
 
 
-def bid_window_highest_processing(spark: SparkSession, data_dir: str, max_files: int = 1) -> DataFrame:
+def bid_window_highest_processing(spark: SparkSession, data_dir: str, max_files: int = 1,
+                                  source: str | None = None, glob: str | None = None,
+                                  root: str | None = None) -> DataFrame:
     """Highest price per product per 5-second window of received_at, as a stream."""
-    src = table_stream(spark, data_dir, "bids", max_files=max_files)
-    return closed_windows_stream(spark, src, _processing_highest, "received_at", 5 * SECOND_US,
-                                 auction.bids(spark, data_dir), job_dir(spark, "bid_window_highest_processing"))
+    src, static = _feed(spark, data_dir, "bids", max_files, source, glob)
+    return closed_windows_stream(spark, src, _processing_highest, "received_at", 5 * SECOND_US, static,
+                                 root or job_dir(spark, "bid_window_highest_processing"))
 
 
 def first_delivery_stream(spark: SparkSession, source: DataFrame, root: str) -> DataFrame:
@@ -134,10 +152,11 @@ def first_delivery_stream(spark: SparkSession, source: DataFrame, root: str) ->
         .select(*BID_COLUMNS)
 
 
-def bid_redelivery_dedup(spark: SparkSession, data_dir: str, max_files: int = 1) -> DataFrame:
+def bid_redelivery_dedup(spark: SparkSession, data_dir: str, max_files: int = 1, source: str | None = None,
+                         glob: str | None = None, root: str | None = None) -> DataFrame:
     """Redelivered bids removed from the stream, keeping the first delivery."""
-    src = table_stream(spark, data_dir, "bids", max_files=max_files)
-    return first_delivery_stream(spark, src, job_dir(spark, "bid_redelivery_dedup"))
+    src, _ = _feed(spark, data_dir, "bids", max_files, source, glob)
+    return first_delivery_stream(spark, src, root or job_dir(spark, "bid_redelivery_dedup"))
 
 
 def gap_sessions_stream(spark: SparkSession, stream: DataFrame, keys: list[str], time_units, gap: int,
@@ -152,12 +171,14 @@ def gap_sessions_stream(spark: SparkSession, stream: DataFrame, keys: list[str],
     return spark.read.parquet(f"{root}/sessions")
 
 
-def bidder_sessions(spark: SparkSession, data_dir: str, max_files: int = 1) -> DataFrame:
+def bidder_sessions(spark: SparkSession, data_dir: str, max_files: int = 1, source: str | None = None,
+                    glob: str | None = None, root: str | None = None) -> DataFrame:
     """Per bidder, sessions of bidding in event time (gaps over 10 minutes split them)."""
-    src = table_stream(spark, data_dir, "bids", max_files=max_files).where(F.col("bidder").isNotNull())
+    src, _ = _feed(spark, data_dir, "bids", max_files, source, glob)
+    src = src.where(F.col("bidder").isNotNull())
     gap = auction.SESSION_GAP_MS
     s = gap_sessions_stream(spark, src, ["bidder"], F.col("bid_time"), gap, {"total_price": F.col("price")},
-                            job_dir(spark, "bidder_sessions"))
+                            root or job_dir(spark, "bidder_sessions"))
     return s.select("bidder", F.timestamp_millis("first_t").alias("session_start"),
                     F.timestamp_millis(F.col("last_t") + gap).alias("session_end"),
                     F.col("events").alias("bids"), "total_price")
@@ -165,8 +186,8 @@ def bidder_sessions(spark: SparkSession, data_dir: str, max_files: int = 1) -> D
 
 # --------------------------------------------------------------------------- sensors
 
-def _sensor_stream(spark: SparkSession, data_dir: str, max_files: int) -> DataFrame:
-    return table_stream(spark, data_dir, "sensor_lines", max_files=max_files)
+def _sensor_feed(spark, data_dir, max_files, source, glob):
+    return _feed(spark, data_dir, "sensor_lines", max_files, source, glob)
 
 
 def parse_stream(spark: SparkSession, lines: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
@@ -182,79 +203,95 @@ def parse_stream(spark: SparkSession, lines: DataFrame, root: str) -> tuple[Data
     return readings, rejected
 
 
-def sensor_line_parse(spark: SparkSession, data_dir: str, max_files: int = 1) -> DataFrame:
+def sensor_line_parse(spark: SparkSession, data_dir: str, max_files: int = 1, source: str | None = None,
+                      glob: str | None = None, root: str | None = None) -> DataFrame:
     """Stream the socket lines, parse them, quarantine the rest; returns the readings table."""
-    readings, _ = parse_stream(spark, _sensor_stream(spark, data_dir, max_files), job_dir(spark, "sensor_line_parse"))
+    lines, _ = _sensor_feed(spark, data_dir, max_files, source, glob)
+    readings, _ = parse_stream(spark, lines, root or job_dir(spark, "sensor_line_parse"))
     return readings
 
 
-def _sensor_windows(spark, data_dir, name, aggregate, span_us, max_files):
-    stream = traffic.parse_readings(_sensor_stream(spark, data_dir, max_files))
-    return closed_windows_stream(spark, stream, aggregate, "received_at", span_us,
-                                 traffic.readings(spark, data_dir), job_dir(spark, name))
+def _sensor_windows(spark, data_dir, name, aggregate, span_us, max_files, source, glob, root):
+    lines, static = _sensor_feed(spark, data_dir, max_files, source, glob)
+    return closed_windows_stream(spark, traffic.parse_readings(lines), aggregate, "received_at", span_us,
+                                 traffic.parse_readings(static), root or job_dir(spark, name))
 
 
-def sensor_tumbling_counts(spark: SparkSession, data_dir: str, max_files: int = 1) -> DataFrame:
+def sensor_tumbling_counts(spark: SparkSession, data_dir: str, max_files: int = 1, source: str | None = None,
+                           glob: str | None = None, root: str | None = None) -> DataFrame:
     """Cars per sensor per 5-second window of arrival time, from the raw line stream."""
-    return _sensor_windows(spark, data_dir, "sensor_tumbling_counts", traffic.tumbling_counts, 5 * SECOND_US, max_files)
+    return _sensor_windows(spark, data_dir, "sensor_tumbling_counts", traffic.tumbling_counts, 5 * SECOND_US,
+                           max_files, source, glob, root)
 
 
-def sensor_sliding_counts(spark: SparkSession, data_dir: str, max_files: int = 1) -> DataFrame:
+def sensor_sliding_counts(spark: SparkSession, data_dir: str, max_files: int = 1, source: str | None = None,
+                          glob: str | None = None, root: str | None = None) -> DataFrame:
     """Cars per sensor in 10-second windows every 5 seconds, from the raw line stream."""
-    return _sensor_windows(spark, data_dir, "sensor_sliding_counts", traffic.sliding_counts, 10 * SECOND_US, max_files)
+    return _sensor_windows(spark, data_dir, "sensor_sliding_counts", traffic.sliding_counts, 10 * SECOND_US,
+                           max_files, source, glob, root)
 
 
-def sensor_gapped_counts(spark: SparkSession, data_dir: str, max_files: int = 1) -> DataFrame:
+def sensor_gapped_counts(spark: SparkSession, data_dir: str, max_files: int = 1, source: str | None = None,
+                         glob: str | None = None, root: str | None = None) -> DataFrame:
     """Cars per sensor in 3-second windows every 5 seconds (gaps dropped), as a stream."""
-    return _sensor_windows(spark, data_dir, "sensor_gapped_counts", traffic.gapped_counts, 3 * SECOND_US, max_files)
+    return _sensor_windows(spark, data_dir, "sensor_gapped_counts", traffic.gapped_counts, 3 * SECOND_US,
+                           max_files, source, glob, root)
 
 
-def sensor_session_counts(spark: SparkSession, data_dir: str, max_files: int = 1) -> DataFrame:
+def sensor_session_counts(spark: SparkSession, data_dir: str, max_files: int = 1, source: str | None = None,
+                          glob: str | None = None, root: str | None = None) -> DataFrame:
     """Cars per sensor per burst of activity (10 minutes of silence end a burst), as a stream."""
-    stream = traffic.parse_readings(_sensor_stream(spark, data_dir, max_files))
+    lines, _ = _sensor_feed(spark, data_dir, max_files, source, glob)
     gap = traffic.SESSION_GAP_US
-    s = gap_sessions_stream(spark, stream, ["sensor_id"], F.unix_micros("received_at"), gap,
-                            {"car_count": F.col("car_count")}, job_dir(spark, "sensor_session_counts"))
+    s = gap_sessions_stream(spark, traffic.parse_readings(lines), ["sensor_id"], F.unix_micros("received_at"), gap,
+                            {"car_count": F.col("car_count")}, root or job_dir(spark, "sensor_session_counts"))
     return s.select("sensor_id", F.timestamp_micros("first_t").alias("session_start"),
                     F.timestamp_micros(F.col("last_t") + gap).alias("session_end"),
                     F.col("events").alias("readings"), "car_count")
 
 
-def sensor_global_totals(spark: SparkSession, data_dir: str, max_files: int = 1) -> DataFrame:
+def sensor_global_totals(spark: SparkSession, data_dir: str, max_files: int = 1, source: str | None = None,
+                         glob: str | None = None, root: str | None = None) -> DataFrame:
     """Endless per-sensor totals upserted every micro-batch; the final table."""
-    root = job_dir(spark, "sensor_global_totals")
-    stream = traffic.parse_readings(_sensor_stream(spark, data_dir, max_files))
+    root = root or job_dir(spark, "sensor_global_totals")
+    stream = traffic.parse_readings(_sensor_feed(spark, data_dir, max_files, source, glob)[0])
     agg = stream.groupBy("sensor_id").agg(F.count(F.lit(1)).alias("readings"), F.sum("car_count").alias("car_count"))
     upsert_log(agg, f"{root}/table", f"{root}/checkpoint")
     return read_upserted(spark, f"{root}/table", ["sensor_id"])
 
 
-def _stateful_sensor(spark, data_dir, name, job, max_files):
-    root = job_dir(spark, name)
-    stream = traffic.parse_readings(_sensor_stream(spark, data_dir, max_files))
+def _stateful_sensor(spark, data_dir, name, job, max_files, source, glob, root):
+    root = root or job_dir(spark, name)
+    stream = traffic.parse_readings(_sensor_feed(spark, data_dir, max_files, source, glob)[0])
     append_parquet(job(stream), f"{root}/table", f"{root}/checkpoint")
     return spark.read.parquet(f"{root}/table")
 
 
-def sensor_running_sum(spark: SparkSession, data_dir: str, max_files: int = 1) -> DataFrame:
+def sensor_running_sum(spark: SparkSession, data_dir: str, max_files: int = 1, source: str | None = None,
+                       glob: str | None = None, root: str | None = None) -> DataFrame:
     """Running car total per sensor after every reading, with per-sensor stream state."""
-    return _stateful_sensor(spark, data_dir, "sensor_running_sum", running_sum_stream, max_files)
+    return _stateful_sensor(spark, data_dir, "sensor_running_sum", running_sum_stream, max_files, source, glob,
+                            root)
 
 
-def sensor_count_window_sums(spark: SparkSession, data_dir: str, max_files: int = 1) -> DataFrame:
+def sensor_count_window_sums(spark: SparkSession, data_dir: str, max_files: int = 1, source: str | None = None,
+                             glob: str | None = None, root: str | None = None) -> DataFrame:
     """Cars over each complete run of 5 readings per sensor, with per-sensor stream state."""
-    return _stateful_sensor(spark, data_dir, "sensor_count_window_sums", count_window_stream, max_files)
+    return _stateful_sensor(spark, data_dir, "sensor_count_window_sums", count_window_stream, max_files, source,
+                            glob, root)
 
 
-def sensor_count_sliding_sums(spark: SparkSession, data_dir: str, max_files: int = 1) -> DataFrame:
+def sensor_count_sliding_sums(spark: SparkSession, data_dir: str, max_files: int = 1, source: str | None = None,
+                              glob: str | None = None, root: str | None = None) -> DataFrame:
     """After every 3rd reading, cars over the last 5, with per-sensor stream state."""
-    return _stateful_sensor(spark, data_dir, "sensor_count_sliding_sums", count_sliding_stream, max_files)
+    return _stateful_sensor(spark, data_dir, "sensor_count_sliding_sums", count_sliding_stream, max_files, source,
+                            glob, root)
 
 
 # --------------------------------------------------------------------------- messages
 
-def _message_stream(spark: SparkSession, data_dir: str, max_files: int) -> DataFrame:
-    return table_stream(spark, data_dir, "topic_messages", max_files=max_files)
+def _message_feed(spark, data_dir, max_files, source, glob):
+    return _feed(spark, data_dir, "topic_messages", max_files, source, glob)
 
 
 def word_count_stream(spark: SparkSession, values: DataFrame, root: str, column: str = "msg_value") -> DataFrame:
@@ -266,11 +303,12 @@ def word_count_stream(spark: SparkSession, values: DataFrame, root: str, column:
 
 
 def message_word_count(spark: SparkSession, data_dir: str, topic: str = messages.CHAT_TOPIC,
-                       max_files: int = 1) -> DataFrame:
+                       max_files: int = 1, source: str | None = None, glob: str | None = None,
+                       root: str | None = None) -> DataFrame:
     """Word count over one topic's messages as a stream; the final counts."""
-    s = _message_stream(spark, data_dir, max_files)
+    s = _message_feed(spark, data_dir, max_files, source, glob)[0]
     s = s.where((F.col("topic") == topic) & F.col("msg_value").isNotNull())
-    return word_count_stream(spark, s, job_dir(spark, "message_word_count"))
+    return word_count_stream(spark, s, root or job_dir(spark, "message_word_count"))
 
 
 def text_files_word_count(spark: SparkSession, folder: str, root: str) -> DataFrame:
@@ -284,12 +322,13 @@ def _word_windows(d: DataFrame) -> DataFrame:
     return g.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word", "count")
 
 
-def windowed_word_count(spark: SparkSession, data_dir: str, max_files: int = 1) -> DataFrame:
+def windowed_word_count(spark: SparkSession, data_dir: str, max_files: int = 1, source: str | None = None,
+                        glob: str | None = None, root: str | None = None) -> DataFrame:
     """Non-empty words per 5-second window of message time, from the message stream."""
     chat = (F.col("topic") == messages.CHAT_TOPIC) & F.col("msg_value").isNotNull()
-    s = _message_stream(spark, data_dir, max_files).where(chat)
-    return closed_windows_stream(spark, s, _word_windows, "msg_time", 5 * SECOND_US,
-                                 messages.messages(spark, data_dir).where(chat), job_dir(spark, "windowed_word_count"))
+    s, static = _message_feed(spark, data_dir, max_files, source, glob)
+    return closed_windows_stream(spark, s.where(chat), _word_windows, "msg_time", 5 * SECOND_US,
+                                 static.where(chat), root or job_dir(spark, "windowed_word_count"))
 
 
 def _room_minutes(d: DataFrame) -> DataFrame:
@@ -300,18 +339,21 @@ def _room_minutes(d: DataFrame) -> DataFrame:
                     "messages", "chars")
 
 
-def message_ingestion_window_counts(spark: SparkSession, data_dir: str, max_files: int = 1) -> DataFrame:
+def message_ingestion_window_counts(spark: SparkSession, data_dir: str, max_files: int = 1,
+                                    source: str | None = None, glob: str | None = None,
+                                    root: str | None = None) -> DataFrame:
     """Per room key, messages and characters per minute of log-append time, as a stream."""
-    s = _message_stream(spark, data_dir, max_files)
-    out = closed_windows_stream(spark, s, _room_minutes, "msg_time", 60 * SECOND_US,
-                                messages.messages(spark, data_dir), job_dir(spark, "message_ingestion_window_counts"))
+    s, static = _message_feed(spark, data_dir, max_files, source, glob)
+    out = closed_windows_stream(spark, s, _room_minutes, "msg_time", 60 * SECOND_US, static,
+                                root or job_dir(spark, "message_ingestion_window_counts"))
     return out.drop("window_end")
 
 
-def word_running_counts(spark: SparkSession, data_dir: str, max_files: int = 1) -> DataFrame:
+def word_running_counts(spark: SparkSession, data_dir: str, max_files: int = 1, source: str | None = None,
+                        glob: str | None = None, root: str | None = None) -> DataFrame:
     """Each token with its word's running count, with per-word stream state."""
-    root = job_dir(spark, "word_running_counts")
-    s = _message_stream(spark, data_dir, max_files).where(
+    root = root or job_dir(spark, "word_running_counts")
+    s = _message_feed(spark, data_dir, max_files, source, glob)[0].where(
         (F.col("topic") == messages.CHAT_TOPIC) & F.col("msg_value").isNotNull())
     toks = s.select("msg_time", "kafka_partition", "msg_offset",
                     F.posexplode(jvm_tokens("msg_value")).alias("position", "word"))
@@ -320,12 +362,13 @@ def word_running_counts(spark: SparkSession, data_dir: str, max_files: int = 1)
     return spark.read.parquet(f"{root}/table")
 
 
-def message_dedup(spark: SparkSession, data_dir: str, max_files: int = 1) -> DataFrame:
+def message_dedup(spark: SparkSession, data_dir: str, max_files: int = 1, source: str | None = None,
+                  glob: str | None = None, root: str | None = None) -> DataFrame:
     """Duplicate deliveries dropped from the message stream: seen record ids are kept
     in state and one copy per id is upserted each micro-batch."""
-    root = job_dir(spark, "message_dedup")
+    root = root or job_dir(spark, "message_dedup")
     keys = ["topic", "kafka_partition", "msg_offset"]
-    s = _message_stream(spark, data_dir, max_files)
+    s = _message_feed(spark, data_dir, max_files, source, glob)[0]
     agg = s.groupBy(*keys).agg(F.min(F.struct("msg_key", "msg_value", "msg_time")).alias("r"))
     upsert_log(agg, f"{root}/table", f"{root}/checkpoint")
     t = read_upserted(spark, f"{root}/table", keys)

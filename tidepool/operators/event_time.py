@@ -30,14 +30,15 @@ def mark_late(df: DataFrame, seq: str, time_ms: str, window_ms: int,
 
 # Partial window state kept for open windows: count, highest price, the first kept
 # record and the highest priced record (smallest seq on ties).
-def window_partials(kept: DataFrame, key: str, seq: str, time_ms: str, value: str, who: str) -> DataFrame:
+def row_partials(kept: DataFrame, key: str, seq: str, time_ms: str, value: str, who: str) -> DataFrame:
+    """Each record as a one-row partial, to be merged with other partials in one
+    aggregation (the merge aggregates partially before its shuffle)."""
     top = F.when(F.col(value).isNotNull(),
                  F.struct(F.col(value).alias("price"), (-F.col(seq)).alias("neg_seq"),
                           F.col(who).alias("who"), F.col(time_ms).alias("t")))
     first = F.struct(F.col(seq).alias("seq"), F.col(who).alias("who"), F.col(time_ms).alias("t"))
-    return kept.groupBy(key, "window_start_ms").agg(
-        F.count(F.lit(1)).alias("n"), F.max(value).alias("max_value"),
-        F.min(first).alias("first"), F.max(top).alias("top"))
+    return kept.select(key, "window_start_ms", F.lit(1).cast("bigint").alias("n"), F.col(value).alias("max_value"),
+                       first.alias("first"), top.alias("top"))
 
 
 def merge_partials(parts: DataFrame, key: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.operators.event_time import mark_late, merge_partials, window_partials
+from tidepool.operators.event_time import mark_late, merge_partials, row_partials
 from tidepool.streaming.sinks import batch_folders, read_folders
 
 PARTIAL_SCHEMA = ("product STRING, window_start_ms BIGINT, n BIGINT, max_value DOUBLE, "
@@ -52,7 +52,7 @@ def run_auction_windows(spark: SparkSession, bids_stream: DataFrame, root: str,
         marked = mark_late(batch, "bid_seq", "bid_time", window_ms, prev_wm).cache()
         newest = marked.agg(F.max("bid_time").alias("m")).first()["m"]
         wm = prev_wm if newest is None else (newest if prev_wm is None else max(prev_wm, newest))
-        parts = window_partials(marked.where(~F.col("late")), "product", "bid_seq", "bid_time", "price", "bidder")
+        parts = row_partials(marked.where(~F.col("late")), "product", "bid_seq", "bid_time", "price", "bidder")
         if open_windows is not None:
             parts = parts.unionByName(open_windows)
         merged = merge_partials(parts, "product").cache()

@@ -406,8 +406,12 @@ def approx_bidders_per_product_hour(spark: SparkSession, data_dir: str, rsd: flo
         "product", F.timestamp_millis("h").alias("hour_start"), "bids", "bidders")
 
 
-def approx_price_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
-    """Per product: count of priced bids and approximate median and 90th percentile."""
+def approx_price_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 1_000) -> DataFrame:
+    """Per product: count of priced bids and approximate median and 90th percentile.
+
+    Each quantile is an observed price whose rank is within ``1/accuracy`` of the
+    group's size from the target rank; the per-group summaries are merged partially
+    before the shuffle, so a hot product is summarised in every task."""
     b = bids(spark, data_dir, ["product", "price"]).where(F.col("price").isNotNull())
     g = b.groupBy("product").agg(F.count("price").alias("priced_bids"),
                                  F.percentile_approx("price", [0.5, 0.9], accuracy).alias("q"))

@@ -39,6 +39,20 @@ def auto_block_size(df: DataFrame, order: str, target_blocks: int | None = None)
     return max(MIN_BLOCK, min(MAX_BLOCK, -(-span // target_blocks)))
 
 
+def _default(dtype):
+    """A non-null stand-in of the key's type (only paired with a null flag)."""
+    from pyspark.sql import types as T
+    if isinstance(dtype, T.StringType):
+        return F.lit("")
+    if isinstance(dtype, T.BooleanType):
+        return F.lit(False)
+    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType, T.DateType)):
+        return F.lit(0).cast("timestamp").cast(dtype)
+    if isinstance(dtype, T.NumericType):
+        return F.lit(0).cast(dtype)
+    raise ValueError(f"unsupported key type {dtype.simpleString()}")
+
+
 def running(df: DataFrame, keys: list[str], order: str | list, value: str | Column | None, out: str,
             how: str = "sum", inclusive: bool = True, block_size: int | None = None,
             block: Column | None = None) -> DataFrame:
@@ -66,20 +80,23 @@ def running(df: DataFrame, keys: list[str], order: str | list, value: str | Colu
         block = F.col(order) - F.pmod(F.col(order), F.lit(size))
     order_cols = [order] if isinstance(order, str) else list(order)
     d = df.withColumn(blk, block).withColumn("__v", val)
+    # Keys as plain non-null columns (value or type default, plus a null flag), so the
+    # in-block window and the join back share one partitioning and null keys match.
+    nk = []
+    for i, k in enumerate(keys):
+        d = d.withColumn(f"__k{i}", F.coalesce(F.col(k), _default(d.schema[k].dataType)))
+        d = d.withColumn(f"__z{i}", F.col(k).isNull())
+        nk += [f"__k{i}", f"__z{i}"]
 
     end = 0 if inclusive else -1
-    inside = Window.partitionBy(*keys, blk).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, end)
+    inside = Window.partitionBy(*nk, blk).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, end)
     # Block totals come from a partial aggregate of the input: only one row per
     # (key, block) per task is shuffled for them.
-    per_block = d.groupBy(*keys, blk).agg(_COMBINE[how]("__v").alias("__bt"))
+    per_block = d.groupBy(*nk, blk).agg(_COMBINE[how]("__v").alias("__bt"))
     d = d.withColumn("__in", _MERGE[how]("__v").over(inside))
-    before = Window.partitionBy(*keys).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
-    earlier = per_block.select(*keys, blk, _MERGE[how]("__bt").over(before).alias("__prev"))
-
-    # null-safe on the keys, so rows with a null key keep their earlier-block totals
-    e = earlier.select(*[F.col(k).alias(f"__e_{k}") for k in keys], F.col(blk).alias("__e_blk"), "__prev")
-    cond = [F.col(blk) == F.col("__e_blk")] + [F.col(k).eqNullSafe(F.col(f"__e_{k}")) for k in keys]
-    joined = d.join(e, on=cond, how="left").drop("__e_blk", *[f"__e_{k}" for k in keys])
+    before = Window.partitionBy(*nk).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = per_block.select(*nk, blk, _MERGE[how]("__bt").over(before).alias("__prev"))
+    joined = d.join(earlier, on=[*nk, blk], how="left").drop(*nk)
     if how == "max":
         total = F.greatest(F.col("__prev"), F.col("__in"))
     else:

@@ -22,7 +22,7 @@ from tidepool.sources.tables import BID_COLUMNS, SCHEMAS
 from tidepool.streaming import event_time
 from tidepool.streaming.sinks import (append_parquet, append_table, batch_folders, last_watermark_us, read_folders,
                                       read_upserted, upsert_log)
-from tidepool.streaming.sources import table_stream, text_stream
+from tidepool.streaming.sources import KAFKA_RECORD_SCHEMA, decode_kafka, table_stream, text_stream
 from tidepool.streaming.stateful import (count_sliding_stream, count_window_stream, running_sum_stream,
                                          word_running_stream)
 
@@ -292,8 +292,20 @@ def sensor_count_sliding_sums(spark: SparkSession, data_dir: str, max_files: int
 
 # --------------------------------------------------------------------------- messages
 
-def _message_feed(spark, data_dir, max_files, source, glob):
-    return _feed(spark, data_dir, "topic_messages", max_files, source, glob)
+def _message_feed(spark, data_dir, max_files, source, glob, kafka_records: bool = False):
+    """The topic's records as a stream and as a table.  With ``kafka_records`` the
+    files hold records in Kafka's own layout (binary key and value), which are
+    decoded to UTF-8 text first."""
+    if not kafka_records:
+        return _feed(spark, data_dir, "topic_messages", max_files, source, glob)
+    pattern = glob or "*.parquet"
+    r = spark.readStream.schema(KAFKA_RECORD_SCHEMA).option("pathGlobFilter", pattern)
+    if max_files:
+        r = r.option("maxFilesPerTrigger", str(max_files))
+    stream = decode_kafka(r.parquet(source or data_dir))
+    static = decode_kafka(spark.read.schema(KAFKA_RECORD_SCHEMA).option("pathGlobFilter", pattern)
+                          .parquet(source or data_dir))
+    return stream, static
 
 
 def word_count_stream(spark: SparkSession, values: DataFrame, root: str, column: str = "msg_value") -> DataFrame:
@@ -306,9 +318,11 @@ def word_count_stream(spark: SparkSession, values: DataFrame, root: str, column:
 
 def message_word_count(spark: SparkSession, data_dir: str, topic: str = messages.CHAT_TOPIC,
                        max_files: int = 1, source: str | None = None, glob: str | None = None,
-                       root: str | None = None) -> DataFrame:
-    """Word count over one topic's messages as a stream; the final counts."""
-    s = _message_feed(spark, data_dir, max_files, source, glob)[0]
+                       root: str | None = None, kafka_records: bool = False) -> DataFrame:
+    """Word count over one topic's messages as a stream; the final counts.  Only the
+    records of ``topic`` are read; with ``kafka_records`` the values are decoded
+    from Kafka's binary layout."""
+    s = _message_feed(spark, data_dir, max_files, source, glob, kafka_records)[0]
     s = s.where((F.col("topic") == topic) & F.col("msg_value").isNotNull())
     return word_count_stream(spark, s, root or job_dir(spark, "message_word_count"))
 

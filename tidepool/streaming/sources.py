@@ -36,6 +36,10 @@ def text_stream(spark: SparkSession, folder: str, delimiter: str = "\n", max_fil
                                  F.col("_metadata.file_block_start").alias("block_start"))
 
 
+# Columns of records read from Kafka (also the layout of stored Kafka records).
+KAFKA_RECORD_SCHEMA = "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP"
+
+
 def kafka_options(bootstrap_servers: str, topic: str, starting_offsets: str = "earliest",
                   min_partitions: int | None = None, max_offsets_per_trigger: int | None = None) -> dict:
     """Options for ``spark.readStream.format("kafka")`` subscribing to one topic."""

@@ -195,3 +195,17 @@ def test_word_count_upserts_equal_batch(spark, scratch):
     assert got == {"hello": 3, "world": 1, "": 2, "a": 1, "b": 1, "stra": 1, "e": 1}
     want = messages.word_counts(spark.createDataFrame(rows, SCHEMAS["topic_messages"]).where(F.col("msg_value").isNotNull()))
     assert got == {r["word"]: r["count"] for r in want.collect()}
+
+
+def test_upsert_log_compaction_keeps_the_latest_rows(spark, scratch):
+    from tidepool.streaming.sinks import compact_upsert_log, read_upserted
+    table = os.path.join(scratch, "log")
+    batches = [[("a", 1), ("b", 1)], [("a", 2)], [("c", 5), ("b", None)], [("a", 3)]]
+    for i, rows in enumerate(batches[:3]):
+        spark.createDataFrame(rows, "k string, n int").write.parquet(f"{table}/batch={i}")
+    assert compact_upsert_log(spark, table, ["k"]) == 2
+    spark.createDataFrame(batches[3], "k string, n int").write.parquet(f"{table}/batch=3")
+    got = {r["k"]: r["n"] for r in read_upserted(spark, table, ["k"]).collect()}
+    assert got == {"a": 3, "b": None, "c": 5}
+    assert compact_upsert_log(spark, table, ["k"]) == 3
+    assert {r["k"]: r["n"] for r in read_upserted(spark, table, ["k"]).collect()} == got

@@ -20,7 +20,8 @@ from tidepool.session import job_dir
 from tidepool.sources.files import number_lines
 from tidepool.sources.tables import BID_COLUMNS, SCHEMAS
 from tidepool.streaming import event_time
-from tidepool.streaming.sinks import (append_parquet, append_table, batch_folders, last_watermark_us, read_folders,
+from tidepool.streaming.sinks import (append_parquet, append_table, batch_folders, compact_upsert_log,
+                                      last_watermark_us, read_folders,
                                       read_upserted, upsert_log)
 from tidepool.streaming.sources import KAFKA_RECORD_SCHEMA, decode_kafka, table_stream, text_stream
 from tidepool.streaming.stateful import (count_sliding_stream, count_window_stream, running_sum_stream,
@@ -42,6 +43,14 @@ def _feed(spark: SparkSession, data_dir: str, table: str, max_files: int | None,
     return stream, static
 
 
+def upserted_table(spark: SparkSession, stream: DataFrame, table: str, checkpoint: str, keys: list[str]) -> DataFrame:
+    """Run an update-mode stream into an upsert log, compact the log at the end of the
+    run, and return its current rows."""
+    upsert_log(stream, table, checkpoint)
+    compact_upsert_log(spark, table, keys)
+    return read_upserted(spark, table, keys)
+
+
 # --------------------------------------------------------------------------- bids
 
 def archive_stream(spark: SparkSession, source: DataFrame, root: str, table: str | None = None) -> DataFrame:
@@ -148,8 +157,7 @@ def first_delivery_stream(spark: SparkSession, source: DataFrame, root: str) ->
     stream's state and upserted each micro-batch."""
     keys = ["bid_time", "bidder", "product", "price"]
     agg = source.groupBy(*keys).agg(F.min(F.struct("bid_seq", "received_at")).alias("f"))
-    upsert_log(agg, f"{root}/table", f"{root}/checkpoint")
-    t = read_upserted(spark, f"{root}/table", keys)
+    t = upserted_table(spark, agg, f"{root}/table", f"{root}/checkpoint", keys)
     return t.select(F.col("f.bid_seq").alias("bid_seq"), *keys[:4], F.col("f.received_at").alias("received_at")) \
         .select(*BID_COLUMNS)
 
@@ -167,8 +175,7 @@ def gap_sessions_stream(spark: SparkSession, stream: DataFrame, keys: list[str],
     upserted each micro-batch; sessions are then merged from the bucket table and
     written to ``<root>/sessions``."""
     buckets = session_buckets(stream, keys, time_units, gap, sums)
-    upsert_log(buckets, f"{root}/buckets", f"{root}/checkpoint")
-    b = read_upserted(spark, f"{root}/buckets", [*keys, "__b"])
+    b = upserted_table(spark, buckets, f"{root}/buckets", f"{root}/checkpoint", [*keys, "__b"])
     sessions_from_buckets(b, keys, gap, list(sums)).write.mode("overwrite").parquet(f"{root}/sessions")
     return spark.read.parquet(f"{root}/sessions")
 
@@ -258,8 +265,7 @@ def sensor_global_totals(spark: SparkSession, data_dir: str, max_files: int = 1,
     root = root or job_dir(spark, "sensor_global_totals")
     stream = traffic.parse_readings(_sensor_feed(spark, data_dir, max_files, source, glob)[0])
     agg = stream.groupBy("sensor_id").agg(F.count(F.lit(1)).alias("readings"), F.sum("car_count").alias("car_count"))
-    upsert_log(agg, f"{root}/table", f"{root}/checkpoint")
-    return read_upserted(spark, f"{root}/table", ["sensor_id"])
+    return upserted_table(spark, agg, f"{root}/table", f"{root}/checkpoint", ["sensor_id"])
 
 
 def _stateful_sensor(spark, data_dir, name, job, max_files, source, glob, root):
@@ -312,8 +318,7 @@ def word_count_stream(spark: SparkSession, values: DataFrame, root: str, column:
     """Running word counts upserted into a table keyed by word every micro-batch."""
     counts = values.select(F.explode(jvm_tokens(column)).alias("word")).groupBy("word").agg(
         F.count(F.lit(1)).alias("count"))
-    upsert_log(counts, f"{root}/table", f"{root}/checkpoint")
-    return read_upserted(spark, f"{root}/table", ["word"])
+    return upserted_table(spark, counts, f"{root}/table", f"{root}/checkpoint", ["word"])
 
 
 def message_word_count(spark: SparkSession, data_dir: str, topic: str = messages.CHAT_TOPIC,
@@ -386,8 +391,7 @@ def message_dedup(spark: SparkSession, data_dir: str, max_files: int = 1, source
     keys = ["topic", "kafka_partition", "msg_offset"]
     s = _message_feed(spark, data_dir, max_files, source, glob)[0]
     agg = s.groupBy(*keys).agg(F.min(F.struct("msg_key", "msg_value", "msg_time")).alias("r"))
-    upsert_log(agg, f"{root}/table", f"{root}/checkpoint")
-    t = read_upserted(spark, f"{root}/table", keys)
+    t = upserted_table(spark, agg, f"{root}/table", f"{root}/checkpoint", keys)
     return t.select(*keys, F.col("r.msg_key").alias("msg_key"), F.col("r.msg_value").alias("msg_value"),
                     F.col("r.msg_time").alias("msg_time"))
 

@@ -58,14 +58,43 @@ def upsert_log(df: DataFrame, table: str, checkpoint: str, name: str | None = No
     return _start(w, name, available_now, wait)
 
 
+def _latest_snapshot(spark: SparkSession, table: str):
+    try:
+        snaps = spark.read.parquet(f"{table}_compacted")
+    except AnalysisException:
+        return None, None
+    upto = snaps.select(F.max("upto")).first()[0]
+    return upto, snaps.where(F.col("upto") == upto).drop("upto")
+
+
 def read_upserted(spark: SparkSession, table: str, keys: list[str]) -> DataFrame:
-    """The current rows of an upsert log: per key, the row written by the latest batch."""
+    """The current rows of an upsert log: per key, the row written by the latest batch.
+
+    When the log has been compacted, only the latest snapshot and the batches
+    written after it are read (older batch folders are pruned)."""
     log = spark.read.parquet(table)
+    upto, snapshot = _latest_snapshot(spark, table)
+    if snapshot is not None:
+        log = log.where(F.col("batch") > upto).unionByName(
+            snapshot.withColumn("batch", F.lit(upto).cast(log.schema["batch"].dataType)))
     values = [c for c in log.columns if c not in keys and c != "batch"]
     latest = F.max_by(F.struct(*values), F.col("batch")).alias("__v")
     return log.groupBy(*keys).agg(latest).select(*keys, *[F.col("__v." + c).alias(c) for c in values])
 
 
+def compact_upsert_log(spark: SparkSession, table: str, keys: list[str]) -> int | None:
+    """Write the current rows of an upsert log as a snapshot up to its latest batch,
+    so later reads skip the batch folders it covers.  Returns that batch id."""
+    upto = spark.read.parquet(table).select(F.max("batch")).first()[0]
+    if upto is None:
+        return None
+    prev, _ = _latest_snapshot(spark, table)
+    if prev is not None and prev >= upto:
+        return prev
+    read_upserted(spark, table, keys).write.mode("overwrite").parquet(f"{table}_compacted/upto={upto}")
+    return upto
+
+
 def batch_folders(df: DataFrame, fn: Callable[[DataFrame, int], dict[str, DataFrame]], root: str,
                   checkpoint: str, name: str | None = None, available_now: bool = True,
                   wait: bool = True, output_mode: str = "append") -> StreamingQuery:

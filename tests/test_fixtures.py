@@ -4,7 +4,6 @@ import datetime as dt
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from tidepool.plans import staff, traffic
 from tidepool.sinks.files import read_delimited, write_delimited

@@ -3,7 +3,6 @@ shuffle, small catalogue sides are broadcast, scans read only needed columns, an
 ordered results do not depend on how the input is partitioned."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from conftest import data_dir
 from tidepool.plans import auction, catalog, messages, staff, traffic, udfs

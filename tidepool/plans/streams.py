@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidepool.functions.text import ascii_words, jvm_tokens
-from tidepool.functions.time import timestamp_bucket
 from tidepool.operators.joins import checked_broadcast
 from tidepool.operators.sessions import session_buckets, sessions_from_buckets
 from tidepool.plans import auction, messages, traffic

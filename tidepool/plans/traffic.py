@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidepool.functions.parse import INT_TEXT, strict_int
@@ -312,6 +312,34 @@ FROM s GROUP BY sensor_id, sid
 """
 
 
+def sensor_silence_alerts(spark: SparkSession, data_dir: str, gap_us: int = SESSION_GAP_US) -> DataFrame:
+    """Per catalogued sensor, every silence longer than ``gap_us`` between two valid
+    readings: when it began (the last reading before it), when it ended and its
+    length in whole minutes.  Silences are the gaps between consecutive activity
+    sessions, so only session summaries are ordered per sensor."""
+    r = readings(spark, data_dir)
+    s = gap_sessions(r, ["sensor_id"], F.unix_micros("received_at"), gap_us)
+    w = Window.partitionBy("sensor_id").orderBy("first_t")
+    g = s.withColumn("silence_start_us", F.lag("last_t").over(w)).where(F.col("silence_start_us").isNotNull())
+    known = checked_broadcast(sensors(spark, data_dir).select(F.col("sensor_id").cast("int").alias("sensor_id")))
+    g = g.join(known, "sensor_id")
+    return g.select(F.col("sensor_id").cast("bigint").alias("sensor_id"),
+                    F.timestamp_micros("silence_start_us").alias("silence_start"),
+                    F.timestamp_micros("first_t").alias("silence_end"),
+                    F.floor((F.col("first_t") - F.col("silence_start_us")) / MINUTE_US).cast("bigint").alias("minutes"))
+
+
+SENSOR_SILENCE_ALERTS_SQL = _READINGS_SQL + """
+, g AS (SELECT sensor_id, epoch_us(received_at) AS t,
+               lag(epoch_us(received_at)) OVER (PARTITION BY sensor_id ORDER BY received_at, line_seq) AS prev
+        FROM readings)
+SELECT g.sensor_id::BIGINT AS sensor_id, make_timestamp(prev) AS silence_start, make_timestamp(t) AS silence_end,
+       ((t - prev) // 60000000)::BIGINT AS minutes
+FROM g JOIN sensors s ON g.sensor_id = s.sensor_id
+WHERE t - prev > 600000000
+"""
+
+
 # --------------------------------------------------------------------------- arrival-order logic
 
 def running_totals(r: DataFrame) -> DataFrame:

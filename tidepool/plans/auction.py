@@ -418,6 +418,19 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 1
     return g.select("product", "priced_bids", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
 
 
+def category_price_bands(spark: SparkSession, data_dir: str, accuracy: int = 1_000) -> DataFrame:
+    """Per category and UTC day of bid time: priced bids on catalogued products and the
+    approximate quartiles of their prices.  Bids are matched to the catalogue (shipped
+    to every task after a size check) and summarised with mergeable quantile sketches."""
+    b = bids(spark, data_dir, ["bid_time", "product", "price"]).where(F.col("price").isNotNull())
+    p = checked_broadcast(products(spark, data_dir, ["product", "category"]))
+    day = F.date_from_unix_date(((F.col("bid_time") - F.pmod("bid_time", F.lit(DAY_MS))) / DAY_MS).cast("int"))
+    g = b.join(p, "product").groupBy("category", day.alias("day")).agg(
+        F.count(F.lit(1)).alias("priced_bids"), F.percentile_approx("price", [0.25, 0.5, 0.75], accuracy).alias("q"))
+    return g.select("category", "day", "priced_bids", F.col("q")[0].alias("p25"), F.col("q")[1].alias("p50"),
+                    F.col("q")[2].alias("p75"))
+
+
 # --------------------------------------------------------------------------- catalogue joins
 
 def products(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:

@@ -16,6 +16,7 @@ from tidepool.functions.format import tuple_line
 from tidepool.functions.time import epoch_ms_bucket
 from tidepool.operators.joins import checked_broadcast, hinted_join
 from tidepool.operators.event_time import mark_late
+from tidepool.operators.scans import running
 from tidepool.operators.sessions import gap_sessions
 from tidepool.operators.topn import first_n, top_n
 from tidepool.session import job_dir
@@ -393,6 +394,36 @@ FROM s GROUP BY bidder, sid
 """
 
 
+def bidder_outbid_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product, every priced bid that beats the highest earlier bid (event-time
+    order: bid_time, then bid_seq) placed by a different bidder, with the bid it beat.
+
+    The highest earlier bid is a running maximum of (price, earliest first) per
+    product, computed as a blocked scan over hours of bid time, so a hot product's
+    bids are spread over many tasks."""
+    b = bids(spark, data_dir, ["bid_seq", "bid_time", "bidder", "product", "price"]).where(F.col("price").isNotNull())
+    lead = F.struct(F.col("price").alias("price"), (-F.col("bid_time")).alias("neg_time"),
+                    (-F.col("bid_seq")).alias("neg_seq"), F.col("bidder").alias("bidder"))
+    r = running(b, ["product"], ["bid_time", "bid_seq"], lead, "prev", how="max", inclusive=False,
+                block=epoch_ms_bucket("bid_time", HOUR_MS))
+    beaten = r.where((F.col("price") > F.col("prev.price")) & ~F.col("bidder").eqNullSafe(F.col("prev.bidder")))
+    return beaten.select("product", "bid_seq", "bid_time", "bidder", "price",
+                         (-F.col("prev.neg_seq")).alias("beaten_bid_seq"), F.col("prev.bidder").alias("beaten_bidder"),
+                         F.col("prev.price").alias("beaten_price"))
+
+
+BIDDER_OUTBID_EVENTS_SQL = """
+WITH o AS (
+  SELECT *, max({'price': price, 'neg_time': -bid_time, 'neg_seq': -bid_seq, 'bidder': bidder})
+              OVER (PARTITION BY product ORDER BY bid_time, bid_seq
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev
+  FROM bids WHERE price IS NOT NULL)
+SELECT product, bid_seq, bid_time, bidder, price, -prev.neg_seq AS beaten_bid_seq, prev.bidder AS beaten_bidder,
+       prev.price AS beaten_price
+FROM o WHERE price > prev.price AND bidder IS DISTINCT FROM prev.bidder
+"""
+
+
 # --------------------------------------------------------------------------- estimates
 
 def approx_bidders_per_product_hour(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:

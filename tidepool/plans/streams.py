@@ -46,8 +46,11 @@ def upserted_table(spark: SparkSession, stream: DataFrame, table: str, checkpoin
     """Run an update-mode stream into an upsert log, compact the log at the end of the
     run, and return its current rows."""
     upsert_log(stream, table, checkpoint)
-    compact_upsert_log(spark, table, keys)
-    return read_upserted(spark, table, keys)
+    upto = compact_upsert_log(spark, table, keys)
+    if upto is None:
+        return read_upserted(spark, table, keys)
+    # the snapshot just written holds exactly the current rows
+    return spark.read.parquet(f"{table}_compacted/upto={upto}")
 
 
 # --------------------------------------------------------------------------- bids

@@ -4,6 +4,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from tidepool.plans import staff, traffic
 from tidepool.sinks.files import read_delimited, write_delimited
@@ -70,3 +71,26 @@ def test_unusual_delimiters_round_trip(spark, scratch):
     write_delimited(df, out, files=1, mode="overwrite", sep="|||", line_sep="#")
     back = read_delimited(spark, out, "id INT, name STRING, v DOUBLE", sep="|||", line_sep="#")
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr)
+
+
+def test_literal_tables_and_ranges(spark):
+    from tidepool.sources.inline import inline_table, range_table
+    t = inline_table(spark, [("prd-1", "hot"), ("prd-1", "again"), (None, "none")], "product STRING, note STRING")
+    assert t.count() == 3 and t.where("product IS NULL").count() == 1
+    assert [r.id for r in range_table(spark, 1, 5, inclusive=True).collect()] == [1, 2, 3, 4, 5]
+    assert [r.id for r in range_table(spark, 1, 5).collect()] == [1, 2, 3, 4]
+    assert range_table(spark, 3, 3).count() == 0
+
+
+def test_session_time_zone_does_not_move_buckets(spark):
+    from tidepool.plans import auction
+    rows = [(1, 1_772_323_199_999, "a", "p", 1.0, T0), (2, 1_772_323_200_000, "a", "p", 2.0, T0)]
+    b = spark.createDataFrame(rows, "bid_seq bigint, bid_time bigint, bidder string, product string, price double, "
+                                    "received_at timestamp")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        starts = sorted(r["window_start"] for r in auction.window_highest(auction.with_lateness(b))
+                        .select(F.unix_millis("window_start").alias("window_start")).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert starts == [1_772_323_195_000, 1_772_323_200_000]

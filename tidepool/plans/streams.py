@@ -8,6 +8,8 @@ where it stopped; a replayed micro-batch never writes its rows twice.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,8 +22,7 @@ from tidepool.sources.files import number_lines
 from tidepool.sources.tables import BID_COLUMNS, SCHEMAS
 from tidepool.streaming import event_time
 from tidepool.streaming.sinks import (append_parquet, append_table, batch_folders, compact_upsert_log,
-                                      last_watermark_us, read_folders,
-                                      read_upserted, upsert_log)
+                                      last_watermark_us, read_folders, read_upserted, upsert_log)
 from tidepool.streaming.sources import KAFKA_RECORD_SCHEMA, decode_kafka, table_stream, text_stream
 from tidepool.streaming.stateful import (count_sliding_stream, count_window_stream, running_sum_stream,
                                          word_running_stream)
@@ -58,7 +59,7 @@ def upserted_table(spark: SparkSession, stream: DataFrame, table: str, checkpoin
 def archive_stream(spark: SparkSession, source: DataFrame, root: str, table: str | None = None) -> DataFrame:
     """Append every record of ``source`` to the table ``table`` stored at
     ``<root>/archive`` (exactly once; a restart on the same checkpoint resumes)."""
-    name = table or "bid_archive_" + root.rstrip("/").rsplit("/", 1)[-1][:12]
+    name = table or "bid_archive_" + hashlib.sha1(root.encode()).hexdigest()[:16]
     append_table(source, name, f"{root}/archive", f"{root}/checkpoint")
     return spark.table(name)
 

@@ -20,6 +20,7 @@ def spark():
              .config("spark.sql.session.timeZone", "UTC")
              .config("spark.ui.enabled", "false")
              .config("spark.ui.showConsoleProgress", "false")
+             .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="tidepool-warehouse-"))
              .getOrCreate())
     spark.sparkContext.setLogLevel("ERROR")
     sc = spark.sparkContext

@@ -107,3 +107,12 @@ def test_ordered_fold_by_blocks_equals_sequential_fold(spark):
     for size in (1, 5, 64, 1 << 16):
         got = {r["g"]: r["folded"] for r in ordered_fold(df, ["g"], block_size=size).collect()}
         assert got == want, size
+
+
+def test_running_with_date_and_timestamp_keys(spark):
+    import datetime as dt
+    t0 = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    rows = [(1, t0, dt.date(2026, 3, 1), 2), (2, t0, dt.date(2026, 3, 1), 3), (3, None, None, 4), (4, None, None, 5)]
+    df = spark.createDataFrame(rows, "seq bigint, ts timestamp, d date, v int")
+    got = {r["seq"]: r["s"] for r in running(df, ["ts", "d"], "seq", "v", "s", block_size=1).collect()}
+    assert got == {1: 2, 2: 5, 3: 4, 4: 9}

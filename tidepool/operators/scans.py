@@ -46,8 +46,10 @@ def _default(dtype):
         return F.lit("")
     if isinstance(dtype, T.BooleanType):
         return F.lit(False)
-    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType, T.DateType)):
-        return F.lit(0).cast("timestamp").cast(dtype)
+    if isinstance(dtype, T.DateType):
+        return F.date_from_unix_date(F.lit(0))
+    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+        return F.timestamp_seconds(F.lit(0)).cast(dtype)
     if isinstance(dtype, T.NumericType):
         return F.lit(0).cast(dtype)
     raise ValueError(f"unsupported key type {dtype.simpleString()}")
@@ -69,9 +71,16 @@ def running(df: DataFrame, keys: list[str], order: str | list, value: str | Colu
     totals are a partial aggregate, and the earlier-block totals are joined back
     on (keys, block).
     """
-    if how not in _COMBINE:
-        raise ValueError(f"unsupported running aggregate {how!r}")
-    val = F.lit(1) if how == "count" else (F.col(value) if isinstance(value, str) else value)
+    return running_many(df, keys, order, [(value, out, how)], inclusive, block_size, block)
+
+
+def running_many(df: DataFrame, keys: list[str], order: str | list, specs: list[tuple],
+                 inclusive: bool = True, block_size: int | None = None, block: Column | None = None) -> DataFrame:
+    """Several running aggregates in one pass: ``specs`` holds ``(value, out, how)``
+    triples as in ``running``; all share one shuffle and one join."""
+    for _, _, how in specs:
+        if how not in _COMBINE:
+            raise ValueError(f"unsupported running aggregate {how!r}")
     blk = "__blk"
     if block is None:
         if not isinstance(order, str):
@@ -79,7 +88,10 @@ def running(df: DataFrame, keys: list[str], order: str | list, value: str | Colu
         size = block_size or auto_block_size(df, order)
         block = F.col(order) - F.pmod(F.col(order), F.lit(size))
     order_cols = [order] if isinstance(order, str) else list(order)
-    d = df.withColumn(blk, block).withColumn("__v", val)
+    d = df.withColumn(blk, block)
+    for j, (value, _, how) in enumerate(specs):
+        val = F.lit(1) if how == "count" else (F.col(value) if isinstance(value, str) else value)
+        d = d.withColumn(f"__v{j}", val)
     # Keys as plain non-null columns (value or type default, plus a null flag), so the
     # in-block window and the join back share one partitioning and null keys match.
     nk = []
@@ -90,20 +102,28 @@ def running(df: DataFrame, keys: list[str], order: str | list, value: str | Colu
 
     end = 0 if inclusive else -1
     inside = Window.partitionBy(*nk, blk).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, end)
+    before = Window.partitionBy(*nk).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
     # Block totals come from a partial aggregate of the input: only one row per
     # (key, block) per task is shuffled for them.
-    per_block = d.groupBy(*nk, blk).agg(_COMBINE[how]("__v").alias("__bt"))
-    d = d.withColumn("__in", _MERGE[how]("__v").over(inside))
-    before = Window.partitionBy(*nk).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
-    earlier = per_block.select(*nk, blk, _MERGE[how]("__bt").over(before).alias("__prev"))
+    per_block = d.groupBy(*nk, blk).agg(*[_COMBINE[how](f"__v{j}").alias(f"__bt{j}")
+                                          for j, (_, _, how) in enumerate(specs)])
+    earlier = per_block.select(*nk, blk, *[_MERGE[how](f"__bt{j}").over(before).alias(f"__prev{j}")
+                                           for j, (_, _, how) in enumerate(specs)])
+    for j, (_, _, how) in enumerate(specs):
+        d = d.withColumn(f"__in{j}", _MERGE[how](f"__v{j}").over(inside))
     joined = d.join(earlier, on=[*nk, blk], how="left").drop(*nk)
-    if how == "max":
-        total = F.greatest(F.col("__prev"), F.col("__in"))
-    else:
-        total = F.coalesce(F.col("__prev"), F.lit(0)) + F.coalesce(F.col("__in"), F.lit(0))
-        if how == "count":
-            total = total.cast("bigint")
-    return joined.withColumn(out, total).drop(blk, "__v", "__in", "__prev", "__bt")
+    temp = [blk]
+    for j, (_, out, how) in enumerate(specs):
+        prev, inn = F.col(f"__prev{j}"), F.col(f"__in{j}")
+        if how == "max":
+            total = F.greatest(prev, inn)
+        else:
+            total = F.coalesce(prev, F.lit(0)) + F.coalesce(inn, F.lit(0))
+            if how == "count":
+                total = total.cast("bigint")
+        joined = joined.withColumn(out, total)
+        temp += [f"__v{j}", f"__in{j}", f"__prev{j}"]
+    return joined.drop(*temp)
 
 
 def row_numbers(df: DataFrame, keys: list[str], order: str, out: str,

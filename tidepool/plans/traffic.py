@@ -19,7 +19,7 @@ from tidepool.functions.parse import INT_TEXT, strict_int
 from tidepool.functions.text import trim_control
 from tidepool.functions.time import timestamp_bucket
 from tidepool.operators.joins import checked_broadcast, cross_pairs
-from tidepool.operators.scans import row_numbers, running
+from tidepool.operators.scans import row_numbers, running, running_many
 from tidepool.operators.sessions import gap_sessions
 from tidepool.session import job_dir
 from tidepool.sinks.files import write_single_sorted
@@ -387,8 +387,7 @@ GROUP BY sensor_id, run_no HAVING count(*) = 5
 def count_sliding_sums(r: DataFrame, size: int = 5, every: int = 3) -> DataFrame:
     """After every ``every``-th reading n of a sensor, the sum over readings
     max(1, n-size+1)..n, computed as R(n) - R(n-size) from running totals R."""
-    n = row_numbers(r, ["sensor_id"], "line_seq", "n")
-    t = running(n, ["sensor_id"], "line_seq", "car_count", "R", how="sum")
+    t = running_many(r, ["sensor_id"], "line_seq", [(None, "n", "count"), ("car_count", "R", "sum")])
     emit = t.where(F.col("n") % every == 0).select("sensor_id", "n", "line_seq", "R")
     back = t.select("sensor_id", (F.col("n") + size).alias("n"), F.col("R").alias("R_back"))
     j = emit.join(back, ["sensor_id", "n"], "left")

@@ -209,3 +209,33 @@ def test_upsert_log_compaction_keeps_the_latest_rows(spark, scratch):
     assert got == {"a": 3, "b": None, "c": 5}
     assert compact_upsert_log(spark, table, ["k"]) == 3
     assert {r["k"]: r["n"] for r in read_upserted(spark, table, ["k"]).collect()} == got
+
+
+def test_event_time_stream_recovers_from_a_failed_micro_batch(spark, scratch, bid_feed, monkeypatch):
+    from pyspark.sql.readwriter import DataFrameWriter
+    rows, src, paths = bid_feed
+    publish(paths, src, "bids", 4)
+    root = os.path.join(scratch, "auction")
+    real_parquet = DataFrameWriter.parquet
+    state = {"failed": False}
+
+    def failing_parquet(self, path, *args, **kwargs):
+        # fail once, after batch 2 has written its closed windows but not its state
+        if "state_open/batch=2" in str(path) and not state["failed"]:
+            state["failed"] = True
+            raise RuntimeError("simulated loss in the middle of a micro-batch")
+        return real_parquet(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", failing_parquet)
+    with pytest.raises(Exception):
+        event_time.run_auction_windows(spark, table_stream(spark, src, "bids", glob="bids-*.parquet"), root,
+                                       root + "/checkpoint")
+    assert state["failed"]
+    monkeypatch.setattr(DataFrameWriter, "parquet", real_parquet)
+    event_time.run_auction_windows(spark, table_stream(spark, src, "bids", glob="bids-*.parquet"), root,
+                                   root + "/checkpoint")
+    event_time.flush(spark, root)
+    marked = auction.with_lateness(spark.createDataFrame(rows, SCHEMAS["bids"]))
+    got = streams.highest_from_partials(event_time.read_windows(spark, root))
+    assert C.same(C.rows_of_spark(got), C.rows_of_spark(auction.window_highest(marked)))
+    assert C.same(C.rows_of_spark(event_time.read_late(spark, root)), C.rows_of_spark(auction.late_bids(marked)))

@@ -239,3 +239,18 @@ def test_event_time_stream_recovers_from_a_failed_micro_batch(spark, scratch, bi
     got = streams.highest_from_partials(event_time.read_windows(spark, root))
     assert C.same(C.rows_of_spark(got), C.rows_of_spark(auction.window_highest(marked)))
     assert C.same(C.rows_of_spark(event_time.read_late(spark, root)), C.rows_of_spark(auction.late_bids(marked)))
+
+
+def test_message_windows_count_records_from_a_lagging_partition(spark, scratch):
+    # Invented chat records: the second file's partition lags the first by minutes.
+    first = [("chat-lines", 0, i, "r1", f"alpha beta {i}", T0 + dt.timedelta(minutes=5, seconds=i)) for i in range(20)]
+    second = [("chat-lines", 1, i, "r2", "beta gamma", T0 + dt.timedelta(minutes=1, seconds=i)) for i in range(20)]
+    src = os.path.join(scratch, "src")
+    os.makedirs(src)
+    paths = write_parts(spark, first, SCHEMAS["topic_messages"], os.path.join(scratch, "a"), "a", 1)
+    paths += write_parts(spark, second, SCHEMAS["topic_messages"], os.path.join(scratch, "b"), "b", 1)
+    publish(paths, src, "msgs", 2)
+    got = streams.windowed_word_count(spark, src, glob="msgs-*.parquet", root=os.path.join(scratch, "w"))
+    expect = streams._word_windows(spark.createDataFrame(first + second, SCHEMAS["topic_messages"]))
+    assert C.same(C.rows_of_spark(got), C.rows_of_spark(expect))
+    assert got.where("word = 'gamma'").groupBy().sum("count").first()[0] == 20

@@ -28,6 +28,9 @@ from tidepool.streaming.stateful import (count_sliding_stream, count_window_stre
                                          word_running_stream)
 
 SECOND_US = 1_000_000
+# Log partitions advance independently, so message time is only ordered within a
+# partition; windows on it wait this long before closing.
+MESSAGE_TIME_DISORDER = "10 minutes"
 
 
 def _feed(spark: SparkSession, data_dir: str, table: str, max_files: int | None, source: str | None,
@@ -116,15 +119,16 @@ def bid_window_top_bidder(spark: SparkSession, data_dir: str, max_files: int = 1
 
 
 def closed_windows_stream(spark: SparkSession, stream: DataFrame, aggregate, time_col: str, span_us: int,
-                          batch_source: DataFrame, root: str) -> DataFrame:
+                          batch_source: DataFrame, root: str, delay: str = "0 seconds") -> DataFrame:
     """Windowed aggregate of a stream with closed windows appended to a table.
 
     ``aggregate`` maps a DataFrame (stream or batch) to rows with ``window_start`` and
     ``window_end``; ``span_us`` is the window length.  Windows close when the watermark
-    on ``time_col`` (no extra delay) passes their end.  At end of input the windows
-    still open are computed from the tail of ``batch_source`` and written as a flush.
+    on ``time_col`` (its largest value seen, minus ``delay``) passes their end; the
+    delay is the disorder the input may have.  At end of input the windows still open
+    are computed from the tail of ``batch_source`` and written as a flush.
     """
-    q = append_parquet(aggregate(stream.withWatermark(time_col, "0 seconds")), f"{root}/windows",
+    q = append_parquet(aggregate(stream.withWatermark(time_col, delay)), f"{root}/windows",
                        f"{root}/checkpoint")
     wm = last_watermark_us(q)
     # a plain comparison on the time column, so the tail read is a pushed-down filter
@@ -352,7 +356,8 @@ def windowed_word_count(spark: SparkSession, data_dir: str, max_files: int = 1,
     chat = (F.col("topic") == messages.CHAT_TOPIC) & F.col("msg_value").isNotNull()
     s, static = _message_feed(spark, data_dir, max_files, source, glob)
     return closed_windows_stream(spark, s.where(chat), _word_windows, "msg_time", 5 * SECOND_US,
-                                 static.where(chat), root or job_dir(spark, "windowed_word_count"))
+                                 static.where(chat), root or job_dir(spark, "windowed_word_count"),
+                                 delay=MESSAGE_TIME_DISORDER)
 
 
 def _room_minutes(d: DataFrame) -> DataFrame:
@@ -369,7 +374,8 @@ def message_ingestion_window_counts(spark: SparkSession, data_dir: str, max_file
     """Per room key, messages and characters per minute of log-append time, as a stream."""
     s, static = _message_feed(spark, data_dir, max_files, source, glob)
     out = closed_windows_stream(spark, s, _room_minutes, "msg_time", 60 * SECOND_US, static,
-                                root or job_dir(spark, "message_ingestion_window_counts"))
+                                root or job_dir(spark, "message_ingestion_window_counts"),
+                                delay=MESSAGE_TIME_DISORDER)
     return out.drop("window_end")
 
 

@@ -36,21 +36,34 @@ def running_sum_stream(readings: DataFrame) -> DataFrame:
 
 def count_window_stream(readings: DataFrame, size: int = 5) -> DataFrame:
     """Sum over each complete run of ``size`` readings per sensor; the state holds the
-    count so far and the unfinished run."""
+    count so far and the unfinished run (its first line_seq and its sum)."""
     def step(key, chunks, state):
+        import numpy as np
         import pandas as pd
         pdf = pd.concat(list(chunks)).sort_values("line_seq", kind="stable")
         n, first, acc = state.get if state.exists else (0, None, 0)
-        out = []
-        for seq, cars in zip(pdf["line_seq"].tolist(), pdf["car_count"].tolist()):
-            if n % size == 0:
-                first, acc = seq, 0
-            n += 1
-            acc += int(cars)
-            if n % size == 0:
-                out.append((key[0], n // size, first, seq, acc))
-        state.update((n, first, acc))
-        yield pd.DataFrame(out, columns=["sensor_id", "run_no", "first_line_seq", "last_line_seq", "car_count"])
+        seq = pdf["line_seq"].to_numpy(dtype="int64")
+        cum = np.cumsum(pdf["car_count"].to_numpy(dtype="int64"))
+        idx = np.arange(len(seq))
+        ends = idx[(n + idx + 1) % size == 0]                  # readings that complete a run
+        starts = ends - size + 1                               # where those runs began (may be < 0)
+        inside = starts >= 0
+        before = np.where(starts > 0, cum[np.maximum(starts - 1, 0)], 0)
+        sums = np.where(inside, cum[ends] - before, acc + cum[ends])
+        firsts = np.where(inside, seq[np.maximum(starts, 0)], first if first is not None else 0)
+        out = pd.DataFrame({"sensor_id": key[0], "run_no": (n + ends + 1) // size, "first_line_seq": firsts,
+                            "last_line_seq": seq[ends], "car_count": sums})
+        total = n + len(seq)
+        open_from = total - total % size - n                   # local index where the unfinished run begins
+        if total % size == 0:
+            first, acc = None, 0
+        elif open_from >= 0:
+            first = int(seq[open_from])
+            acc = int(cum[-1] - (cum[open_from - 1] if open_from > 0 else 0))
+        else:
+            acc = int(acc + cum[-1])
+        state.update((total, first, acc))
+        yield out
 
     return readings.select("line_seq", "sensor_id", "car_count").groupBy("sensor_id").applyInPandasWithState(
         step, WINDOW_SUM_SCHEMA, "n BIGINT, first BIGINT, acc BIGINT", "append", GroupStateTimeout.NoTimeout)
@@ -60,6 +73,7 @@ def count_sliding_stream(readings: DataFrame, size: int = 5, every: int = 3) ->
     """After every ``every``-th reading, the sum over the last ``size`` readings; the
     state holds the count and the last ``size - 1`` car counts."""
     def step(key, chunks, state):
+        import numpy as np
         import pandas as pd
         pdf = pd.concat(list(chunks)).sort_values("line_seq", kind="stable")
         if state.exists:
@@ -67,14 +81,17 @@ def count_sliding_stream(readings: DataFrame, size: int = 5, every: int = 3) ->
             recent = [int(x) for x in recent_text.split(",") if x]
         else:
             n, recent = 0, []
-        out = []
-        for seq, cars in zip(pdf["line_seq"].tolist(), pdf["car_count"].tolist()):
-            n += 1
-            recent = (recent + [int(cars)])[-size:]
-            if n % every == 0:
-                out.append((key[0], n, seq, sum(recent)))
-        state.update((n, ",".join(str(x) for x in recent[-(size - 1):])))
-        yield pd.DataFrame(out, columns=["sensor_id", "reading_no", "last_line_seq", "car_count"])
+        vals = np.concatenate([np.array(recent, dtype="int64"), pdf["car_count"].to_numpy(dtype="int64")])
+        cum = np.concatenate([[0], np.cumsum(vals)])           # cum[j] = sum of the first j values
+        r = len(recent)
+        idx = np.arange(len(pdf))
+        emit = idx[(n + idx + 1) % every == 0]
+        j = r + emit + 1                                       # values up to and including the reading
+        sums = cum[j] - cum[np.maximum(j - size, 0)]
+        out = pd.DataFrame({"sensor_id": key[0], "reading_no": n + emit + 1,
+                            "last_line_seq": pdf["line_seq"].to_numpy(dtype="int64")[emit], "car_count": sums})
+        state.update((n + len(pdf), ",".join(str(int(x)) for x in vals[-(size - 1):])))
+        yield out
 
     return readings.select("line_seq", "sensor_id", "car_count").groupBy("sensor_id").applyInPandasWithState(
         step, SLIDING_SUM_SCHEMA, "n BIGINT, recent STRING", "append", GroupStateTimeout.NoTimeout)

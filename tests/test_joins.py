@@ -76,3 +76,13 @@ def test_cross_pairs_checks_the_small_side(spark):
     assert cross_pairs(a, b, 10).count() == 12
     with pytest.raises(ValueError):
         cross_pairs(a, b, 3)
+
+
+@pytest.mark.parametrize("how,strategy", [("left", "broadcast second"), ("left", "hash second"),
+                                          ("right", "broadcast first"), ("right", "hash first"),
+                                          ("full", "sort-merge"), ("left", "automatic")])
+def test_outer_joins_under_allowed_strategies(spark, sides, how, strategy):
+    left, right = sides
+    got = sorted((r["id"], r["name"], r["amount"]) for r in hinted_join(left, right, "id", how, strategy).collect())
+    want = sorted((r["id"], r["name"], r["amount"]) for r in left.join(right, "id", how).collect())
+    assert got == want

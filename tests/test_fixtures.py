@@ -94,3 +94,13 @@ def test_session_time_zone_does_not_move_buckets(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert starts == [1_772_323_195_000, 1_772_323_200_000]
+
+
+def test_partition_counts_cover_every_row(spark):
+    from conftest import data_dir
+    from tidepool.plans import auction
+    d = data_dir("odd")
+    rows = auction.bid_partition_counts(spark, d).collect()
+    ids = [r["partition_id"] for r in rows]
+    assert len(ids) == len(set(ids)) and all(r["rows"] > 0 for r in rows)
+    assert sum(r["rows"] for r in rows) == spark.read.parquet(f"{d}/bids.parquet").count()

@@ -183,9 +183,11 @@ def quality_verdicts(docs: DataFrame, labels: DataFrame, trees: int = 100, sampl
     stats = saved(text_statistics(docs), "text-statistics")
     failed = ((F.col("n_words") < MIN_WORDS)
               | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))
-    sample = (stats.where(F.col("n_words") >= MIN_WORDS)
-              .orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id", "n_words", "word_chars")
-              .limit(trees * sample_size).toPandas())
+    # a hash below the share gives about twice the rows wanted, so no task sorts or sends more than its part
+    share = 2.0 * trees * sample_size / max(stats.count(), 1)
+    draw = F.pmod(F.xxhash64("doc_id", "n_words", "word_chars", F.lit(seed)), F.lit(1 << 31))
+    sample = (stats.where((F.col("n_words") >= MIN_WORDS) & (draw < int(min(share, 1.0) * (1 << 31))))
+              .orderBy(draw, "doc_id", "n_words", "word_chars").limit(trees * sample_size).toPandas())
     forest = IsolationForest(features({c: sample[c].to_numpy() for c in sample.columns}), trees, sample_size, seed)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -10,11 +10,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidepool.llm.huffman import token_file_summary
+from tidepool.llm.licenses import file_licenses
 from tidepool.llm.packing import PIECES, pack
 from tidepool.llm.phrases import contamination
 from tidepool.llm.pseudonyms import pseudonymize
 from tidepool.llm.quality import quality_verdicts
 from tidepool.llm.simhash import near_duplicates
+from tidepool.llm.urls import url_verdicts
+from tidepool.llm.warc import read_warc, write_warc
+from tidepool.llm.wordpiece import token_counts
+from tidepool.session import job_dir
+from tidepool.sources.inline import inline_table
 from tidepool.sources.tables import read_table
 
 
@@ -56,3 +63,49 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document is text of benchmark items."""
     return contamination(read_table(spark, data_dir, "documents", ["doc_id", "text"]),
                          read_table(spark, data_dir, "benchmark", ["item_id", "text"]))
+
+
+def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The token ids of every document written to compressed files and read back, as counts and checksums."""
+    return token_file_summary(read_table(spark, data_dir, "documents", ["doc_id", "text"]), tokenizer_file(), end_id=2)
+
+
+def word_piece_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words and greedy word-piece tokens of every document."""
+    first, later = word_pieces(tokenizer_file("piece_bpe_32k.model"))
+    return token_counts(read_table(spark, data_dir, "documents", ["doc_id", "text"]), first, later)
+
+
+def word_pieces(model: str) -> tuple[set[str], set[str]]:
+    """The pieces of a sentencepiece model that start a word, and those that continue one."""
+    from sentencepiece import SentencePieceProcessor
+
+    m = SentencePieceProcessor(model_file=model)
+    real = [m.id_to_piece(i) for i in range(m.get_piece_size())
+            if not (m.is_control(i) or m.is_unknown(i) or m.is_byte(i))]
+    return {p[1:] for p in real if p[0] == "▁"}, {p for p in real if p[0] != "▁"}
+
+
+def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page written to WARC archives and read back, as the records found there."""
+    pages = read_table(spark, data_dir, "pages", ["page_id", "url", "html"])
+    return read_warc(write_warc(pages, job_dir(spark, "warc-archive")))
+
+
+def page_verdicts(spark: SparkSession, pages: DataFrame, links: DataFrame) -> DataFrame:
+    """Whether each page may be used, by the standing rules and over the aliases in ``links``."""
+    rules = inline_table(spark, [("net", "/", "block"), ("example.net", "/en/", "allow"),
+                                 ("example.com", "/de/", "block"), ("org", "/fr/", "allow")],
+                         "host STRING, path STRING, verdict STRING")
+    return url_verdicts(pages, links, rules)
+
+
+def source_licenses(spark: SparkSession, files: DataFrame) -> DataFrame:
+    """The licence of each file, by its own notice or a licence file in a directory above."""
+    notices = [("MIT", "Released under the MIT License."),
+               ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
+               ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
+               ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+               ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license."),
+               ("MPL-2.0", "This file is subject to the terms of the Mozilla Public License, v. 2.0.")]
+    return file_licenses(files, inline_table(spark, notices, "license STRING, text STRING"))

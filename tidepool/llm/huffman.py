@@ -113,14 +113,21 @@ def decode_ids(bits: np.ndarray, code: bytes, n: int, table: tuple[np.ndarray, n
     return out.reshape(-1)[:n]
 
 
+def id_type(tokenizer: str, end_id: int) -> str:
+    """The smallest of two and four bytes that holds all ids of a tokenizer file."""
+    return "<u2" if max(encoder(tokenizer).tokenizer.get_vocab_size() - 1, end_id) < 1 << 16 else "<u4"
+
+
 def token_table(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
-    """``(doc_id, ids)``: the ids of each text, then ``end_id``, as little-endian unsigned 32-bit numbers."""
+    """``(doc_id, ids)``: the ids of each text, then ``end_id``, in the bytes of ``id_type``."""
     schema = pa.schema([("doc_id", pa.int64()), ("ids", pa.binary())])
-    end = struct.pack("<I", end_id)
+    kind = id_type(tokenizer, end_id)
+    end = np.array([end_id], kind).tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, ids, offsets in encoder(tokenizer).encode(batch.column(1)):
+                ids = ids.astype(kind)
                 own = [ids[a:b].tobytes() + end for a, b in zip(offsets[:-1], offsets[1:])]
                 yield pa.RecordBatch.from_arrays([batch.column(0)[first:first + len(own)], pa.array(own, pa.binary())],
                                                  schema=schema)
@@ -129,13 +136,13 @@ def token_table(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
             .mapInArrow(run, "doc_id bigint, ids binary"))
 
 
-def count_ids(tokens: DataFrame) -> np.ndarray:
+def count_ids(tokens: DataFrame, kind: str) -> np.ndarray:
     """How often each id occurs in the whole table; at most one row per id reaches the driver."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
             for ids in batch.column(0):
-                own = np.bincount(np.frombuffer(ids.as_py(), "<u4"), minlength=len(total))
+                own = np.bincount(np.frombuffer(ids.as_py(), kind), minlength=len(total))
                 own[:len(total)] += total
                 total = own
         found = np.flatnonzero(total)
@@ -155,12 +162,13 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, folder: str)
     empty texts have only the end id; an empty table has no files.
     """
     tokens = saved(token_table(docs, tokenizer, end_id), "token-ids")
-    lengths = code_lengths(count_ids(tokens))
+    kind = id_type(tokenizer, end_id)
+    lengths = code_lengths(count_ids(tokens, kind))
     codes = canonical_codes(lengths)
 
     def section(names: list, ids: list) -> bytes:
-        each = np.array([len(i) >> 2 for i in ids], "<u8")
-        flat = np.frombuffer(b"".join(ids), "<u4")
+        flat, width = np.frombuffer(b"".join(ids), kind), np.dtype(kind).itemsize
+        each = np.array([len(i) // width for i in ids], "<u8")
         blocks, code = encode_ids(flat, lengths, codes)
         named = np.array([NO_ID if n is None else n for n in names], "<i8")
         return (struct.pack("<3Q", len(ids), len(flat), len(code)) + named.tobytes() + each.tobytes()
@@ -177,7 +185,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, folder: str)
                     file.write(MAGIC + struct.pack("<I", len(lengths)) + lengths.tobytes())
                 names.append(name.as_py())
                 ids.append(own.as_py())
-                held += len(ids[-1]) >> 2
+                held += len(ids[-1]) // np.dtype(kind).itemsize
                 if held >= SECTION:
                     file.write(section(names, ids))
                     names, ids, total, held = [], [], total + held, 0

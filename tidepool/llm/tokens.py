@@ -19,7 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Words remembered by a Python worker before it starts anew.
-REMEMBERED = 300_000
+REMEMBERED = 200_000
 #: Bytes of text encoded together, which bounds a task's arrays (a longer text is one part).
 BYTES_AT_ONCE = 2 << 20
 MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
@@ -36,7 +36,7 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
         special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.special = "|".join(map(re.escape, special)).lower()
+        self.special = "|".join(map(re.escape, special))
         split = self.tokenizer.pre_tokenizer
         letters = [chr(c) for c in range(256) if LETTERS.fullmatch(chr(c))]
         pieces = {c: split.pre_tokenize_str(c.lower()) if split else [] for c in letters}
@@ -66,7 +66,7 @@ class TextEncoder:
         return ids
 
     def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words = pc.ascii_split_whitespace(texts)
+        words = pc.ascii_split_whitespace(pc.ascii_lower(texts))
         flat, ends = words.flatten(), words.offsets.to_numpy().astype(np.int64)
         real = pc.not_equal(pc.binary_length(flat), 0)
         ends = np.concatenate([[0], np.cumsum(real.to_numpy(zero_copy_only=False))])[ends - ends[0]]
@@ -84,19 +84,18 @@ class TextEncoder:
     def encode(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Parts ``(first, ids, offsets)`` of the texts in order: text ``first + i`` has
         ``ids[offsets[i]:offsets[i + 1]]``.  A null text is empty."""
-        texts = pc.fill_null(texts, "").cast(pa.large_string())
-        lower = pc.ascii_lower(texts)
+        texts = pc.fill_null(texts, "")
         alone = np.full(len(texts), not self.by_word)
         if self.special and self.by_word:
-            alone = pc.match_substring_regex(lower, self.special).to_numpy(zero_copy_only=False)
-        size = np.cumsum(pc.binary_length(texts).to_numpy()) // BYTES_AT_ONCE
+            alone = pc.match_substring_regex(texts, self.special, ignore_case=True).to_numpy(zero_copy_only=False)
+        size = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // BYTES_AT_ONCE
         new = np.flatnonzero((size[1:] != size[:-1]) | alone[1:] | alone[:-1]) + 1
         for a, b in zip([0, *new.tolist()], [*new.tolist(), len(texts)]):
             if a < b and alone[a]:
                 ids = np.frombuffer(self._whole(texts[a].as_py()), "<u4")
                 yield a, ids, np.array([0, len(ids)])
             elif a < b:
-                yield a, *self._by_word(lower[a:b])
+                yield a, *self._by_word(texts[a:b])
 
 
 @lru_cache(maxsize=2)

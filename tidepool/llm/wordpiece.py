@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Words remembered by a Python worker, and bytes of text counted together.
-REMEMBERED = 300_000
+REMEMBERED = 200_000
 BYTES_AT_ONCE = 2 << 20
 
 
@@ -111,8 +111,8 @@ def token_counts(docs: DataFrame, first: set[str], later: set[str], max_chars: i
         if not made:
             made.append(PieceCounter(*vocabulary.value, max_chars))
         for batch in batches:
-            texts = pc.fill_null(batch.column(1), "").cast(pa.large_string())
-            size = np.cumsum(pc.binary_length(texts).to_numpy()) // BYTES_AT_ONCE
+            texts = pc.fill_null(batch.column(1), "")
+            size = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // BYTES_AT_ONCE
             cuts = [0, *(np.flatnonzero(np.diff(size)) + 1).tolist(), len(texts)]
             for a, b in zip(cuts, cuts[1:]):
                 if a < b:

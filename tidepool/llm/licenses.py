@@ -1,8 +1,9 @@
 """Licences of files: notices found by text similarity, or inherited from a directory.
 
 A line is a notice if its TF-IDF cosine to a licence template is at least ``MIN_COSINE``.
-Such a line must hold one of the template's heaviest words, since the others alone
-cannot reach that cosine; so only lines with such a word are compared.  A file without a
+The short words of a template, up to a part of its weight, cannot reach that cosine alone;
+so only lines with one of its other words are compared.  Any order of words would
+do, but long words are rare in prose, which keeps those lines few.  A file without a
 notice has the licence of the nearest directory above it that holds a licence file.
 Everything is DataFrame operations.
 """
@@ -24,17 +25,17 @@ def terms(text: Column) -> Column:
 
 
 def template_weights(templates: DataFrame) -> DataFrame:
-    """``(license, term, weight, size, heavy)``: TF-IDF weights, the template's norm, and
-    whether a line that lacks this term and all heavier ones is too unlike the template."""
+    """``(license, term, weight, size, needed, idf)``: TF-IDF weights and the template's norm.  A line
+    that has none of a template's ``needed`` words is too unlike it."""
     words = templates.select("license", F.explode(terms(F.col("text"))).alias("term")).groupBy("license", "term").count()
     n = templates.select("license").distinct().count()
     idf = F.log1p(F.lit(float(n)) / F.count(F.lit(1)).over(Window.partitionBy("term")))
     own = Window.partitionBy("license")
-    lighter = own.orderBy("weight", "term").rowsBetween(Window.unboundedPreceding, 0)
+    shorter = own.orderBy(F.length("term"), "term").rowsBetween(Window.unboundedPreceding, 0)
     return (words.withColumn("weight", F.col("count") * idf)
             .withColumn("size", F.sqrt(F.sum(F.col("weight") * F.col("weight")).over(own)))
-            .withColumn("heavy", F.sqrt(F.sum(F.col("weight") * F.col("weight")).over(lighter)) >= MIN_COSINE * F.col("size"))
-            .select("license", "term", "weight", "size", "heavy", (F.col("weight") / F.col("count")).alias("idf")))
+            .withColumn("needed", F.sqrt(F.sum(F.col("weight") * F.col("weight")).over(shorter)) >= MIN_COSINE * F.col("size"))
+            .select("license", "term", "weight", "size", "needed", (F.col("weight") / F.col("count")).alias("idf")))
 
 
 def notices(files: DataFrame, templates: DataFrame) -> DataFrame:
@@ -45,9 +46,9 @@ def notices(files: DataFrame, templates: DataFrame) -> DataFrame:
     weights = saved(template_weights(templates), "license-terms")
     known = weights.select("term", "idf").distinct()
     rare = float(templates.select(F.log1p(F.countDistinct("license").cast("double"))).first()[0])
-    heavy = [r["term"] for r in weights.where("heavy").select("term").distinct().collect()]  # words of the templates only
+    needed = [r["term"] for r in weights.where("needed").select("term").distinct().collect()]  # words of the templates only
     lines = files.select("path", F.posexplode(F.split("text", "\n")).alias("line", "text"))
-    likely = lines.where(F.arrays_overlap(terms(F.col("text")), F.array(*map(F.lit, heavy)).cast("array<string>")))
+    likely = lines.where(F.arrays_overlap(terms(F.col("text")), F.array(*map(F.lit, needed)).cast("array<string>")))
     counted = (likely.select("path", "line", F.xxhash64("text").alias("digest"), F.explode(terms(F.col("text"))).alias("term"))
                .groupBy("path", "line", "digest", "term").count().join(known, "term", "left")
                .withColumn("own", F.col("count") * F.coalesce("idf", F.lit(rare))))

@@ -1,9 +1,9 @@
 """Licences of files: notices found by text similarity, or inherited from a directory.
 
 A line is a notice if its TF-IDF cosine to a licence template is at least ``MIN_COSINE``.
-The short words of a template, up to a part of its weight, cannot reach that cosine alone;
-so only lines with one of its other words are compared.  Any order of words would
-do, but long words are rare in prose, which keeps those lines few.  A file without a
+The words that a template shares with others and its short words, up to a part of its
+weight, cannot reach that cosine alone; so only lines with one of its other words are
+compared.  Any choice of words would do, but these are rare in prose, which keeps those lines few.  A file without a
 notice has the licence of the nearest directory above it that holds a licence file.
 Everything is DataFrame operations.
 """
@@ -31,11 +31,11 @@ def template_weights(templates: DataFrame) -> DataFrame:
     n = templates.select("license").distinct().count()
     idf = F.log1p(F.lit(float(n)) / F.count(F.lit(1)).over(Window.partitionBy("term")))
     own = Window.partitionBy("license")
-    shorter = own.orderBy(F.length("term"), "term").rowsBetween(Window.unboundedPreceding, 0)
-    return (words.withColumn("weight", F.col("count") * idf)
+    shorter = own.orderBy("idf", F.length("term"), "term").rowsBetween(Window.unboundedPreceding, 0)
+    return (words.withColumn("idf", idf).withColumn("weight", F.col("count") * F.col("idf"))
             .withColumn("size", F.sqrt(F.sum(F.col("weight") * F.col("weight")).over(own)))
             .withColumn("needed", F.sqrt(F.sum(F.col("weight") * F.col("weight")).over(shorter)) >= MIN_COSINE * F.col("size"))
-            .select("license", "term", "weight", "size", "needed", (F.col("weight") / F.col("count")).alias("idf")))
+            .select("license", "term", "weight", "size", "needed", "idf"))
 
 
 def notices(files: DataFrame, templates: DataFrame) -> DataFrame:

@@ -40,4 +40,5 @@ def connected_components(links: DataFrame) -> DataFrame:
                  .union(least.select("a", "m")).distinct())
         links = saved(small, "links")
         before, now = now, _fingerprint(links)
-    return links.select(a.alias("node"), b.alias("component"))
+    roots = links.select(b.alias("node"), b.alias("component")).distinct()
+    return links.select(a.alias("node"), b.alias("component")).union(roots)

@@ -15,28 +15,28 @@ T0 = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
 
 @pytest.fixture()
 def workers(spark):
-    return spark.createDataFrame([(1, "zhangsan", 1356.67, "d"), (2, "lisi", 1476.67, "d")],
+    return spark.createDataFrame([(1, "mona", 1000.5, "d"), (2, "piet", 2000.25, "d"), (3, " piet ", 10.0, "d")],
                                  "worker_id bigint, name string, monthly_salary double, dept string")
 
 
 def test_lookup_takes_the_first_entry_ignoring_case(spark, workers):
-    months = spark.createDataFrame([(1, "LISI", 2), (2, "lisi", 5)], "entry_seq bigint, name string, months int")
-    got = {r["worker_id"]: (r["name"], round(r["pay"], 2)) for r in staff.lookup_pay(workers, months).collect()}
-    assert got == {1: ("####", 0.0), 2: ("lisi", 2953.34)}
+    months = spark.createDataFrame([(7, "PIET", 4), (9, "piet", 6)], "entry_seq bigint, name string, months int")
+    got = {r["worker_id"]: (r["name"], r["pay"]) for r in staff.lookup_pay(workers, months).collect()}
+    assert got[1] == ("####", 0.0) and got[2] == ("piet", 8001.0)
 
 
 def test_side_file_lookup_rules(spark, workers):
-    lines = spark.createDataFrame(list(enumerate(["lisi;0", "junk", "LISI; 3", "lisi;5", "zhangsan;-1"], 1)),
+    lines = spark.createDataFrame(list(enumerate(["piet;0", "no pair", " PIET\t; 2", "piet;8", "mona;-3"], 1)),
                                   "line_no bigint, line string")
-    got = {r["name"]: (r["months"], round(r["pay"], 2)) for r in staff.file_lookup_pay(workers, lines).collect()}
-    assert got == {"zhangsan": (-1, -1356.67), "lisi": (3, 4430.01)}
+    got = {r["worker_id"]: (r["months"], r["pay"]) for r in staff.file_lookup_pay(workers, lines).collect()}
+    # only the line's fields are trimmed, not the worker's name
+    assert got == {1: (-3, -3001.5), 2: (2, 4000.5), 3: (0, 0.0)}
 
 
 def test_side_file_lookup_separator_is_a_parameter(spark, workers):
-    lines = spark.createDataFrame([(1, "zhagnsan:4"), (2, "lisi:5")], "line_no bigint, line string")
-    semi = {r["name"]: r["pay"] for r in staff.file_lookup_pay(workers, lines).collect()}
-    colon = {r["name"]: round(r["pay"], 2) for r in staff.file_lookup_pay(workers, lines, ":").collect()}
-    assert semi == {"zhangsan": 0.0, "lisi": 0.0} and colon == {"zhangsan": 0.0, "lisi": 7383.35}
+    lines = spark.createDataFrame([(1, "nobody:4"), (2, "piet:2")], "line_no bigint, line string")
+    pay = lambda *sep: {r["worker_id"]: r["pay"] for r in staff.file_lookup_pay(workers, lines, *sep).collect()}
+    assert pay() == {1: 0.0, 2: 0.0, 3: 0.0} and pay(":") == {1: 0.0, 2: 4000.5, 3: 0.0}
 
 
 def test_month_setting_is_validated_before_reading():

@@ -8,8 +8,8 @@ from tidepool.operators.joins import cogroup, cross_pairs, first_match_lookup, h
 
 @pytest.fixture()
 def sides(spark):
-    left = spark.createDataFrame([(2, "zhagnsan"), (3, "lisi"), (4, "wangwu"), (5, "zhaoliu")], "id int, name string")
-    right = spark.createDataFrame([(1850.98, 4), (1950.98, 5), (2350.98, 6), (3850.98, 3)], "amount double, id int")
+    left = spark.createDataFrame([(10, "buoy"), (11, "anchor"), (12, "winch")], "id int, name string")
+    right = spark.createDataFrame([(7.5, 11), (40.0, 12), (3.25, 99)], "amount double, id int")
     return left, right
 
 
@@ -27,7 +27,7 @@ def test_every_strategy_gives_the_same_pairs(spark, sides, strategy, expect):
     try:
         j = hinted_join(left, right, "id", "inner", strategy)
         assert expect in plan_of(j)
-        assert sorted(r["id"] for r in j.collect()) == [3, 4, 5]
+        assert sorted(r["id"] for r in j.collect()) == [11, 12]
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
 
@@ -43,39 +43,32 @@ def test_broadcasting_the_preserved_side_is_rejected(sides):
 
 
 def test_outer_joins_default_missing_records_not_null_values(spark):
-    ratings = spark.createDataFrame([("moon", 3), ("sun", 4), ("cat", 1), ("dog", 5), ("tiger", 5), ("owl", None)],
-                                    "name string, points int")
-    reviews = spark.createDataFrame([("moon", "ok"), ("dog", "good"), ("cat", "notbad"), ("sun", "nice"),
-                                     ("water", "nice"), ("owl", "fine")], "name string, review string")
-    full = outer_join_with_defaults(reviews, ratings, "name", "full", {"review": "-1"}, {"points": -1})
-    got = {r["name"]: (r["review"], r["points"]) for r in full.collect()}
-    assert got["water"] == ("nice", -1) and got["tiger"] == ("-1", 5)
-    assert got["owl"] == ("fine", None)          # a null value is not a missing record
-    assert got["moon"] == ("ok", 3) and len(got) == 7
+    stock = spark.createDataFrame([("rope", 40), ("lamp", None), ("flag", 2)], "name string, pieces int")
+    shelves = spark.createDataFrame([("rope", "B2"), ("lamp", "C1"), ("oar", "A9")], "name string, shelf string")
+    full = outer_join_with_defaults(shelves, stock, "name", "full", {"shelf": "none"}, {"pieces": 0})
+    got = {r["name"]: (r["shelf"], r["pieces"]) for r in full.collect()}
+    # a null value is not a missing record
+    assert got == {"rope": ("B2", 40), "lamp": ("C1", None), "flag": ("none", 2), "oar": ("A9", 0)}
 
 
 def test_cogroup_keeps_both_sides_and_empty_arrays(spark):
-    authors = spark.createDataFrame([("A001", "zhangsan"), ("A001", "lisi"), ("A002", "nobody")], "id string, name string")
-    posts = spark.createDataFrame([("P001", "zhangsan"), ("P004", "lisi"), ("P002", "lisi"), ("P003", "wangwu")],
-                                  "post_id string, name string")
-    g = cogroup(authors, posts, "name", "a", "p", "id", "post_id")
-    got = {r["name"]: ([x["id"] for x in r["a"]], [x["post_id"] for x in r["p"]]) for r in g.collect()}
-    assert got == {"zhangsan": (["A001"], ["P001"]), "lisi": (["A001"], ["P002", "P004"]),
-                   "nobody": (["A002"], []), "wangwu": ([], ["P003"])}
+    crews = spark.createDataFrame([(5, "gull"), (6, "tern")], "id int, boat string")
+    trips = spark.createDataFrame([(71, "gull"), (70, "gull"), (72, "skua")], "trip int, boat string")
+    g = cogroup(crews, trips, "boat", "a", "p", "id", "trip")
+    got = {r["boat"]: ([x["id"] for x in r["a"]], [x["trip"] for x in r["p"]]) for r in g.collect()}
+    assert got == {"gull": ([5], [70, 71]), "tern": ([6], []), "skua": ([], [72])}
 
 
 def test_first_match_lookup_keeps_smallest_order(spark):
-    lk = spark.createDataFrame([(1, "LISI", 2), (2, "lisi", 5), (3, "Zhang", None)], "seq int, name string, months int")
+    lk = spark.createDataFrame([(4, "GULL", 9), (8, "gull", 1), (2, "Tern", None)], "seq int, name string, months int")
     got = {r["__key"]: r["months"] for r in first_match_lookup(lk, F.lower("name"), "seq", ["months"]).collect()}
-    assert got == {"lisi": 2, "zhang": None}
+    assert got == {"gull": 9, "tern": None}
 
 
-def test_cross_pairs_checks_the_small_side(spark):
+def test_cross_pairs_give_the_whole_product(spark):
     a = spark.range(3).withColumnRenamed("id", "l")
     b = spark.range(4).withColumnRenamed("id", "r")
-    assert cross_pairs(a, b, 10).count() == 12
-    with pytest.raises(ValueError):
-        cross_pairs(a, b, 3)
+    assert cross_pairs(a, b).distinct().count() == 12
 
 
 @pytest.mark.parametrize("how,strategy", [("left", "broadcast second"), ("left", "hash second"),

@@ -44,7 +44,7 @@ def test_load_splits_valid_and_quarantined_lines(spark, tree, scratch):
 
 def test_strict_report_and_strict_read(spark, tree):
     rep = {r["file_name"]: (r["data_lines"], r["bad_lines"], r["first_bad_line"]) for r in P.strict_report(spark, tree).collect()}
-    assert rep == {"a.csv": (9, 5, 3), "late/b.csv": (3, 1, 3)}
+    assert rep == {"a.csv": (9, 5, 3), "late/b.csv": (3, 1, 3), "late/deep/c.csv": (0, 0, None)}
     with pytest.raises(P.StrictReadError):
         P.strict_read(spark, tree)
 

@@ -2,8 +2,10 @@
 checkpoints, equal the batch forms on the same rows."""
 
 import datetime as dt
+import glob
 import os
 import random
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -169,17 +171,26 @@ def test_parse_stream_splits_every_line_exactly_once(spark, scratch):
     assert rejected.count() > 0
 
 
-def test_closed_windows_stream_flushes_open_windows(spark, scratch):
+@pytest.mark.parametrize("order", [[0, 1, 2], [2, 0, 1]])
+@pytest.mark.parametrize("windows", [traffic.tumbling_counts, traffic.sliding_counts, traffic.gapped_counts])
+def test_window_stream_counts_late_rows_and_survives_restarts(spark, scratch, windows, order):
     rows = made_up_lines()
-    src = os.path.join(scratch, "src")
+    # the last reading lies behind the 3-second window of its 5 seconds, after a window still open
+    rows += [(len(rows) + 1, T0 + dt.timedelta(hours=2, seconds=1), "1,4"), (len(rows) + 2, T0 + dt.timedelta(hours=2, seconds=4), "1,5")]
+    src, root = os.path.join(scratch, "src"), os.path.join(scratch, "w")
     os.makedirs(src)
     paths = write_parts(spark, rows, SCHEMAS["sensor_lines"], scratch, "lines", 3)
-    publish(paths, src, "lines", 3)
-    stream = traffic.parse_readings(table_stream(spark, src, "sensor_lines", glob="lines-*.parquet", max_files=1))
-    batch = traffic.parse_readings(spark.createDataFrame(rows, SCHEMAS["sensor_lines"]))
-    got = streams.closed_windows_stream(spark, stream, traffic.sliding_counts, "received_at", 10_000_000, batch,
-                                        os.path.join(scratch, "w"))
-    assert C.same(C.rows_of_spark(got), C.rows_of_spark(traffic.sliding_counts(batch)))
+
+    def run():
+        stream = traffic.parse_readings(table_stream(spark, src, "sensor_lines", glob="lines-*.parquet", max_files=1))
+        return C.rows_of_spark(streams.window_stream(spark, stream, windows, ["sensor_id"], root))
+
+    assert run() == []
+    for i in order:  # part 2 first: the rows of the other parts are then hours late
+        shutil.copy(glob.glob(os.path.join(paths[i], "part-*.parquet"))[0], os.path.join(src, f"lines-{i}.parquet"))
+        run()
+    want = C.rows_of_spark(windows(traffic.parse_readings(spark.createDataFrame(rows, SCHEMAS["sensor_lines"]))))
+    assert C.same(run(), want)  # a run without new files changes nothing
 
 
 def test_word_count_upserts_equal_batch(spark, scratch):

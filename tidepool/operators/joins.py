@@ -1,7 +1,6 @@
 """Joins: strategy hints, outer joins with defaults, co-groups, lookups and products.
 
-Broadcasting is only done behind a row-count check (``checked_broadcast``);
-above the bound the join falls back to a shuffle join.
+Without a hint Spark broadcasts a side only below its own threshold in bytes.
 """
 
 from __future__ import annotations
@@ -26,8 +25,6 @@ STRATEGIES = {
 _PRESERVED = {"left": {"left"}, "left_outer": {"left"}, "right": {"right"}, "right_outer": {"right"},
               "full": {"left", "right"}, "full_outer": {"left", "right"}, "outer": {"left", "right"}}
 
-DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
-
 
 def hinted_join(left: DataFrame, right: DataFrame, on, how: str = "inner",
                 strategy: str = "automatic") -> DataFrame:
@@ -48,24 +45,6 @@ def hinted_join(left: DataFrame, right: DataFrame, on, how: str = "inner",
     return left.join(right, on=on, how=how)
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df`` unchanged.
-
-    Meant for small catalogue tables and reduced lookups; the count runs a job
-    over ``df`` only.
-    """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def require_small(df: DataFrame, max_rows: int, what: str) -> DataFrame:
-    """``broadcast(df)``, after checking it holds at most ``max_rows`` rows."""
-    n = df.count()
-    if n > max_rows:
-        raise ValueError(f"{what} has {n} rows; at most {max_rows} can be shipped to every task")
-    return F.broadcast(df)
-
-
 def outer_join_with_defaults(left: DataFrame, right: DataFrame, on: str, how: str,
                              left_defaults: dict[str, object], right_defaults: dict[str, object],
                              key_out: str | None = None) -> DataFrame:
@@ -122,10 +101,7 @@ def first_match_lookup(lookup: DataFrame, key: Column, order: str, values: list[
     return g.select("__key", *[F.col("__first." + v).alias(v) for v in values])
 
 
-def cross_pairs(left: DataFrame, right: DataFrame, max_right_rows: int) -> DataFrame:
-    """Cartesian product with the right side shipped to every task.
-
-    The right side's size is checked first; the product is what the caller asked
-    for, so its output grows with ``len(left) * len(right)``.
-    """
-    return left.crossJoin(require_small(right, max_right_rows, "right side of the product"))
+def cross_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Cartesian product.  It is what the caller asked for, so its output grows with
+    ``len(left) * len(right)``; Spark ships a side to every task only if it is small."""
+    return left.crossJoin(right)

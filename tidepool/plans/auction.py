@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tidepool.functions.format import tuple_line
 from tidepool.functions.time import epoch_ms_bucket
-from tidepool.operators.joins import checked_broadcast, hinted_join
+from tidepool.operators.joins import hinted_join
 from tidepool.operators.event_time import mark_late
 from tidepool.operators.scans import running
 from tidepool.operators.sessions import gap_sessions
@@ -454,7 +454,7 @@ def category_price_bands(spark: SparkSession, data_dir: str, accuracy: int = 1_0
     approximate quartiles of their prices.  Bids are matched to the catalogue (shipped
     to every task after a size check) and summarised with mergeable quantile sketches."""
     b = bids(spark, data_dir, ["bid_time", "product", "price"]).where(F.col("price").isNotNull())
-    p = checked_broadcast(products(spark, data_dir, ["product", "category"]))
+    p = products(spark, data_dir, ["product", "category"])
     day = F.date_from_unix_date(((F.col("bid_time") - F.pmod("bid_time", F.lit(DAY_MS))) / DAY_MS).cast("int"))
     g = b.join(p, "product").groupBy("category", day.alias("day")).agg(
         F.count(F.lit(1)).alias("priced_bids"), F.percentile_approx("price", [0.25, 0.5, 0.75], accuracy).alias("q"))
@@ -477,7 +477,7 @@ def _pair(b: DataFrame, p: DataFrame, strategy: str = "automatic") -> DataFrame:
 
 def bid_product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bid paired with its catalogue record (exact product code; unknown codes drop out)."""
-    return _pair(bids(spark, data_dir), checked_broadcast(products(spark, data_dir)))
+    return _pair(bids(spark, data_dir), products(spark, data_dir))
 
 
 BID_PRODUCT_PAIRS_SQL = """
@@ -526,7 +526,7 @@ def category_top_products(spark: SparkSession, data_dir: str, n: int = 5) -> Dat
     b = bids(spark, data_dir, ["product", "price"])
     per_product = b.groupBy("product").agg(F.count(F.lit(1)).alias("bids"), F.count("price").alias("priced"),
                                            F.sum("price").alias("total_price"))
-    p = checked_broadcast(products(spark, data_dir, ["product", "category"]))
+    p = products(spark, data_dir, ["product", "category"])
     j = per_product.where(F.col("priced") > 0).join(p, "product")
     t = top_n(j, ["category"], [F.col("total_price").desc(), F.col("product")], n)
     return t.select("category", F.col("rank").cast("int").alias("rank"), "product", "bids", "total_price")
@@ -574,7 +574,7 @@ def bid_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     bids without a positive price."""
     b = bids(spark, data_dir)
     w_first = F.min("bid_seq").over(Window.partitionBy("bid_time", "bidder", "product", "price"))
-    known = checked_broadcast(products(spark, data_dir, ["product"]).withColumn("known", F.lit(True)))
+    known = products(spark, data_dir, ["product"]).withColumn("known", F.lit(True))
     d = b.join(known, "product", "left").withColumn("first_seq", w_first)
     lag_ms = F.unix_millis("received_at") - F.col("bid_time")
     us = F.unix_micros("received_at")

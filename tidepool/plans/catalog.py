@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.operators.joins import checked_broadcast, outer_join_with_defaults
+from tidepool.operators.joins import outer_join_with_defaults
 from tidepool.sources.tables import read_table
 
 
@@ -23,7 +23,7 @@ def categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_category_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product with a known category: points plus the category's weight."""
-    c = checked_broadcast(categories(spark, data_dir).select("category", F.col("weight").alias("cw")))
+    c = categories(spark, data_dir).select("category", F.col("weight").alias("cw"))
     j = products(spark, data_dir).join(c, "category")
     return j.select("product", "category", (F.col("points") + F.col("cw")).alias("score"))
 
@@ -36,7 +36,7 @@ SELECT p.product, p.category, p.points + c.weight AS score FROM products p JOIN
 def product_category_weighted(spark: SparkSession, data_dir: str, min_weight: float = 0.1) -> DataFrame:
     """Per product: points times category weight, where that weight exceeds ``min_weight``."""
     c = categories(spark, data_dir).where(F.col("weight") > min_weight).select("category", F.col("weight").alias("cw"))
-    j = products(spark, data_dir).join(checked_broadcast(c), "category")
+    j = products(spark, data_dir).join(c, "category")
     return j.select("product", "category", (F.col("points") * F.col("cw")).alias("score"))
 
 

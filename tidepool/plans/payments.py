@@ -61,12 +61,14 @@ def load_payments(spark: SparkSession, root: str, table: str, quarantine: str) -
 
 
 def strict_report(spark: SparkSession, root: str) -> DataFrame:
-    """Per file: data lines, invalid lines and the first invalid line number.  A strict
+    """Per file: data lines, invalid lines and the first invalid line number (0, 0 and null for a file
+    that has a header only).  A strict
     read of the tree fails exactly when some file has invalid lines."""
-    c = classify(payment_lines(spark, root))
+    lines = payment_lines(spark, root)
+    headers = lines.where("line_no = 1").select("file_name")
+    c = classify(lines).select("file_name", "line_no", "ok").unionByName(headers, allowMissingColumns=True)
     return c.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("data_lines"),
-        F.sum((~F.col("ok")).cast("bigint")).alias("bad_lines"),
+        F.count("ok").alias("data_lines"), F.count_if(~F.col("ok")).alias("bad_lines"),
         F.min(F.when(~F.col("ok"), F.col("line_no"))).alias("first_bad_line"))
 
 

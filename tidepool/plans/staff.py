@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidepool.functions.parse import strict_int
 from tidepool.functions.text import jvm_split, trim_control
-from tidepool.operators.joins import checked_broadcast, cogroup, first_match_lookup
+from tidepool.operators.joins import cogroup, first_match_lookup
 from tidepool.session import job_dir
 from tidepool.sources.tables import read_table
 
@@ -69,7 +69,7 @@ def worker_pay_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookup_pay(w: DataFrame, months: DataFrame) -> DataFrame:
     """Pay from the first (smallest entry_seq) case-insensitive name match in ``months``."""
     first = first_match_lookup(months, F.lower("name"), "entry_seq", ["months"])
-    first = checked_broadcast(first.withColumn("__m", F.lit(True)))
+    first = first.withColumn("__m", F.lit(True))
     j = w.join(first, F.lower(w["name"]) == first["__key"], "left")
     return j.select("worker_id",
                     F.when(F.col("__m"), F.col("name")).otherwise(F.lit("####")).alias("name"),
@@ -113,7 +113,7 @@ def file_lookup_pay(w: DataFrame, lines: DataFrame, separator: str = ";") -> Dat
         F.min(F.when(F.col("months") > 0, F.struct("line_no", "months"))).alias("pos"),
         F.max(F.struct("line_no", "months")).alias("last"))
     per_key = per_key.select("key", F.coalesce(F.col("pos.months"), F.col("last.months")).alias("m"))
-    j = w.join(checked_broadcast(per_key), F.lower(trim_control(w["name"])) == F.col("key"), "left")
+    j = w.join(per_key, F.lower(w["name"]) == F.col("key"), "left")
     months = F.coalesce(F.col("m"), F.lit(0))
     return j.select("worker_id", "name", months.alias("months"),
                     (F.col("monthly_salary") * months).alias("pay"))
@@ -131,7 +131,7 @@ per_key AS (SELECT k, coalesce(arg_min(months, line_no) FILTER (WHERE months > 0
             FROM entries GROUP BY k)
 SELECT w.worker_id, w.name, coalesce(p.m, 0)::INTEGER AS months, w.monthly_salary * coalesce(p.m, 0) AS pay
 FROM workers w LEFT JOIN per_key p
-  ON lower(regexp_replace(w.name, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')) = p.k
+  ON lower(w.name) = p.k
 """
 
 

@@ -10,11 +10,10 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidepool.functions.text import ascii_words, jvm_tokens
-from tidepool.operators.joins import checked_broadcast
 from tidepool.operators.sessions import session_buckets, sessions_from_buckets
 from tidepool.plans import auction, messages, traffic
 from tidepool.session import job_dir
@@ -22,15 +21,11 @@ from tidepool.sources.files import number_lines
 from tidepool.sources.tables import BID_COLUMNS, SCHEMAS
 from tidepool.streaming import event_time
 from tidepool.streaming.sinks import (append_parquet, append_table, batch_folders, compact_upsert_log,
-                                      last_watermark_us, read_folders, read_upserted, upsert_log)
+                                      read_folders, read_upserted, upsert_log)
 from tidepool.streaming.sources import KAFKA_RECORD_SCHEMA, decode_kafka, table_stream, text_stream
 from tidepool.streaming.stateful import (count_sliding_stream, count_window_stream, running_sum_stream,
                                          word_running_stream)
 
-SECOND_US = 1_000_000
-# Log partitions advance independently, so message time is only ordered within a
-# partition; windows on it wait this long before closing.
-MESSAGE_TIME_DISORDER = "10 minutes"
 
 
 def _feed(spark: SparkSession, data_dir: str, table: str, max_files: int | None, source: str | None,
@@ -118,45 +113,43 @@ def bid_window_top_bidder(spark: SparkSession, data_dir: str, max_files: int = 1
     return top_bidder_from_partials(auction_windows(spark, src, root or job_dir(spark, "bid_window_top_bidder")))
 
 
-def closed_windows_stream(spark: SparkSession, stream: DataFrame, aggregate, time_col: str, span_us: int,
-                          batch_source: DataFrame, root: str, delay: str = "0 seconds") -> DataFrame:
-    """Windowed aggregate of a stream with closed windows appended to a table.
+def window_stream(spark: SparkSession, stream: DataFrame, aggregate, keys: list[str], root: str,
+                  merge: dict[str, Column] | None = None) -> DataFrame:
+    """Windowed aggregate of a stream: one row per window and key, whenever its rows arrive.
 
-    ``aggregate`` maps a DataFrame (stream or batch) to rows with ``window_start`` and
-    ``window_end``; ``span_us`` is the window length.  Windows close when the watermark
-    on ``time_col`` (its largest value seen, minus ``delay``) passes their end; the
-    delay is the disorder the input may have.  At end of input the windows still open
-    are computed from the tail of ``batch_source`` and written as a flush.
+    Each micro-batch writes the windows of its own rows; those of one window and key are
+    merged when the table is read.  So no row is ever too late, no window is lost at the end
+    of the input, and a restart, with or without new rows, repeats nothing.  ``aggregate``
+    maps rows to ``keys``, ``window_start``, ``window_end`` and values; ``merge`` says how
+    values combine (the others are summed).
     """
-    q = append_parquet(aggregate(stream.withWatermark(time_col, delay)), f"{root}/windows",
-                       f"{root}/checkpoint")
-    wm = last_watermark_us(q)
-    # a plain comparison on the time column, so the tail read is a pushed-down filter
-    tail = batch_source if wm is None else batch_source.where(
-        F.col(time_col) > F.timestamp_micros(F.lit(wm - span_us)))
-    still_open = aggregate(tail)
-    if wm is not None:
-        still_open = still_open.where(F.unix_micros("window_end") > F.lit(wm))
-    still_open.write.mode("overwrite").parquet(f"{root}/flushed")
-    return spark.read.parquet(f"{root}/windows").unionByName(spark.read.parquet(f"{root}/flushed"))
+    batch_folders(stream, lambda batch, _: {"windows": aggregate(batch)}, root, f"{root}/checkpoint")
+    parts = read_folders(spark, f"{root}/windows")
+    if parts is None:
+        parts = aggregate(spark.createDataFrame([], stream.schema))
+    by = [*keys, "window_start", "window_end"]
+    merged = {c: F.sum(c) for c in parts.columns if c not in by} | (merge or {})
+    return parts.groupBy(*by).agg(*[how.alias(c) for c, how in merged.items()]).select(*parts.columns)
 
 
 def _processing_highest(b: DataFrame) -> DataFrame:
     g = b.groupBy("product", F.window("received_at", "5 seconds").alias("w")).agg(
         F.count(F.lit(1)).alias("bids"), F.max("price").alias("max_price"),
-        F.min(F.struct("bid_seq", "bidder", "bid_time")).alias("c"))
+        F.min(F.struct("bid_seq", "bidder", "bid_time")).alias("first"))
     return g.select("product", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                    "bids", "max_price", F.col("c.bid_seq").alias("carry_bid_seq"),
-                    F.col("c.bidder").alias("carry_bidder"), F.col("c.bid_time").alias("carry_bid_time"))
+                    "bids", "max_price", "first")
 
 
 def bid_window_highest_processing(spark: SparkSession, data_dir: str, max_files: int = 1,
                                   source: str | None = None, glob: str | None = None,
                                   root: str | None = None) -> DataFrame:
     """Highest price per product per 5-second window of received_at, as a stream."""
-    src, static = _feed(spark, data_dir, "bids", max_files, source, glob)
-    return closed_windows_stream(spark, src, _processing_highest, "received_at", 5 * SECOND_US, static,
-                                 root or job_dir(spark, "bid_window_highest_processing"))
+    src, _ = _feed(spark, data_dir, "bids", max_files, source, glob)
+    w = window_stream(spark, src, _processing_highest, ["product"], root or job_dir(spark, "bid_window_highest_processing"),
+                      {"max_price": F.max("max_price"), "first": F.min("first")})
+    return w.select("product", "window_start", "window_end", "bids", "max_price",
+                    F.col("first.bid_seq").alias("carry_bid_seq"), F.col("first.bidder").alias("carry_bidder"),
+                    F.col("first.bid_time").alias("carry_bid_time"))
 
 
 def first_delivery_stream(spark: SparkSession, source: DataFrame, root: str) -> DataFrame:
@@ -227,30 +220,29 @@ def sensor_line_parse(spark: SparkSession, data_dir: str, max_files: int = 1, so
     return readings
 
 
-def _sensor_windows(spark, data_dir, name, aggregate, span_us, max_files, source, glob, root):
-    lines, static = _sensor_feed(spark, data_dir, max_files, source, glob)
-    return closed_windows_stream(spark, traffic.parse_readings(lines), aggregate, "received_at", span_us,
-                                 traffic.parse_readings(static), root or job_dir(spark, name))
+def _sensor_windows(spark, data_dir, name, aggregate, max_files, source, glob, root):
+    lines, _ = _sensor_feed(spark, data_dir, max_files, source, glob)
+    return window_stream(spark, traffic.parse_readings(lines), aggregate, ["sensor_id"], root or job_dir(spark, name))
 
 
 def sensor_tumbling_counts(spark: SparkSession, data_dir: str, max_files: int = 1, source: str | None = None,
                            glob: str | None = None, root: str | None = None) -> DataFrame:
     """Cars per sensor per 5-second window of arrival time, from the raw line stream."""
-    return _sensor_windows(spark, data_dir, "sensor_tumbling_counts", traffic.tumbling_counts, 5 * SECOND_US,
+    return _sensor_windows(spark, data_dir, "sensor_tumbling_counts", traffic.tumbling_counts,
                            max_files, source, glob, root)
 
 
 def sensor_sliding_counts(spark: SparkSession, data_dir: str, max_files: int = 1, source: str | None = None,
                           glob: str | None = None, root: str | None = None) -> DataFrame:
     """Cars per sensor in 10-second windows every 5 seconds, from the raw line stream."""
-    return _sensor_windows(spark, data_dir, "sensor_sliding_counts", traffic.sliding_counts, 10 * SECOND_US,
+    return _sensor_windows(spark, data_dir, "sensor_sliding_counts", traffic.sliding_counts,
                            max_files, source, glob, root)
 
 
 def sensor_gapped_counts(spark: SparkSession, data_dir: str, max_files: int = 1, source: str | None = None,
                          glob: str | None = None, root: str | None = None) -> DataFrame:
     """Cars per sensor in 3-second windows every 5 seconds (gaps dropped), as a stream."""
-    return _sensor_windows(spark, data_dir, "sensor_gapped_counts", traffic.gapped_counts, 3 * SECOND_US,
+    return _sensor_windows(spark, data_dir, "sensor_gapped_counts", traffic.gapped_counts,
                            max_files, source, glob, root)
 
 
@@ -354,10 +346,8 @@ def windowed_word_count(spark: SparkSession, data_dir: str, max_files: int = 1,
                         glob: str | None = None, root: str | None = None) -> DataFrame:
     """Non-empty words per 5-second window of message time, from the message stream."""
     chat = (F.col("topic") == messages.CHAT_TOPIC) & F.col("msg_value").isNotNull()
-    s, static = _message_feed(spark, data_dir, max_files, source, glob)
-    return closed_windows_stream(spark, s.where(chat), _word_windows, "msg_time", 5 * SECOND_US,
-                                 static.where(chat), root or job_dir(spark, "windowed_word_count"),
-                                 delay=MESSAGE_TIME_DISORDER)
+    s, _ = _message_feed(spark, data_dir, max_files, source, glob)
+    return window_stream(spark, s.where(chat), _word_windows, ["word"], root or job_dir(spark, "windowed_word_count"))
 
 
 def _room_minutes(d: DataFrame) -> DataFrame:
@@ -372,10 +362,8 @@ def message_ingestion_window_counts(spark: SparkSession, data_dir: str, max_file
                                     source: str | None = None, glob: str | None = None,
                                     root: str | None = None) -> DataFrame:
     """Per room key, messages and characters per minute of log-append time, as a stream."""
-    s, static = _message_feed(spark, data_dir, max_files, source, glob)
-    out = closed_windows_stream(spark, s, _room_minutes, "msg_time", 60 * SECOND_US, static,
-                                root or job_dir(spark, "message_ingestion_window_counts"),
-                                delay=MESSAGE_TIME_DISORDER)
+    s, _ = _message_feed(spark, data_dir, max_files, source, glob)
+    out = window_stream(spark, s, _room_minutes, ["msg_key"], root or job_dir(spark, "message_ingestion_window_counts"))
     return out.drop("window_end")
 
 
@@ -419,5 +407,5 @@ def delimited_records(spark: SparkSession, folder: str, root: str, delimiter: st
     per_file = recs.groupBy("file_path").agg(F.count(F.lit(1)).alias("n"))
     earlier = Window.orderBy("file_path").rowsBetween(Window.unboundedPreceding, -1)
     per_file = per_file.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0))).drop("n")
-    j = recs.join(checked_broadcast(per_file), "file_path")
+    j = recs.join(per_file, "file_path")
     return j.select((F.col("before") + F.col("line_no")).cast("bigint").alias("seq"), F.col("line").alias("record"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tidepool.functions.parse import INT_TEXT, strict_int
 from tidepool.functions.text import trim_control
 from tidepool.functions.time import timestamp_bucket
-from tidepool.operators.joins import checked_broadcast, cross_pairs
+from tidepool.operators.joins import cross_pairs
 from tidepool.operators.scans import row_numbers, running, running_many
 from tidepool.operators.sessions import gap_sessions
 from tidepool.session import job_dir
@@ -30,7 +30,6 @@ SECOND_US = 1_000_000
 MINUTE_US = 60 * SECOND_US
 HOUR_US = 60 * MINUTE_US
 SESSION_GAP_US = 10 * MINUTE_US
-MAX_PAIR_SIDE_ROWS = 100_000
 
 
 def sensor_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -206,7 +205,7 @@ def road_hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("readings"), F.sum("car_count").alias("car_count"))
     s = sensors(spark, data_dir).where(F.col("site.road").isNotNull()).select(
         "sensor_id", F.col("site.road").alias("road"))
-    j = per_sensor.join(checked_broadcast(s), "sensor_id")
+    j = per_sensor.join(s, "sensor_id")
     return j.groupBy("road", "hour_start").agg(F.count(F.lit(1)).alias("sensors"),
                                                 F.sum("readings").alias("readings"),
                                                 F.sum("car_count").alias("car_count"))
@@ -321,7 +320,7 @@ def sensor_silence_alerts(spark: SparkSession, data_dir: str, gap_us: int = SESS
     s = gap_sessions(r, ["sensor_id"], F.unix_micros("received_at"), gap_us)
     w = Window.partitionBy("sensor_id").orderBy("first_t")
     g = s.withColumn("silence_start_us", F.lag("last_t").over(w)).where(F.col("silence_start_us").isNotNull())
-    known = checked_broadcast(sensors(spark, data_dir).select(F.col("sensor_id").cast("int").alias("sensor_id")))
+    known = sensors(spark, data_dir).select(F.col("sensor_id").cast("int").alias("sensor_id"))
     g = g.join(known, "sensor_id")
     return g.select(F.col("sensor_id").cast("bigint").alias("sensor_id"),
                     F.timestamp_micros("silence_start_us").alias("silence_start"),
@@ -547,7 +546,7 @@ def sensor_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     s = sensors(spark, data_dir)
     left = s.select(F.col("sensor_id").alias("left_sensor_id"))
     right = s.select(F.col("sensor_id").alias("right_sensor_id"))
-    return cross_pairs(left, right, MAX_PAIR_SIDE_ROWS)
+    return cross_pairs(left, right)
 
 
 SENSOR_PAIRS_SQL = """
@@ -560,7 +559,7 @@ def sensor_pair_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     s = sensors(spark, data_dir)
     left = s.select(F.col("sensor_id").alias("left_sensor_id"), F.col("x").alias("lx"), F.col("y").alias("ly"))
     right = s.select(F.col("sensor_id").alias("right_sensor_id"), F.col("x").alias("rx"), F.col("y").alias("ry"))
-    p = cross_pairs(left, right, MAX_PAIR_SIDE_ROWS)
+    p = cross_pairs(left, right)
     return p.select("left_sensor_id", "right_sensor_id",
                     ((F.col("lx") + F.col("rx")) + (F.col("ly") + F.col("ry"))).alias("score"))
 

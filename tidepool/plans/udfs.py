@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.operators.joins import first_match_lookup, require_small
+from tidepool.operators.joins import first_match_lookup
 from tidepool.operators.udfs import (flat_map, group_function, map_with_setup, pairwise_reduce,
                                      partition_function, row_filter, row_function)
 from tidepool.session import arrow_path, job_dir
@@ -125,18 +125,14 @@ def custom_group_function(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- map with setup
 
-MAX_LOOKUP_ROWS = 5_000_000
-
-
 def custom_map_with_setup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Workers' pay from a month lookup loaded once per task.
 
     Spark reduces the lookup list to its first entry per lower-cased name and
-    writes it to the shared folder (after a size check); each task's setup reads
+    writes it to the shared folder; each task's setup reads
     that file once and the user's function maps the task's workers with it."""
     months = read_table(spark, data_dir, "worker_months")
     first = first_match_lookup(months, F.lower("name"), "entry_seq", ["months"])
-    require_small(first, MAX_LOOKUP_ROWS, "month lookup")
     path = job_dir(spark, "custom_map_with_setup") + "/lookup"
     first.coalesce(1).write.parquet(path)
     location = arrow_path(path)

@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidepool.operators.joins import checked_broadcast
 
 
 def read_text(spark: SparkSession, path: str, line_sep: str | None = "\n",
@@ -62,7 +61,7 @@ def number_lines(scan: DataFrame) -> DataFrame:
         F.min("__pos").alias("__first"), F.count(F.lit(1)).alias("__n"))
     earlier = Window.partitionBy("__path").orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("__before", F.coalesce(F.sum("__n").over(earlier), F.lit(0)))
-    blocks = checked_broadcast(blocks.select("__path", "__block", "__first", "__before"))
+    blocks = blocks.select("__path", "__block", "__first", "__before")
     numbered = raw.join(blocks, ["__path", "__block"])
     return numbered.select(
         F.col("__path").alias("file_path"),

@@ -16,7 +16,6 @@ flushed; a flush is valid only while no later batch exists.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,13 +31,11 @@ LATE_SCHEMA = "bid_seq BIGINT, product STRING, bid_time BIGINT, window_end BIGIN
 
 def _previous(spark: SparkSession, root: str, batch_id: int):
     """Watermark and open windows left by micro-batch ``batch_id - 1`` (ids are
-    consecutive, and every batch writes both), or ``(None, None)`` before the first."""
+    consecutive, and every batch writes both), or ``(None, None)`` before the first.
+    Reading fails if that state is gone: starting afresh would repeat windows."""
     if batch_id == 0:
         return None, None
-    try:
-        wm = spark.read.schema(WATERMARK_SCHEMA).parquet(f"{root}/state_watermark/batch={batch_id - 1}").first()
-    except AnalysisException:
-        return None, None
+    wm = spark.read.schema(WATERMARK_SCHEMA).parquet(f"{root}/state_watermark/batch={batch_id - 1}").first()
     open_windows = spark.read.schema(PARTIAL_SCHEMA).parquet(f"{root}/state_open/batch={batch_id - 1}")
     return (wm["watermark_ms"] if wm else None), open_windows
 

@@ -126,14 +126,3 @@ def read_folders(spark: SparkSession, path: str, schema: str | None = None) -> D
         return r.parquet(path).drop("batch")
     except AnalysisException:
         return None
-
-
-def last_watermark_us(query: StreamingQuery) -> int | None:
-    """The event-time watermark (epoch microseconds) after the query's last batch."""
-    import datetime as dt
-    for p in reversed(query.recentProgress or []):
-        wm = (p.get("eventTime") or {}).get("watermark")
-        if wm:
-            t = dt.datetime.fromisoformat(wm.replace("Z", "+00:00"))
-            return int(t.timestamp()) * 1_000_000 + t.microsecond
-    return None

@@ -8,13 +8,13 @@ import random
 import shutil
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 import compare as C
 from tidepool.plans import auction, messages, streams, traffic
 from tidepool.sources.tables import SCHEMAS
 from tidepool.streaming import event_time
-from tidepool.streaming.sinks import append_parquet
 from tidepool.streaming.sources import table_stream
 
 T0 = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
@@ -95,7 +95,7 @@ def test_event_time_stream_equals_batch_across_batches_and_restart(spark, scratc
     assert C.same(C.rows_of_spark(streams.highest_from_partials(w)), C.rows_of_spark(auction.window_highest(marked)))
     late = event_time.read_late(spark, root)
     assert C.same(C.rows_of_spark(late), C.rows_of_spark(auction.late_bids(marked)))
-    assert late.count() > 0
+    assert event_time.late_count(spark, root) == late.count() > 0
 
 
 def test_lateness_fixture(spark):
@@ -134,22 +134,63 @@ def made_up_lines(n=300, seed=5):
     ("sliding", lambda r: traffic.count_sliding_sums(r)),
 ])
 def test_keyed_state_streams_equal_batch_after_restart(spark, scratch, job, batch):
-    from tidepool.streaming.stateful import count_sliding_stream, count_window_stream, running_sum_stream
-    fn = {"running": running_sum_stream, "windows": count_window_stream, "sliding": count_sliding_stream}[job]
+    fn = {"running": streams.running_sum_stream, "windows": streams.count_window_stream,
+          "sliding": streams.count_sliding_stream}[job]
     rows = made_up_lines()
     src = os.path.join(scratch, "src")
     os.makedirs(src)
     paths = write_parts(spark, rows, SCHEMAS["sensor_lines"], scratch, "lines", 3)
-    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
-    for upto in (1, 3):
+    for upto in (0, 1, 1, 3):
         publish(paths, src, "lines", upto)
-        s = traffic.parse_readings(table_stream(spark, src, "sensor_lines", glob="lines-*.parquet"))
-        append_parquet(fn(s), out, ckpt)
+        s = traffic.parse_readings(table_stream(spark, src, "sensor_lines", glob="lines-*.parquet", max_files=1))
+        got = fn(spark, s, os.path.join(scratch, "out"))
+        assert got.isEmpty() == (upto == 0)
     want = batch(traffic.parse_readings(spark.createDataFrame(rows, SCHEMAS["sensor_lines"])))
-    got = spark.read.parquet(out).select(*want.columns)
+    got = got.select(*want.columns)
     assert C.same(C.rows_of_spark(got), C.rows_of_spark(want))
 
 
+def test_readings_out_of_order_across_batches_are_an_error(spark, scratch):
+    src = os.path.join(scratch, "src")
+    os.makedirs(src)
+    run = lambda: streams.sensor_running_sum(spark, src, source=src, glob="lines-*.parquet", root=os.path.join(scratch, "out"))
+    paths = write_parts(spark, [(2, T0, "1,5"), (1, T0, "1,4")], SCHEMAS["sensor_lines"], scratch, "lines", 2)
+    publish(paths, src, "lines", 1)
+    assert [r["running_total"] for r in run().collect()] == [5]
+    publish(paths, src, "lines", 2)
+    with pytest.raises(StreamingQueryException, match="larger line_seq"):
+        run()
+
+
+def test_a_busy_sensor_is_spread_over_many_tasks(spark):
+    from tidepool.operators.scans import running
+    one_sensor = spark.range(40_000).selectExpr("id AS line_seq", "1 AS sensor_id", "1 AS car_count")
+    shares = running(one_sensor, ["sensor_id"], "line_seq", "car_count", "t").groupBy(F.spark_partition_id()).count()
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        assert max(r["count"] for r in shares.collect()) < 30_000
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_message_dedup_keeps_one_copy_across_restarts(spark, scratch):
+    # Invented chat records; the second delivery repeats a part of the first.
+    rows = [("chat-lines", 0, i, "r", f"text {i}", T0) for i in range(6)]
+    src = os.path.join(scratch, "src")
+    os.makedirs(src)
+    paths = write_parts(spark, rows[:4] + rows[2:], SCHEMAS["topic_messages"], scratch, "msgs", 2)
+    for upto in (0, 1, 2, 2):
+        publish(paths, src, "msgs", upto)
+        got = streams.message_dedup(spark, src, source=src, glob="msgs-*.parquet", root=os.path.join(scratch, "d"))
+        assert got.count() == [0, 4, 6][upto]
+
+
+@pytest.mark.parametrize("job", [streams.sensor_line_parse, streams.sensor_global_totals, streams.sensor_session_counts,
+                                 streams.sensor_tumbling_counts])
+def test_streams_without_input_give_empty_tables(spark, scratch, job):
+    assert job(spark, scratch, source=scratch, glob="none-*.parquet", root=os.path.join(scratch, "out")).isEmpty()
+
+
 def test_count_windows_fixture(spark):
     rows = [(i, T0, f"1,{i}") for i in range(1, 13)]
     r = traffic.parse_readings(spark.createDataFrame(rows, SCHEMAS["sensor_lines"]))

@@ -14,18 +14,17 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidepool.functions.text import ascii_words, jvm_tokens
+from tidepool.functions.time import timestamp_bucket
 from tidepool.operators.sessions import session_buckets, sessions_from_buckets
 from tidepool.plans import auction, messages, traffic
 from tidepool.session import job_dir
 from tidepool.sources.files import number_lines
 from tidepool.sources.tables import BID_COLUMNS, SCHEMAS
 from tidepool.streaming import event_time
-from tidepool.streaming.sinks import (append_parquet, append_table, batch_folders, compact_upsert_log,
-                                      read_folders, read_upserted, upsert_log)
+from tidepool.streaming.sinks import (append_table, batch_folders, compact_upsert_log,
+                                      read_folders, upsert_log)
 from tidepool.streaming.sources import KAFKA_RECORD_SCHEMA, decode_kafka, table_stream, text_stream
-from tidepool.streaming.stateful import (count_sliding_stream, count_window_stream, running_sum_stream,
-                                         word_running_stream)
-
+from tidepool.streaming.stateful import numbered_stream
 
 
 def _feed(spark: SparkSession, data_dir: str, table: str, max_files: int | None, source: str | None,
@@ -46,8 +45,8 @@ def upserted_table(spark: SparkSession, stream: DataFrame, table: str, checkpoin
     run, and return its current rows."""
     upsert_log(stream, table, checkpoint)
     upto = compact_upsert_log(spark, table, keys)
-    if upto is None:
-        return read_upserted(spark, table, keys)
+    if upto is None:  # nothing has arrived yet
+        return spark.createDataFrame([], stream.schema)
     # the snapshot just written holds exactly the current rows
     return spark.read.parquet(f"{table}_compacted/upto={upto}")
 
@@ -124,9 +123,7 @@ def window_stream(spark: SparkSession, stream: DataFrame, aggregate, keys: list[
     values combine (the others are summed).
     """
     batch_folders(stream, lambda batch, _: {"windows": aggregate(batch)}, root, f"{root}/checkpoint")
-    parts = read_folders(spark, f"{root}/windows")
-    if parts is None:
-        parts = aggregate(spark.createDataFrame([], stream.schema))
+    parts = read_folders(spark, f"{root}/windows", aggregate(spark.createDataFrame([], stream.schema)).schema)
     by = [*keys, "window_start", "window_end"]
     merged = {c: F.sum(c) for c in parts.columns if c not in by} | (merge or {})
     return parts.groupBy(*by).agg(*[how.alias(c) for c, how in merged.items()]).select(*parts.columns)
@@ -267,32 +264,56 @@ def sensor_global_totals(spark: SparkSession, data_dir: str, max_files: int = 1,
     return upserted_table(spark, agg, f"{root}/table", f"{root}/checkpoint", ["sensor_id"])
 
 
-def _stateful_sensor(spark, data_dir, name, job, max_files, source, glob, root):
-    root = root or job_dir(spark, name)
+def running_sum_stream(spark: SparkSession, readings: DataFrame, root: str) -> DataFrame:
+    """The running car total of its sensor after every reading."""
+    columns = ["line_seq", "sensor_id", "car_count"]
+    numbered_stream(readings.select(*columns), "sensor_id", "line_seq", "car_count",
+                    lambda new, past: new.select(*columns, F.col("total").alias("running_total")), root)
+    return read_folders(spark, f"{root}/table", "line_seq BIGINT, sensor_id INT, car_count INT, running_total BIGINT")
+
+
+def count_window_stream(spark: SparkSession, readings: DataFrame, root: str, size: int = 5) -> DataFrame:
+    """Sums over each complete run of ``size`` readings of a sensor."""
+    def completed(new: DataFrame, past: DataFrame) -> DataFrame:
+        ends = new.select("sensor_id", F.col("line_seq").alias("last_line_seq"))
+        return traffic.complete_runs(past.unionByName(new), size).join(ends, ["sensor_id", "last_line_seq"], "left_semi")
+
+    numbered_stream(readings.select("line_seq", "sensor_id", "car_count"), "sensor_id", "line_seq", "car_count",
+                    completed, root, keep=size)
+    return read_folders(spark, f"{root}/table", "sensor_id INT, run_no BIGINT, first_line_seq BIGINT, "
+                                                "last_line_seq BIGINT, car_count BIGINT")
+
+
+def count_sliding_stream(spark: SparkSession, readings: DataFrame, root: str, size: int = 5, every: int = 3) -> DataFrame:
+    """After every ``every``-th reading of a sensor, the sum over its last ``size`` readings."""
+    numbered_stream(readings.select("line_seq", "sensor_id", "car_count"), "sensor_id", "line_seq", "car_count",
+                    lambda new, past: traffic.sliding_sums(new, past.unionByName(new), size, every), root, keep=size)
+    return read_folders(spark, f"{root}/table", "sensor_id INT, reading_no BIGINT, last_line_seq BIGINT, car_count BIGINT")
+
+
+def _numbered_readings(spark, data_dir, name, job, max_files, source, glob, root):
     stream = traffic.parse_readings(_sensor_feed(spark, data_dir, max_files, source, glob)[0])
-    append_parquet(job(stream), f"{root}/table", f"{root}/checkpoint")
-    return spark.read.parquet(f"{root}/table")
+    return job(spark, stream, root or job_dir(spark, name))
 
 
 def sensor_running_sum(spark: SparkSession, data_dir: str, max_files: int = 1, source: str | None = None,
                        glob: str | None = None, root: str | None = None) -> DataFrame:
-    """Running car total per sensor after every reading, with per-sensor stream state."""
-    return _stateful_sensor(spark, data_dir, "sensor_running_sum", running_sum_stream, max_files, source, glob,
-                            root)
+    """Running car total per sensor after every reading, continued across micro-batches."""
+    return _numbered_readings(spark, data_dir, "sensor_running_sum", running_sum_stream, max_files, source, glob, root)
 
 
 def sensor_count_window_sums(spark: SparkSession, data_dir: str, max_files: int = 1, source: str | None = None,
                              glob: str | None = None, root: str | None = None) -> DataFrame:
-    """Cars over each complete run of 5 readings per sensor, with per-sensor stream state."""
-    return _stateful_sensor(spark, data_dir, "sensor_count_window_sums", count_window_stream, max_files, source,
-                            glob, root)
+    """Cars over each complete run of 5 readings per sensor, continued across micro-batches."""
+    return _numbered_readings(spark, data_dir, "sensor_count_window_sums", count_window_stream, max_files, source,
+                              glob, root)
 
 
 def sensor_count_sliding_sums(spark: SparkSession, data_dir: str, max_files: int = 1, source: str | None = None,
                               glob: str | None = None, root: str | None = None) -> DataFrame:
-    """After every 3rd reading, cars over the last 5, with per-sensor stream state."""
-    return _stateful_sensor(spark, data_dir, "sensor_count_sliding_sums", count_sliding_stream, max_files, source,
-                            glob, root)
+    """After every 3rd reading, cars over the last 5, continued across micro-batches."""
+    return _numbered_readings(spark, data_dir, "sensor_count_sliding_sums", count_sliding_stream, max_files, source,
+                              glob, root)
 
 
 # --------------------------------------------------------------------------- messages
@@ -369,28 +390,30 @@ def message_ingestion_window_counts(spark: SparkSession, data_dir: str, max_file
 
 def word_running_counts(spark: SparkSession, data_dir: str, max_files: int = 1, source: str | None = None,
                         glob: str | None = None, root: str | None = None) -> DataFrame:
-    """Each token with its word's running count, with per-word stream state."""
+    """Each token with its word's running count, continued across micro-batches."""
     root = root or job_dir(spark, "word_running_counts")
     s = _message_feed(spark, data_dir, max_files, source, glob)[0].where(
         (F.col("topic") == messages.CHAT_TOPIC) & F.col("msg_value").isNotNull())
     toks = s.select("msg_time", "kafka_partition", "msg_offset",
                     F.posexplode(jvm_tokens("msg_value")).alias("position", "word"))
     toks = toks.withColumn("position", F.col("position").cast("int"))
-    append_parquet(word_running_stream(toks), f"{root}/table", f"{root}/checkpoint")
-    return spark.read.parquet(f"{root}/table")
+    columns = ["kafka_partition", "msg_offset", "position", "word"]
+    numbered_stream(toks, "word", ["msg_time", "kafka_partition", "msg_offset", "position"], None,
+                    lambda new, past: new.select(*columns, F.col("n").alias("running_count")), root,
+                    block=timestamp_bucket("msg_time", traffic.MINUTE_US))
+    return read_folders(spark, f"{root}/table", "kafka_partition INT, msg_offset BIGINT, position INT, word STRING, "
+                                                "running_count BIGINT")
 
 
 def message_dedup(spark: SparkSession, data_dir: str, max_files: int = 1, source: str | None = None,
                   glob: str | None = None, root: str | None = None) -> DataFrame:
-    """Duplicate deliveries dropped from the message stream: seen record ids are kept
-    in state and one copy per id is upserted each micro-batch."""
+    """The first copy of each record of the message stream; the stream's state holds the
+    ids seen so far, not the messages."""
     root = root or job_dir(spark, "message_dedup")
-    keys = ["topic", "kafka_partition", "msg_offset"]
     s = _message_feed(spark, data_dir, max_files, source, glob)[0]
-    agg = s.groupBy(*keys).agg(F.min(F.struct("msg_key", "msg_value", "msg_time")).alias("r"))
-    t = upserted_table(spark, agg, f"{root}/table", f"{root}/checkpoint", keys)
-    return t.select(*keys, F.col("r.msg_key").alias("msg_key"), F.col("r.msg_value").alias("msg_value"),
-                    F.col("r.msg_time").alias("msg_time"))
+    batch_folders(s.dropDuplicates(["topic", "kafka_partition", "msg_offset"]), lambda first, _: {"table": first}, root,
+                  f"{root}/checkpoint")
+    return read_folders(spark, f"{root}/table", s.schema)
 
 
 def delimited_records(spark: SparkSession, folder: str, root: str, delimiter: str = "|",
@@ -402,8 +425,6 @@ def delimited_records(spark: SparkSession, folder: str, root: str, delimiter: st
 
     batch_folders(text_stream(spark, folder, delimiter, max_files=max_files), numbered, root, f"{root}/checkpoint")
     recs = read_folders(spark, f"{root}/records", "file_path STRING, line_no BIGINT, line STRING")
-    if recs is None:
-        return spark.createDataFrame([], "seq BIGINT, record STRING")
     per_file = recs.groupBy("file_path").agg(F.count(F.lit(1)).alias("n"))
     earlier = Window.orderBy("file_path").rowsBetween(Window.unboundedPreceding, -1)
     per_file = per_file.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0))).drop("n")

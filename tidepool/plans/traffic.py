@@ -361,8 +361,12 @@ FROM readings
 
 def count_window_sums(r: DataFrame, size: int = 5) -> DataFrame:
     """Sums over each complete run of ``size`` consecutive readings per sensor."""
-    n = row_numbers(r, ["sensor_id"], "line_seq", "n")
-    runs = n.withColumn("run_no", F.floor((F.col("n") - 1) / size).cast("bigint") + 1)
+    return complete_runs(row_numbers(r, ["sensor_id"], "line_seq", "n"), size)
+
+
+def complete_runs(numbered: DataFrame, size: int) -> DataFrame:
+    """Sums over the complete runs among readings numbered ``n`` = 1, 2, ... per sensor."""
+    runs = numbered.withColumn("run_no", F.floor((F.col("n") - 1) / size).cast("bigint") + 1)
     g = runs.groupBy("sensor_id", "run_no").agg(
         F.count(F.lit(1)).alias("k"), F.min("line_seq").alias("first_line_seq"),
         F.max("line_seq").alias("last_line_seq"), F.sum("car_count").alias("car_count"))
@@ -384,14 +388,19 @@ GROUP BY sensor_id, run_no HAVING count(*) = 5
 
 
 def count_sliding_sums(r: DataFrame, size: int = 5, every: int = 3) -> DataFrame:
-    """After every ``every``-th reading n of a sensor, the sum over readings
-    max(1, n-size+1)..n, computed as R(n) - R(n-size) from running totals R."""
-    t = running_many(r, ["sensor_id"], "line_seq", [(None, "n", "count"), ("car_count", "R", "sum")])
-    emit = t.where(F.col("n") % every == 0).select("sensor_id", "n", "line_seq", "R")
-    back = t.select("sensor_id", (F.col("n") + size).alias("n"), F.col("R").alias("R_back"))
+    """After every ``every``-th reading of a sensor, the sum over its last ``size`` readings."""
+    t = running_many(r, ["sensor_id"], "line_seq", [(None, "n", "count"), ("car_count", "total", "sum")])
+    return sliding_sums(t, t, size, every)
+
+
+def sliding_sums(new: DataFrame, known: DataFrame, size: int, every: int) -> DataFrame:
+    """For every ``every``-th reading n in ``new``, the sum over readings max(1, n-size+1)..n:
+    its running total less that of reading n-size, which is looked up in ``known``."""
+    emit = new.where(F.col("n") % every == 0).select("sensor_id", "n", "line_seq", "total")
+    back = known.select("sensor_id", (F.col("n") + size).alias("n"), F.col("total").alias("before"))
     j = emit.join(back, ["sensor_id", "n"], "left")
     return j.select("sensor_id", F.col("n").alias("reading_no"), F.col("line_seq").alias("last_line_seq"),
-                    (F.col("R") - F.coalesce(F.col("R_back"), F.lit(0))).cast("bigint").alias("car_count"))
+                    (F.col("total") - F.coalesce(F.col("before"), F.lit(0))).cast("bigint").alias("car_count"))
 
 
 def sensor_count_sliding_sums(spark: SparkSession, data_dir: str) -> DataFrame:

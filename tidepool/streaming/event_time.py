@@ -20,24 +20,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.operators.event_time import mark_late, merge_partials, row_partials
-from tidepool.streaming.sinks import batch_folders, read_folders
+from tidepool.streaming.sinks import batch_folders, last_batch, read_folders
 
 PARTIAL_SCHEMA = ("product STRING, window_start_ms BIGINT, n BIGINT, max_value DOUBLE, "
                   "first STRUCT<seq: BIGINT, who: STRING, t: BIGINT>, "
                   "top STRUCT<price: DOUBLE, neg_seq: BIGINT, who: STRING, t: BIGINT>")
-WATERMARK_SCHEMA = "watermark_ms BIGINT"
+WATERMARK_SCHEMA = "watermark_ms BIGINT, late_bids BIGINT"
 LATE_SCHEMA = "bid_seq BIGINT, product STRING, bid_time BIGINT, window_end BIGINT, watermark_ms BIGINT"
 
 
 def _previous(spark: SparkSession, root: str, batch_id: int):
-    """Watermark and open windows left by micro-batch ``batch_id - 1`` (ids are
-    consecutive, and every batch writes both), or ``(None, None)`` before the first.
+    """Watermark, number of late bids and open windows left by micro-batch ``batch_id - 1``
+    (ids are consecutive, and every batch writes them), or ``(None, 0, None)`` before the first.
     Reading fails if that state is gone: starting afresh would repeat windows."""
     if batch_id == 0:
-        return None, None
+        return None, 0, None
     wm = spark.read.schema(WATERMARK_SCHEMA).parquet(f"{root}/state_watermark/batch={batch_id - 1}").first()
     open_windows = spark.read.schema(PARTIAL_SCHEMA).parquet(f"{root}/state_open/batch={batch_id - 1}")
-    return (wm["watermark_ms"] if wm else None), open_windows
+    return wm["watermark_ms"], wm["late_bids"], open_windows
 
 
 def run_auction_windows(spark: SparkSession, bids_stream: DataFrame, root: str, checkpoint: str,
@@ -45,9 +45,9 @@ def run_auction_windows(spark: SparkSession, bids_stream: DataFrame, root: str,
     """Start (and for a bounded replay, finish) the event-time auction stream."""
     def one_batch(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
         s = batch.sparkSession
-        prev_wm, open_windows = _previous(s, root, batch_id)
+        prev_wm, late_bids, open_windows = _previous(s, root, batch_id)
         marked = mark_late(batch, "bid_seq", "bid_time", window_ms, prev_wm).cache()
-        newest = marked.agg(F.max("bid_time").alias("m")).first()["m"]
+        newest, late_now = marked.agg(F.max("bid_time"), F.count_if("late")).first()
         wm = prev_wm if newest is None else (newest if prev_wm is None else max(prev_wm, newest))
         parts = row_partials(marked.where(~F.col("late")), "product", "bid_seq", "bid_time", "price", "bidder")
         if open_windows is not None:
@@ -59,7 +59,7 @@ def run_auction_windows(spark: SparkSession, bids_stream: DataFrame, root: str,
         outputs = {
             "windows": merged.where(closes),
             "state_open": merged.where(~closes),
-            "state_watermark": s.createDataFrame([(wm,)], WATERMARK_SCHEMA),
+            "state_watermark": s.createDataFrame([(wm, late_bids + late_now)], WATERMARK_SCHEMA),
             "late": late,
         }
         return outputs, [marked, merged]
@@ -69,27 +69,25 @@ def run_auction_windows(spark: SparkSession, bids_stream: DataFrame, root: str,
 
 def flush(spark: SparkSession, root: str) -> None:
     """End of input: emit every window still open after the last batch."""
-    marks = read_folders(spark, f"{root}/state_watermark", WATERMARK_SCHEMA)
-    if marks is None:
-        return
-    last = spark.read.parquet(f"{root}/state_watermark").agg(F.max("batch")).first()[0]
-    spark.read.schema(PARTIAL_SCHEMA).parquet(f"{root}/state_open/batch={last}") \
-        .write.mode("overwrite").parquet(f"{root}/flushed/batch={last}")
+    last = last_batch(spark, f"{root}/state_watermark")
+    if last is not None:
+        spark.read.schema(PARTIAL_SCHEMA).parquet(f"{root}/state_open/batch={last}") \
+            .write.mode("overwrite").parquet(f"{root}/flushed/batch={last}")
 
 
 def read_windows(spark: SparkSession, root: str) -> DataFrame:
     """Closed windows plus the flush of the last batch (partial-aggregate form)."""
     closed = read_folders(spark, f"{root}/windows", PARTIAL_SCHEMA)
-    empty = spark.createDataFrame([], PARTIAL_SCHEMA)
-    closed = closed if closed is not None else empty
-    if read_folders(spark, f"{root}/flushed", PARTIAL_SCHEMA) is None:
+    last = last_batch(spark, f"{root}/state_watermark")
+    if last is None or last_batch(spark, f"{root}/flushed") != last:
         return closed
-    last = spark.read.parquet(f"{root}/state_watermark").agg(F.max("batch")).first()[0]
-    valid = spark.read.schema(PARTIAL_SCHEMA + ", batch BIGINT").parquet(f"{root}/flushed") \
-        .where(F.col("batch") == last).drop("batch")
-    return closed.unionByName(valid)
+    return closed.unionByName(spark.read.schema(PARTIAL_SCHEMA).parquet(f"{root}/flushed/batch={last}"))
+
+
+def late_count(spark: SparkSession, root: str) -> int:
+    """How many late bids the stream has dropped so far."""
+    return read_folders(spark, f"{root}/state_watermark", WATERMARK_SCHEMA).agg(F.max("late_bids")).first()[0] or 0
 
 
 def read_late(spark: SparkSession, root: str) -> DataFrame:
-    late = read_folders(spark, f"{root}/late", LATE_SCHEMA)
-    return late if late is not None else spark.createDataFrame([], LATE_SCHEMA)
+    return read_folders(spark, f"{root}/late", LATE_SCHEMA)

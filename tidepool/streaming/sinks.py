@@ -17,6 +17,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 
 def _start(writer, name: str | None, available_now: bool, wait: bool) -> StreamingQuery:
@@ -85,7 +86,7 @@ def read_upserted(spark: SparkSession, table: str, keys: list[str]) -> DataFrame
 def compact_upsert_log(spark: SparkSession, table: str, keys: list[str]) -> int | None:
     """Write the current rows of an upsert log as a snapshot up to its latest batch,
     so later reads skip the batch folders it covers.  Returns that batch id."""
-    upto = spark.read.parquet(table).select(F.max("batch")).first()[0]
+    upto = last_batch(spark, table)
     if upto is None:
         return None
     prev, _ = _latest_snapshot(spark, table)
@@ -116,13 +117,19 @@ def batch_folders(df: DataFrame, fn: Callable[[DataFrame, int], dict[str, DataFr
     return _start(w, name, available_now, wait)
 
 
-def read_folders(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
-    """Read a table written as ``batch=<id>`` folders (without the batch column), or
-    ``None`` when nothing has been written yet."""
+def read_folders(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """Read a table written as ``batch=<id>`` folders (without the batch column); it is
+    empty when nothing has been written yet."""
+    if last_batch(spark, path) is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).drop("batch")
+
+
+def last_batch(spark: SparkSession, path: str) -> int | None:
+    """The largest batch id with rows in a table of ``batch=<id>`` folders, or ``None``."""
     try:
-        r = spark.read
-        if schema:
-            r = r.schema(schema + ", batch BIGINT")
-        return r.parquet(path).drop("batch")
-    except AnalysisException:
-        return None
+        return spark.read.parquet(path).agg(F.max("batch")).first()[0]
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise

@@ -1,114 +1,62 @@
-"""Per-record keyed state across micro-batches (``applyInPandasWithState``).
-
-Spark's streaming aggregates emit once per micro-batch; these jobs emit a row
-for every input record, so each key keeps a small state (a running total, the
-current run of readings, the last few readings) between micro-batches.  Within
-a micro-batch a key's rows are sorted by their order column before the state
-is advanced; order across micro-batches is the arrival order of the source.
-The state per key is bounded and does not grow with the key's record count.
+"""Results for every record of a stream that continue across micro-batches.
+
+Spark's streaming aggregates emit once per micro-batch; the jobs here number and sum the
+records of each key one by one.  A micro-batch does so for its own rows with the blocked
+scans of ``operators.scans``, which spread a hot key over many tasks, and adds what the
+micro-batches before it left: the last few records of each key, with their numbers and
+totals.  They are stored as one table per batch id, so a replayed batch starts from the
+same state, and a lost state is an error, not a fresh start.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming.state import GroupStateTimeout
-
-RUNNING_SUM_SCHEMA = "line_seq BIGINT, sensor_id INT, car_count INT, running_total BIGINT"
-WINDOW_SUM_SCHEMA = "sensor_id INT, run_no BIGINT, first_line_seq BIGINT, last_line_seq BIGINT, car_count BIGINT"
-SLIDING_SUM_SCHEMA = "sensor_id INT, reading_no BIGINT, last_line_seq BIGINT, car_count BIGINT"
-WORD_RUNNING_SCHEMA = "kafka_partition INT, msg_offset BIGINT, position INT, word STRING, running_count BIGINT"
-
-
-def running_sum_stream(readings: DataFrame) -> DataFrame:
-    """Running car total per sensor after every reading (``line_seq`` order)."""
-    def step(key, chunks, state):
-        import pandas as pd
-        pdf = pd.concat(list(chunks)).sort_values("line_seq", kind="stable")
-        total = state.get[0] if state.exists else 0
-        run = pdf["car_count"].astype("int64").cumsum() + total
-        state.update((int(run.iloc[-1]),))
-        yield pd.DataFrame({"line_seq": pdf["line_seq"].astype("int64"), "sensor_id": pdf["sensor_id"],
-                            "car_count": pdf["car_count"], "running_total": run.astype("int64")})
-
-    return readings.select("line_seq", "sensor_id", "car_count").groupBy("sensor_id").applyInPandasWithState(
-        step, RUNNING_SUM_SCHEMA, "total BIGINT", "append", GroupStateTimeout.NoTimeout)
-
-
-def count_window_stream(readings: DataFrame, size: int = 5) -> DataFrame:
-    """Sum over each complete run of ``size`` readings per sensor; the state holds the
-    count so far and the unfinished run (its first line_seq and its sum)."""
-    def step(key, chunks, state):
-        import numpy as np
-        import pandas as pd
-        pdf = pd.concat(list(chunks)).sort_values("line_seq", kind="stable")
-        n, first, acc = state.get if state.exists else (0, None, 0)
-        seq = pdf["line_seq"].to_numpy(dtype="int64")
-        cum = np.cumsum(pdf["car_count"].to_numpy(dtype="int64"))
-        idx = np.arange(len(seq))
-        ends = idx[(n + idx + 1) % size == 0]                  # readings that complete a run
-        starts = ends - size + 1                               # where those runs began (may be < 0)
-        inside = starts >= 0
-        before = np.where(starts > 0, cum[np.maximum(starts - 1, 0)], 0)
-        sums = np.where(inside, cum[ends] - before, acc + cum[ends])
-        firsts = np.where(inside, seq[np.maximum(starts, 0)], first if first is not None else 0)
-        out = pd.DataFrame({"sensor_id": key[0], "run_no": (n + ends + 1) // size, "first_line_seq": firsts,
-                            "last_line_seq": seq[ends], "car_count": sums})
-        total = n + len(seq)
-        open_from = total - total % size - n                   # local index where the unfinished run begins
-        if total % size == 0:
-            first, acc = None, 0
-        elif open_from >= 0:
-            first = int(seq[open_from])
-            acc = int(cum[-1] - (cum[open_from - 1] if open_from > 0 else 0))
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from tidepool.operators.scans import running_many
+from tidepool.streaming.sinks import batch_folders
+
+
+def numbered_stream(stream: DataFrame, key: str, order: str | list[str], value: str | None,
+                    emit: Callable[[DataFrame, DataFrame], DataFrame], root: str, keep: int = 1,
+                    block: Column | None = None) -> StreamingQuery:
+    """Number the records of each ``key`` in ``order`` (``n`` = 1, 2, ...) and sum ``value``
+    up to each (``total``; the number itself without ``value``).
+
+    ``emit`` gets the new records and the last ``keep`` earlier ones of each key, both with
+    ``n`` and ``total``; what it returns is added to the table ``<root>/table``.  ``order`` and
+    ``block`` are those of ``running``.  With a single order column, a record that comes in a
+    later micro-batch than its key's next one is an error, as its totals would be wrong;
+    with several, the order across micro-batches is that of arrival.
+    """
+    def one_batch(batch: DataFrame, batch_id: int):
+        specs = [(None, "n", "count")] + ([(value, "total", "sum")] if value else [])
+        new = running_many(batch, [key], order, specs, block=block)
+        if not value:
+            new = new.withColumn("total", F.col("n"))
+        if batch_id == 0:
+            past = batch.sparkSession.createDataFrame([], new.schema)
         else:
-            acc = int(acc + cum[-1])
-        state.update((total, first, acc))
-        yield out
-
-    return readings.select("line_seq", "sensor_id", "car_count").groupBy("sensor_id").applyInPandasWithState(
-        step, WINDOW_SUM_SCHEMA, "n BIGINT, first BIGINT, acc BIGINT", "append", GroupStateTimeout.NoTimeout)
-
-
-def count_sliding_stream(readings: DataFrame, size: int = 5, every: int = 3) -> DataFrame:
-    """After every ``every``-th reading, the sum over the last ``size`` readings; the
-    state holds the count and the last ``size - 1`` car counts."""
-    def step(key, chunks, state):
-        import numpy as np
-        import pandas as pd
-        pdf = pd.concat(list(chunks)).sort_values("line_seq", kind="stable")
-        if state.exists:
-            n, recent_text = state.get
-            recent = [int(x) for x in recent_text.split(",") if x]
-        else:
-            n, recent = 0, []
-        vals = np.concatenate([np.array(recent, dtype="int64"), pdf["car_count"].to_numpy(dtype="int64")])
-        cum = np.concatenate([[0], np.cumsum(vals)])           # cum[j] = sum of the first j values
-        r = len(recent)
-        idx = np.arange(len(pdf))
-        emit = idx[(n + idx + 1) % every == 0]
-        j = r + emit + 1                                       # values up to and including the reading
-        sums = cum[j] - cum[np.maximum(j - size, 0)]
-        out = pd.DataFrame({"sensor_id": key[0], "reading_no": n + emit + 1,
-                            "last_line_seq": pdf["line_seq"].to_numpy(dtype="int64")[emit], "car_count": sums})
-        state.update((n + len(pdf), ",".join(str(int(x)) for x in vals[-(size - 1):])))
-        yield out
-
-    return readings.select("line_seq", "sensor_id", "car_count").groupBy("sensor_id").applyInPandasWithState(
-        step, SLIDING_SUM_SCHEMA, "n BIGINT, recent STRING", "append", GroupStateTimeout.NoTimeout)
-
-
-def word_running_stream(tokens: DataFrame) -> DataFrame:
-    """Running count per word after every token; ``tokens`` has msg_time,
-    kafka_partition, msg_offset, position and word."""
-    def step(key, chunks, state):
-        import pandas as pd
-        pdf = pd.concat(list(chunks)).sort_values(["msg_time", "kafka_partition", "msg_offset", "position"],
-                                                  kind="stable")
-        seen = state.get[0] if state.exists else 0
-        counts = pd.Series(range(seen + 1, seen + 1 + len(pdf)), index=pdf.index, dtype="int64")
-        state.update((seen + len(pdf),))
-        yield pd.DataFrame({"kafka_partition": pdf["kafka_partition"], "msg_offset": pdf["msg_offset"],
-                            "position": pdf["position"], "word": pdf["word"], "running_count": counts})
-
-    return tokens.groupBy("word").applyInPandasWithState(
-        step, WORD_RUNNING_SCHEMA, "seen BIGINT", "append", GroupStateTimeout.NoTimeout)
+            past = batch.sparkSession.read.schema(new.schema).parquet(f"{root}/state/batch={batch_id - 1}")
+            new = _continued(new, past, key, order)
+        new = new.cache()
+        known = past.unionByName(new)
+        newest = known.groupBy(key).agg(F.max("n").alias("__n"))
+        state = known.join(newest, key).where(F.col("n") > F.col("__n") - keep).select(*known.columns)
+        return {"table": emit(new, past), "state": state}, [new]
+
+    return batch_folders(stream, one_batch, root, f"{root}/checkpoint")
+
+
+def _continued(new: DataFrame, past: DataFrame, key: str, order: str | list[str]) -> DataFrame:
+    """``new`` with numbers and totals that go on from the last record of each key in ``past``."""
+    at = F.col(order) if isinstance(order, str) else F.lit(None)
+    last = past.groupBy(key).agg(F.max("n").alias("__n"), F.max_by("total", "n").alias("__total"), F.max(at).alias("__at"))
+    n = F.col("n") + F.coalesce("__n", F.lit(0))
+    if isinstance(order, str):
+        n = F.when(at < F.col("__at"), F.raise_error(F.lit(f"a record arrived after one with a larger {order}"))).otherwise(n)
+    total = F.col("total") + F.coalesce("__total", F.lit(0))
+    return new.join(last, key, "left").withColumns({"n": n, "total": total}).select(*new.columns)

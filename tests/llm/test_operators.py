@@ -155,15 +155,15 @@ def test_pseudonyms_keep_formats_and_can_be_undone(spark):
     # invented numbers and addresses that belong to nobody
     rows = ["pay 4111 1111 1111 1111 now", "4111111111111112 fails its check digit", "call +1 (017) 555-7713.",
             "at 97.51.17.173, not 300.1.1.1", "born 2024-02-29, not 2023-02-29", "123-45-6789", None, "", "nothing",
-            "a.b@mail.example.com and a.b@mail.example.com", "4111-1111-1111-1111"]
+            "a.b@mail.example.com and a.b@mail.example.com", "4111-1111-1111-1111", "4111111111111111 12 times"]
     df = spark.createDataFrame(list(enumerate(rows)), "doc_id bigint, text string")
     changed = pseudonymize(df, "k")
     new = {r["doc_id"]: r["text"] for r in changed.collect()}
     shape = lambda t: re.sub("[0-9]", "9", t) if t else t
-    assert all(shape(new[i]) == shape(rows[i]) for i in (0, 1, 2, 4, 5, 6, 7, 8, 10))
-    assert {r["doc_id"]: r["n_replaced"] for r in changed.collect()} == {0: 1, 1: 0, 2: 1, 3: 1, 4: 1, 5: 1, 6: 0, 7: 0, 8: 0, 9: 2, 10: 1}
+    assert all(shape(new[i]) == shape(rows[i]) for i in (0, 1, 2, 4, 5, 6, 7, 8, 10, 11))
+    assert {r["doc_id"]: r["n_replaced"] for r in changed.collect()} == {0: 1, 1: 0, 2: 1, 3: 1, 4: 1, 5: 1, 6: 0, 7: 0, 8: 0, 9: 2, 10: 1, 11: 1}
     assert new[1] == rows[1] and "300.1.1.1" in new[3] and new[4].endswith("not 2023-02-29")
-    assert re.sub("[^0-9]", "", new[0]) == re.sub("[^0-9]", "", new[10])  # equal values stay linked
+    assert re.sub("[^0-9]", "", new[0]) == re.sub("[^0-9]", "", new[10]) == new[11].split()[0]  # equal values stay linked
     assert len(set(new[9].split(" and "))) == 1 and "a.b@" not in new[9]
     back = {r["doc_id"]: r["text"] for r in pseudonymize(changed, "k", undo=True).collect()}
     assert all(back[i] == rows[i] for i in range(len(rows)) if i != 9)

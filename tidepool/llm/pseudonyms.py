@@ -27,7 +27,8 @@ PATTERNS = {
     "ssn": r"(?<![\w.-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])",
     "date": r"(?<![\w.-])(?:19|20)[0-9]{2}-[0-9]{2}-[0-9]{2}(?![\w-])",
     "ip": r"(?<![\w.-])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![\w-]|\.[0-9])",
-    "card": r"(?<![\w.-])[0-9](?:[ -]?[0-9]){12,18}(?![\w-])",
+    # digits in one piece or in the groups printed on cards, so that a number behind a card is not taken for a part of it
+    "card": r"(?<![\w.-])(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5})(?![\w-])",
 }
 ANY = "|".join(PATTERNS.values())
 #: Days from 1900-01-01 to 2099-12-31, as the product of the two halves of the date network.

@@ -94,3 +94,16 @@ def test_text_export_lines(spark, scratch):
     b = made_bids(spark)
     lines = sorted(r[0] for r in b.select(tuple_line("bid_seq", "bidder", "product", "price")).collect())
     assert "(3,,a,b,9.99E8)" in lines and "(2,null,PRD-1 ,null)" in lines and "(5,bo,prd-1,0.30000000000000004)" in lines
+
+
+def test_exports_write_where_they_are_told(spark, scratch):
+    from conftest import data_dir
+    d, at = data_dir("odd"), lambda name: os.path.join(scratch, name)
+    count = spark.read.parquet(f"{d}/bids.parquet").count()
+    assert auction.bids_text_export(spark, d, path=at("text")).count() == count
+    with pytest.raises(AnalysisException):
+        auction.bids_text_export(spark, d, path=at("text"))
+    assert auction.bids_text_export(spark, d, path=at("text"), mode="overwrite").count() == count
+    for _ in range(2):  # earlier output is replaced
+        assert auction.bids_by_product_files(spark, d, path=at("products")).count() == count
+        assert auction.bids_partition_sorted_export(spark, d, path=at("sorted")).count() == count

@@ -21,12 +21,13 @@ from tidepool.operators.sessions import gap_sessions
 from tidepool.operators.topn import first_n, top_n
 from tidepool.session import job_dir
 from tidepool.sinks.files import read_delimited, write_by_key, write_delimited, write_lines, write_sorted_within
-from tidepool.sources.inline import inline_table
+from tidepool.sources.inline import inline_table, range_table
 from tidepool.sources.tables import BID_COLUMNS, SCHEMAS, read_table
 
 WINDOW_MS = 5_000
 SESSION_GAP_MS = 600_000
-HOUR_MS = 3_600_000
+MINUTE_MS = 60_000
+HOUR_MS = 60 * MINUTE_MS
 DAY_MS = 86_400_000
 
 
@@ -210,19 +211,20 @@ def bid_partition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- exports
 
-def bids_by_product_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write ``product TAB bid_seq`` lines into one folder per product, then read the
-    folders back (product from the folder name)."""
-    out = job_dir(spark, "bids_by_product_files")
+def bids_by_product_files(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write ``product TAB bid_seq`` lines into one folder per product below ``path``, in
+    place of earlier output there, then read the folders back (product from the folder name)."""
+    out = path or job_dir(spark, "bids_by_product_files")
     b = bids(spark, data_dir, ["bid_seq", "product"])
     write_by_key(b, "product", "bid_seq", out, include_key=True, mode="overwrite")
     return spark.read.schema("value STRING, product STRING").text(out).select(
         "product", F.col("value").alias("line"))
 
 
-def bids_text_export(spark: SparkSession, data_dir: str, mode: str = "error") -> DataFrame:
-    """Write each bid as ``(bid_seq,bidder,product,price)`` and read the lines back."""
-    out = job_dir(spark, "bids_text_export")
+def bids_text_export(spark: SparkSession, data_dir: str, mode: str = "error", path: str | None = None) -> DataFrame:
+    """Write each bid as ``(bid_seq,bidder,product,price)`` to the folder ``path`` and read the
+    lines back.  An existing folder is an error unless ``mode`` is "overwrite"."""
+    out = path or job_dir(spark, "bids_text_export")
     b = bids(spark, data_dir, ["bid_seq", "bidder", "product", "price"])
     write_lines(b.select(tuple_line("bid_seq", "bidder", "product", "price").alias("value")), out, mode=mode)
     return spark.read.text(out).select(F.col("value").alias("line"))
@@ -241,9 +243,9 @@ def read_bid_csv(spark: SparkSession, path: str) -> DataFrame:
     return read_delimited(spark, path, SCHEMAS["bids"])
 
 
-def bids_partition_sorted_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def bids_partition_sorted_export(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Write bids with every file sorted by product, then price descending (nulls last)."""
-    out = job_dir(spark, "bids_partition_sorted_export")
+    out = path or job_dir(spark, "bids_partition_sorted_export")
     write_sorted_within(bids(spark, data_dir), out,
                         [F.col("product").asc(), F.col("price").desc_nulls_last()], mode="overwrite")
     return spark.read.parquet(out)
@@ -399,13 +401,13 @@ def bidder_outbid_events(spark: SparkSession, data_dir: str) -> DataFrame:
     order: bid_time, then bid_seq) placed by a different bidder, with the bid it beat.
 
     The highest earlier bid is a running maximum of (price, earliest first) per
-    product, computed as a blocked scan over hours of bid time, so a hot product's
+    product, computed as a blocked scan over minutes of bid time, so a hot product's
     bids are spread over many tasks."""
     b = bids(spark, data_dir, ["bid_seq", "bid_time", "bidder", "product", "price"]).where(F.col("price").isNotNull())
     lead = F.struct(F.col("price").alias("price"), (-F.col("bid_time")).alias("neg_time"),
                     (-F.col("bid_seq")).alias("neg_seq"), F.col("bidder").alias("bidder"))
     r = running(b, ["product"], ["bid_time", "bid_seq"], lead, "prev", how="max", inclusive=False,
-                block=epoch_ms_bucket("bid_time", HOUR_MS))
+                block=epoch_ms_bucket("bid_time", MINUTE_MS))
     beaten = r.where((F.col("price") > F.col("prev.price")) & ~F.col("bidder").eqNullSafe(F.col("prev.bidder")))
     return beaten.select("product", "bid_seq", "bid_time", "bidder", "price",
                          (-F.col("prev.neg_seq")).alias("beaten_bid_seq"), F.col("prev.bidder").alias("beaten_bidder"),
@@ -426,13 +428,14 @@ FROM o WHERE price > prev.price AND bidder IS DISTINCT FROM prev.bidder
 
 # --------------------------------------------------------------------------- estimates
 
-def approx_bidders_per_product_hour(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Per product and hour of bid time: exact bid count and an estimate (HyperLogLog++,
-    relative standard deviation ``rsd``) of distinct non-null bidders."""
+def approx_bidders_per_product_hour(spark: SparkSession, data_dir: str, lg_buckets: int = 14) -> DataFrame:
+    """Per product and hour of bid time: exact bid count and an estimate of distinct non-null
+    bidders.  It comes from a HyperLogLog sketch of ``2 ** lg_buckets`` buckets at most (14: an
+    error of about 0.8%), which stays as small as its group while that has few bidders."""
     b = bids(spark, data_dir, ["product", "bid_time", "bidder"])
     g = b.groupBy("product", epoch_ms_bucket("bid_time", HOUR_MS).alias("h")).agg(
         F.count(F.lit(1)).alias("bids"), F.count("bidder").alias("named"),
-        F.approx_count_distinct("bidder", rsd).alias("bidders"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("bidder", lg_buckets)).alias("bidders"))
     return g.where(F.col("named") > 0).select(
         "product", F.timestamp_millis("h").alias("hour_start"), "bids", "bidders")
 
@@ -462,6 +465,29 @@ def category_price_bands(spark: SparkSession, data_dir: str, accuracy: int = 1_0
                     F.col("q")[2].alias("p75"))
 
 
+# --------------------------------------------------------------------------- activity
+
+def hourly_bid_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bids and priced bids per UTC hour of bid time, from the first hour with a bid to the
+    last; hours without bids are listed with 0, so that gaps in the feed stand out."""
+    b = bids(spark, data_dir, ["bid_time", "price"]).where("bid_time IS NOT NULL")
+    hour = F.floor(F.col("bid_time") / HOUR_MS).alias("id")
+    counts = b.groupBy(hour).agg(F.count(F.lit(1)).alias("bids"), F.count("price").alias("priced_bids"))
+    first, last = b.agg(F.min(hour), F.max(hour)).first()
+    hours = range_table(spark, 0, 0) if first is None else range_table(spark, first, last, inclusive=True)
+    return hours.join(counts, "id", "left").select(
+        F.timestamp_millis(F.col("id") * HOUR_MS).alias("hour_start"),
+        F.coalesce("bids", F.lit(0)).alias("bids"), F.coalesce("priced_bids", F.lit(0)).alias("priced_bids"))
+
+
+HOURLY_BID_COUNTS_SQL = """
+WITH b AS (SELECT floor(bid_time / 3600000.0)::BIGINT AS h, price FROM bids WHERE bid_time IS NOT NULL),
+hours AS (SELECT unnest(range(min(h), max(h) + 1)) AS h FROM b)
+SELECT make_timestamp(hours.h * 3600000000) AS hour_start, count(b.h)::BIGINT AS bids, count(b.price)::BIGINT AS priced_bids
+FROM hours LEFT JOIN b ON hours.h = b.h GROUP BY hours.h
+"""
+
+
 # --------------------------------------------------------------------------- catalogue joins
 
 def products(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tidepool.functions.format import java_double_text
 from tidepool.functions.parse import is_decimal_text, is_int_text
 from tidepool.sinks.files import write_lines
-from tidepool.sources.files import read_numbered_lines
+from tidepool.sources.files import read_numbered_lines, read_text, relative_path
 
 PAYMENT_SCHEMA = "transaction_id STRING, customer_id INT, item_id INT, amount_paid DOUBLE"
 
@@ -98,7 +98,8 @@ def convert_to_pipe(spark: SparkSession, root: str, out: str) -> DataFrame:
 
 def tree_line_counts(spark: SparkSession, root: str) -> DataFrame:
     """Lines per file over the whole folder tree (blank lines count)."""
-    return payment_lines(spark, root).groupBy("file_name").agg(F.count(F.lit(1)).alias("lines"))
+    lines = read_text(spark, root, recursive=True).groupBy(F.col("_metadata.file_path").alias("path")).count()
+    return lines.select(relative_path(F.col("path"), root).alias("file_name"), F.col("count").alias("lines"))
 
 
 def customer_totals(classified: DataFrame) -> DataFrame:

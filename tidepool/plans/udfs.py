@@ -11,6 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidepool.functions.time import epoch_ms_bucket
 from tidepool.operators.joins import first_match_lookup
 from tidepool.operators.udfs import (flat_map, group_function, map_with_setup, pairwise_reduce,
                                      partition_function, row_filter, row_function)
@@ -117,9 +118,11 @@ def outlier_bids(pdf: pd.DataFrame) -> pd.DataFrame:
 
 
 def custom_group_function(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per product, a user's function over all its bids: the outlier bids."""
-    b = read_table(spark, data_dir, "bids", ["product", "bid_seq", "price"])
-    return group_function(b, ["product"], outlier_bids,
+    """A user's function over all bids on a product in an hour of bid time: the outlier bids.
+    With the hour in the key, a popular product's bids do not grow into one huge group."""
+    b = read_table(spark, data_dir, "bids", ["product", "bid_seq", "bid_time", "price"])
+    b = b.select("product", epoch_ms_bucket("bid_time", 3_600_000).alias("hour"), "bid_seq", "price")
+    return group_function(b, ["product", "hour"], outlier_bids,
                           "product STRING, bid_seq BIGINT, price DOUBLE, median_price DOUBLE")
 
 

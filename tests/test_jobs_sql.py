@@ -16,6 +16,7 @@ STREAM_FORMS = {
     "bid_window_highest_processing": auction.BID_WINDOW_HIGHEST_PROCESSING_SQL,
     "bid_redelivery_dedup": auction.BID_REDELIVERY_DEDUP_SQL,
     "bidder_sessions": auction.BIDDER_SESSIONS_SQL,
+    "auction_round_winners": auction.AUCTION_ROUND_WINNERS_SQL,
     "sensor_line_parse": traffic.SENSOR_LINE_PARSE_SQL,
     "sensor_tumbling_counts": traffic.SENSOR_TUMBLING_COUNTS_SQL,
     "sensor_sliding_counts": traffic.SENSOR_SLIDING_COUNTS_SQL,

@@ -92,3 +92,10 @@ def test_kafka_records_decode_to_the_message_shape(spark):
     assert got[0][:5] == ("chat-lines", 0, 5, "room-1", "héllo") and got[1][3:5] == (None, None)
     opts = kafka_options("broker:9092", "chat-lines", min_partitions=8)
     assert opts["subscribe"] == "chat-lines" and opts["minPartitions"] == "8"
+
+
+def test_repeated_bookings_are_owed_back(spark):
+    rows = [("t1", 1, 7, 5.0), ("t1", 1, 7, 5.0), ("t1", 1, 7, 5.0), ("t1", 1, 8, 5.0), ("t2", 1, 7, -2.0), ("t2", 1, 7, -2.0),
+            ("t3", 2, 7, 4.0), ("t3", 3, 7, 4.0)]
+    found = P.refunds_due(spark.createDataFrame(rows, P.PAYMENT_SCHEMA)).collect()
+    assert [tuple(r) for r in found] == [(1, 2, 3, 8.0)]

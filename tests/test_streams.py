@@ -306,3 +306,28 @@ def test_message_windows_count_records_from_a_lagging_partition(spark, scratch):
     expect = streams._word_windows(spark.createDataFrame(first + second, SCHEMAS["topic_messages"]))
     assert C.same(C.rows_of_spark(got), C.rows_of_spark(expect))
     assert got.where("word = 'gamma'").groupBy().sum("count").first()[0] == 20
+
+
+def test_rounds_stay_current_while_bids_keep_coming(spark, scratch):
+    minute, start = 60_000, 1_772_323_200_000
+    # invented bids: (minute, bidder, price); the late one at minute 10 joins the first two rounds
+    deliveries = [[(0, "ann", 5.0), (20, "bo", 7.0), (20, None, 99.0)], [(10, "cy", 7.0)], [(31, "ann", 1.0), (31, "ann", 2.0)]]
+    expected = [[("ann", 5.0, None, 1), ("bo", 7.0, None, 1)], [("cy", 7.0, 7.0, 3)],
+                [("cy", 7.0, 7.0, 3), ("ann", 2.0, None, 1)]]
+    src, root, seq = os.path.join(scratch, "src"), os.path.join(scratch, "rounds"), 0
+    os.makedirs(src)
+    running = lambda: streams.start_rounds(table_stream(spark, src, "bids", glob="*.parquet"), root, available_now=False)
+    query = running()
+    try:
+        for i, (bids, rounds) in enumerate(zip(deliveries, expected)):
+            rows = [(seq + k, start + m * minute, who, "p", price, T0) for k, (m, who, price) in enumerate(bids)]
+            seq += len(rows)
+            spark.createDataFrame(rows, SCHEMAS["bids"]).coalesce(1).write.mode("append").parquet(src)
+            query.processAllAvailable()
+            found = streams.current_rounds(spark, root).orderBy("round_start").collect()
+            assert [(r["winner"], r["winning_price"], r["runner_up_price"], r["bidders"]) for r in found] == rounds
+            if i == 1:
+                query.stop()
+                query = running()
+    finally:
+        query.stop()

@@ -589,6 +589,120 @@ SELECT day, rn::INTEGER AS rank, bidder, bids, spend FROM (
 """
 
 
+def category_demand_curve(spark: SparkSession, data_dir: str, first: int = 0, last: int = 1_000) -> DataFrame:
+    """Per category and whole price level from ``first`` to ``last``: how many bidders would pay
+    at least that, by their highest bid on any catalogued product of the category.
+
+    Bidders are counted at the highest level they reach; a level's number is the sum of the
+    counts from there up, so the ranking sees one row per category and level only."""
+    b = bids(spark, data_dir, ["bidder", "product", "price"])
+    b = b.where(F.col("bidder").isNotNull() & F.col("price").isNotNull() & ~F.isnan("price"))
+    p = products(spark, data_dir, ["product", "category"])
+    limits = b.join(p, "product").groupBy("category", "bidder").agg(F.max("price").alias("top"))
+    reached = (limits.where(F.col("top") >= first)
+               .groupBy("category", F.floor(F.least("top", F.lit(float(last)))).alias("level"))
+               .agg(F.count(F.lit(1)).alias("n")))
+    levels = p.select("category").distinct().select("category", F.explode(F.sequence(
+        F.lit(first).cast("bigint"), F.lit(last).cast("bigint"))).alias("level"))
+    above = Window.partitionBy("category").orderBy(F.desc("level")).rowsBetween(Window.unboundedPreceding, 0)
+    return levels.join(reached, ["category", "level"], "left").select(
+        "category", "level", F.coalesce(F.sum("n").over(above), F.lit(0)).alias("bidders"))
+
+
+CATEGORY_DEMAND_CURVE_SQL = """
+WITH limits AS (
+  SELECT p.category, b.bidder, max(b.price) AS top FROM bids b JOIN products p ON b.product = p.product
+  WHERE b.bidder IS NOT NULL AND b.price IS NOT NULL AND NOT isnan(b.price) GROUP BY 1, 2),
+levels AS (SELECT category, level FROM (SELECT DISTINCT category FROM products), range(0, 1001) r(level))
+SELECT l.category, l.level, count(m.bidder)::BIGINT AS bidders
+FROM levels l LEFT JOIN limits m ON l.category = m.category AND m.top >= l.level GROUP BY 1, 2
+"""
+
+
+def product_also_bid(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """Per catalogued product, the ``n`` others whose bidders overlap most with its own: bidders
+    in common over bidders of either.
+
+    A bidder's products are listed once each, so a list is never longer than the catalogue, and
+    the pairs in it are counted inside the tasks before they are shuffled."""
+    b = bids(spark, data_dir, ["bidder", "product"]).where(F.col("bidder").isNotNull())
+    known = b.join(products(spark, data_dir, ["product"]).distinct(), "product", "left_semi")
+    lists = known.groupBy("bidder").agg(F.array_sort(F.collect_set("product")).alias("own"))
+    bidders = lists.select(F.explode("own").alias("product")).groupBy("product").agg(F.count(F.lit(1)).alias("n"))
+    first = lists.select("own", F.posexplode("own").alias("i", "product"))
+    pairs = (first.select("product", F.explode(F.slice("own", F.col("i") + 2, F.size("own"))).alias("other_product"))
+             .groupBy("product", "other_product").agg(F.count(F.lit(1)).alias("common_bidders")))
+    sized = (pairs.join(bidders.withColumnRenamed("n", "a"), "product")
+             .join(bidders.select(F.col("product").alias("other_product"), F.col("n").alias("b")), "other_product"))
+    similarity = F.col("common_bidders") / (F.col("a") + F.col("b") - F.col("common_bidders"))
+    either = F.explode(F.array(F.struct(F.col("product"), F.col("other_product")),
+                               F.struct(F.col("other_product").alias("product"), F.col("product").alias("other_product"))))
+    both = sized.select(either.alias("p"), "common_bidders", similarity.alias("similarity")).select(
+        "p.product", "p.other_product", "common_bidders", "similarity")
+    t = top_n(both, ["product"], [F.col("similarity").desc(), F.col("other_product")], n)
+    return t.select("product", F.col("rank").cast("int").alias("rank"), "other_product", "common_bidders", "similarity")
+
+
+PRODUCT_ALSO_BID_SQL = """
+WITH b AS (SELECT DISTINCT bidder, product FROM bids WHERE bidder IS NOT NULL AND product IN (SELECT product FROM products)),
+n AS (SELECT product, count(*) AS n FROM b GROUP BY 1),
+c AS (SELECT x.product, y.product AS other, count(*) AS common FROM b x JOIN b y ON x.bidder = y.bidder AND x.product <> y.product
+      GROUP BY 1, 2),
+s AS (SELECT c.*, common / (n.n + m.n - common)::DOUBLE AS similarity FROM c JOIN n ON n.product = c.product JOIN n m ON m.product = other)
+SELECT product, rn::INTEGER AS rank, other AS other_product, common::BIGINT AS common_bidders, similarity FROM (
+  SELECT *, row_number() OVER (PARTITION BY product ORDER BY similarity DESC, other) AS rn FROM s) WHERE rn <= 5
+"""
+
+
+# --------------------------------------------------------------------------- rounds
+
+def round_parts(b: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+    """Bids with a bidder and a price, reduced to one row per product, ``gap_ms``-wide bucket of
+    bid time and bidder: first and last time and the best bid.  Parts of several sets of bids
+    can be put together."""
+    b = b.where(F.col("bidder").isNotNull() & F.col("price").isNotNull() & ~F.isnan("price"))
+    best = F.struct("price", (-F.col("bid_time")).alias("neg_time"), (-F.col("bid_seq")).alias("neg_seq"))
+    return b.groupBy("product", epoch_ms_bucket("bid_time", gap_ms).alias("bucket"), "bidder").agg(
+        F.min("bid_time").alias("first"), F.max("bid_time").alias("last"), F.max(best).alias("best"))
+
+
+def rounds(parts: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+    """Rounds of bidding from ``round_parts``: a product's next round starts with a bid more than
+    ``gap_ms`` after the one before.  The bids of a bucket are closer than that, so only buckets
+    are put in order, whose number per product depends on the time span and not on its bids."""
+    in_order = Window.partitionBy("product").orderBy("bucket")
+    buckets = parts.groupBy("product", "bucket").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    opens = F.coalesce(F.col("first") - F.lag("last").over(in_order) > gap_ms, F.lit(True))
+    start = F.last(F.when(F.col("opens"), F.col("first")), ignorenulls=True).over(in_order)
+    buckets = buckets.withColumn("opens", opens).select("product", "bucket", start.alias("round"))
+    per_bidder = parts.join(buckets, ["product", "bucket"]).groupBy("product", "round", "bidder").agg(
+        F.max("last").alias("last"), F.max("best").alias("best"))
+    top = F.max(F.struct("best", "bidder")).alias("top")
+    found = per_bidder.groupBy("product", "round").agg(
+        F.max("last").alias("last"), F.count(F.lit(1)).alias("bidders"), top)
+    others = per_bidder.join(found.select("product", "round", F.col("top.bidder").alias("winner")), ["product", "round"])
+    runner_up = (others.where(F.col("bidder") != F.col("winner")).groupBy("product", "round")
+                 .agg(F.max("best.price").alias("runner_up_price")))
+    return found.join(runner_up, ["product", "round"], "left").select(
+        "product", F.timestamp_millis("round").alias("round_start"),
+        F.timestamp_millis(F.col("last") + gap_ms).alias("round_end"), "bidders", F.col("top.bidder").alias("winner"),
+        F.col("top.best.price").alias("winning_price"), "runner_up_price")
+
+
+AUCTION_ROUND_WINNERS_SQL = """
+WITH o AS (
+  SELECT *, CASE WHEN bid_time - lag(bid_time) OVER (PARTITION BY product ORDER BY bid_time) <= 600000 THEN 0 ELSE 1 END AS opens
+  FROM bids WHERE bidder IS NOT NULL AND price IS NOT NULL AND NOT isnan(price)),
+s AS (SELECT *, sum(opens) OVER (PARTITION BY product ORDER BY bid_time ROWS UNBOUNDED PRECEDING) AS r FROM o),
+w AS (SELECT product, r, min(bid_time) AS a, max(bid_time) AS z, count(DISTINCT bidder) AS bidders,
+             first(bidder ORDER BY price DESC, bid_time, bid_seq) AS winner, max(price) AS winning_price
+      FROM s GROUP BY 1, 2)
+SELECT w.product, make_timestamp(a * 1000) AS round_start, make_timestamp((z + 600000) * 1000) AS round_end,
+       bidders::BIGINT AS bidders, winner, winning_price, max(s.price) AS runner_up_price
+FROM w LEFT JOIN s ON s.product = w.product AND s.r = w.r AND s.bidder <> winner GROUP BY ALL
+"""
+
+
 # --------------------------------------------------------------------------- feed quality
 
 LATE_ARRIVAL_MS = 3_600_000

@@ -244,3 +244,57 @@ SELECT 'message' AS source, msg_value AS text FROM topic_messages WHERE msg_valu
 UNION ALL SELECT 'title', title FROM products
 UNION ALL SELECT 'label', label FROM categories
 """
+
+
+def room_keywords(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """Per room key, its ``n`` most characteristic words: frequent there, used in few other rooms.
+
+    The score is the word's uses in the room times the logarithm of all rooms over the rooms that
+    use it; words that every room uses are left out.  Copies of a record count once."""
+    m = chat_values(spark, data_dir).where(F.col("msg_key").isNotNull())
+    m = m.dropDuplicates(["topic", "kafka_partition", "msg_offset"])
+    uses = (m.select("msg_key", F.explode(ascii_words("msg_value")).alias("word"))
+            .groupBy("msg_key", "word").agg(F.count(F.lit(1)).alias("uses")))
+    rooms = uses.groupBy("word").agg(F.count(F.lit(1)).alias("rooms"))
+    all_rooms = uses.agg(F.count_distinct("msg_key")).scalar()
+    scored = (uses.join(rooms.withColumn("all_rooms", all_rooms).where("rooms < all_rooms"), "word")
+              .withColumn("score", F.round(F.col("uses") * F.log(F.col("all_rooms") / F.col("rooms")), 6)))
+    t = top_n(scored, ["msg_key"], [F.col("score").desc(), F.col("word")], n)
+    return t.select("msg_key", F.col("rank").cast("int").alias("rank"), "word", "uses", "rooms", "score")
+
+
+ROOM_KEYWORDS_SQL = """
+WITH words AS (
+  SELECT msg_key, unnest(regexp_extract_all(""" + FULL_LOWER_SQL + """, '[A-Za-z0-9_]+')) AS word
+  FROM (SELECT DISTINCT topic, kafka_partition, msg_offset, msg_key, msg_value FROM topic_messages)
+  WHERE topic = 'chat-lines' AND msg_key IS NOT NULL AND msg_value IS NOT NULL),
+u AS (SELECT msg_key, word, count(*) AS uses FROM words GROUP BY 1, 2),
+r AS (SELECT word, count(*) AS rooms FROM u GROUP BY 1),
+s AS (SELECT u.*, rooms, round(uses * ln((SELECT count(DISTINCT msg_key) FROM u) / rooms::DOUBLE), 6) AS score
+      FROM u JOIN r ON u.word = r.word WHERE rooms < (SELECT count(DISTINCT msg_key) FROM u))
+SELECT msg_key, rn::INTEGER AS rank, word, uses::BIGINT AS uses, rooms::BIGINT AS rooms, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY msg_key ORDER BY score DESC, word) AS rn FROM s) WHERE rn <= 5
+"""
+
+
+def room_burst_alerts(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """Minutes in which a room had far more messages than usual: over ``k`` standard deviations
+    above the mean of its minutes with messages.  Whole numbers decide, so nothing is rounded."""
+    minutes = message_ingestion_window_counts(spark, data_dir).where(F.col("msg_key").isNotNull())
+    exact = lambda c: F.col(c).cast("decimal(38,0)")
+    usual = minutes.groupBy("msg_key").agg(F.count(F.lit(1)).alias("m"), F.sum("messages").alias("s"),
+                                           F.sum(F.col("messages") * F.col("messages")).alias("q"))
+    above = exact("m") * exact("messages") - exact("s")
+    spread = exact("m") * exact("q") - exact("s") * exact("s")
+    return minutes.join(usual, "msg_key").where((above > 0) & (above * above > k * k * spread)).select(
+        "msg_key", "window_start", "messages", (F.col("s") / F.col("m")).alias("usual_rate"))
+
+
+ROOM_BURST_ALERTS_SQL = """
+WITH c AS (SELECT msg_key, make_timestamp(epoch_us(msg_time) // 60000000 * 60000000) AS window_start,
+                  count(*)::HUGEINT AS messages FROM topic_messages WHERE msg_key IS NOT NULL GROUP BY 1, 2),
+u AS (SELECT *, count(*) OVER w AS m, sum(messages) OVER w AS s, sum(messages * messages) OVER w AS q
+      FROM c WINDOW w AS (PARTITION BY msg_key))
+SELECT msg_key, window_start, messages::BIGINT AS messages, s::DOUBLE / m AS usual_rate
+FROM u WHERE m * messages > s AND (m * messages - s) * (m * messages - s) > 9 * (m * q - s * s)
+"""

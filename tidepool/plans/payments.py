@@ -111,3 +111,17 @@ def customer_totals(classified: DataFrame) -> DataFrame:
 
 def customer_paid_totals(spark: SparkSession, root: str) -> DataFrame:
     return customer_totals(classify(payment_lines(spark, root)))
+
+
+def refunds_due(payments: DataFrame) -> DataFrame:
+    """Per customer with payments booked more than once: how many payments, how many bookings
+    beyond the first, and the sum of those.  Bookings are the same payment if transaction,
+    customer, item and amount are equal, whichever file holds them."""
+    same = ["transaction_id", "customer_id", "item_id", "amount_paid"]
+    booked = payments.groupBy(*same).agg((F.count(F.lit(1)) - 1).alias("extra")).where("extra > 0")
+    return booked.groupBy("customer_id").agg(F.count(F.lit(1)).alias("repeated_payments"), F.sum("extra").alias("repeats"),
+                                             F.sum(F.col("amount_paid") * F.col("extra")).alias("refund_due"))
+
+
+def customer_refunds_due(spark: SparkSession, root: str) -> DataFrame:
+    return refunds_due(typed_payments(classify(payment_lines(spark, root))))

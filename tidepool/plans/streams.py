@@ -12,6 +12,7 @@ import hashlib
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tidepool.functions.text import ascii_words, jvm_tokens
 from tidepool.functions.time import timestamp_bucket
@@ -190,6 +191,31 @@ def bidder_sessions(spark: SparkSession, data_dir: str, max_files: int = 1, sour
                     F.col("events").alias("bids"), "total_price")
 
 
+def start_rounds(source: DataFrame, root: str, available_now: bool = True) -> StreamingQuery:
+    """Collect rounds of bidding from a stream of bids below ``root``: until the bids that have
+    arrived are read, or with ``available_now=False`` until the returned query is stopped.  A
+    later start with the same ``root`` goes on from there."""
+    return batch_folders(source, lambda batch, _: {"parts": auction.round_parts(batch)}, root, f"{root}/checkpoint",
+                         available_now=available_now)
+
+
+def current_rounds(spark: SparkSession, root: str) -> DataFrame:
+    """The rounds of all bids read so far, also while the stream runs: each micro-batch adds its
+    part of them, and a late bid may still join two rounds."""
+    bids = spark.createDataFrame([], SCHEMAS["bids"])
+    return auction.rounds(read_folders(spark, f"{root}/parts", auction.round_parts(bids).schema))
+
+
+def auction_round_winners(spark: SparkSession, data_dir: str, max_files: int = 1, source: str | None = None,
+                          glob: str | None = None, root: str | None = None) -> DataFrame:
+    """Per product, rounds of bidding that end after 10 quiet minutes, with the number of bidders,
+    the winner, the winning price and the best price of anyone else."""
+    src, _ = _feed(spark, data_dir, "bids", max_files, source, glob)
+    root = root or job_dir(spark, "auction_round_winners")
+    start_rounds(src, root)
+    return current_rounds(spark, root)
+
+
 # --------------------------------------------------------------------------- sensors
 
 def _sensor_feed(spark, data_dir, max_files, source, glob):

@@ -617,3 +617,43 @@ SELECT row_number() OVER (ORDER BY site.km ASC NULLS FIRST, sensor_id)::BIGINT A
        site.km AS km
 FROM sensors
 """
+
+
+QUARTERS_PER_DAY = 96
+
+
+def road_peak_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per road and UTC day with any cars: the busiest hour that starts on a quarter hour (the
+    earliest on a tie), its cars, and the peak-hour factor - those cars over four times the cars
+    of its busiest quarter hour.  Readings of negative counts are left out.
+
+    Readings are summed per sensor and quarter hour before they meet the catalogue."""
+    r = readings(spark, data_dir).where("car_count >= 0")
+    quarter = F.floor(F.unix_micros("received_at") / (15 * MINUTE_US))
+    r = r.groupBy("sensor_id", quarter.alias("quarter")).agg(F.sum("car_count").alias("cars"))
+    road = sensors(spark, data_dir).select("sensor_id", F.col("site.road").alias("road")).where("road IS NOT NULL")
+    q = r.join(road, "sensor_id").groupBy("road", "quarter").agg(F.sum("cars").alias("cars"))
+    day, of_day = F.floor(F.col("quarter") / QUARTERS_PER_DAY), F.pmod("quarter", F.lit(QUARTERS_PER_DAY))
+    # each quarter hour counts for the hours that hold it and lie within its day
+    starts = F.sequence(F.greatest(of_day - 3, F.lit(0)), F.least(of_day, F.lit(QUARTERS_PER_DAY - 4)))
+    hours = (q.select("road", day.alias("day"), F.explode(starts).alias("start"), "cars")
+             .groupBy("road", "day", "start").agg(F.sum("cars").alias("cars"), F.max("cars").alias("busiest")))
+    peak = hours.groupBy("road", "day").agg(
+        F.max(F.struct("cars", (-F.col("start")).alias("neg_start"), "busiest")).alias("p")).where("p.cars > 0")
+    return peak.select(
+        "road", F.date_from_unix_date(F.col("day").cast("int")).alias("day"),
+        F.timestamp_micros((F.col("day") * QUARTERS_PER_DAY - F.col("p.neg_start")) * 15 * MINUTE_US).alias("peak_start"),
+        F.col("p.cars").alias("car_count"), (F.col("p.cars") / (4 * F.col("p.busiest"))).alias("peak_hour_factor"))
+
+
+ROAD_PEAK_HOURS_SQL = _READINGS_SQL + """
+, q AS (SELECT s.site.road AS road, epoch_us(received_at) // 86400000000 AS day,
+               epoch_us(received_at) % 86400000000 // 900000000 AS quarter, sum(car_count) AS cars
+        FROM readings r JOIN sensors s ON r.sensor_id = s.sensor_id
+        WHERE car_count >= 0 AND s.site.road IS NOT NULL GROUP BY 1, 2, 3),
+h AS (SELECT road, day, start, sum(cars) AS cars, max(cars) AS busiest
+      FROM range(0, 93) r(start) JOIN q ON quarter BETWEEN start AND start + 3 GROUP BY 1, 2, 3)
+SELECT road, DATE '1970-01-01' + day::INTEGER AS day, make_timestamp(day * 86400000000 + start * 900000000) AS peak_start,
+       cars::BIGINT AS car_count, cars / (4.0 * busiest)::DOUBLE AS peak_hour_factor
+FROM (SELECT *, row_number() OVER (PARTITION BY road, day ORDER BY cars DESC, start) AS rn FROM h) WHERE rn = 1 AND cars > 0
+"""

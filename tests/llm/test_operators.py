@@ -18,6 +18,7 @@ from tidepool.llm.packing import best_fit, pack, plan
 from tidepool.llm.phrases import contamination
 from tidepool.llm.pseudonyms import pseudonymize
 from tidepool.llm.quality import quality_verdicts, text_statistics
+from tidepool.llm.queries import word_pieces
 from tidepool.llm.simhash import close_pairs, golay_keys, near_duplicates, one_of_each_group, simhash
 from tidepool.llm.urls import url_verdicts
 from tidepool.llm.warc import archive_files, read_warc, write_warc
@@ -260,6 +261,22 @@ def test_piece_counts_match_greedy_splitting(spark, docs):
         assert tuple(row)[1:4] == (len(counts), sum(c or 1 for c in counts), counts.count(0))
 
 
+def test_words_without_a_first_piece_start_with_the_bare_mark():
+    r = random.Random(6)
+    pieces = lambda: {"".join(r.choice("ab_") for _ in range(r.randint(1, 4))) for _ in range(8)} | {"_"}
+    for _ in range(60):
+        real = pieces()
+        counter = PieceCounter({p[1:] for p in real if p[0] == "_"}, real)
+        for _ in range(60):
+            word = "".join(r.choice("ab_") for _ in range(r.randint(1, 12)))
+            left, n = "_" + word, 0
+            while left and (fits := [p for p in real if left.startswith(p)]):
+                left, n = left[len(max(fits, key=len)):], n + 1
+            assert counter[word] == (0 if left else n)
+    counter = PieceCounter(*word_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")))
+    assert (counter["2024"], counter["ñ"], counter["the"]) == (5, 2, 1)
+
+
 def test_aliases_inherit_verdicts_and_allow_wins(spark):
     pages = [(1, "http://bad.net/x"), (2, "http://x.com/1"), (3, "http://x.com/2"), (4, "HTTP://Sub.Good.NET/en/a?b"),
              (5, "http://y.com/1"), (6, None), (7, "no scheme"), (8, "http://z.com"), (2, "http://x.com/1")]

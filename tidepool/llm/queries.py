@@ -77,13 +77,17 @@ def word_piece_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def word_pieces(model: str) -> tuple[set[str], set[str]]:
-    """The pieces of a sentencepiece model that start a word, and those that continue one."""
+    """The pieces of a sentencepiece model that start a word, without their mark "▁", and those that continue one.
+
+    The mark alone is a piece too, here an empty one.  A "▁" in the text itself can be met
+    anywhere in a word, so pieces with the mark also continue words.
+    """
     from sentencepiece import SentencePieceProcessor
 
     m = SentencePieceProcessor(model_file=model)
     real = [m.id_to_piece(i) for i in range(m.get_piece_size())
             if not (m.is_control(i) or m.is_unknown(i) or m.is_byte(i))]
-    return {p[1:] for p in real if p[0] == "▁"}, {p for p in real if p[0] != "▁"}
+    return {p[1:] for p in real if p[0] == "▁"}, set(real)
 
 
 def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,9 +26,10 @@ BYTES_AT_ONCE = 2 << 20
 class PieceCounter(dict):
     """Counts the greedy longest-match pieces of words; maps each word met to its count.
 
-    ``first`` are the pieces a word can start with, ``later`` those that continue it.  A word
-    that the pieces cannot make up, or one longer than ``max_chars``, is one unknown token: 0
-    stands for it here.
+    ``first`` are the pieces a word can start with, ``later`` those that continue it.  An empty
+    piece in ``first`` is a token that only marks the start of a word: it counts, and ``later``
+    pieces make up the whole word, where no other first piece fits.  A word that the pieces
+    cannot make up, or one longer than ``max_chars``, is one unknown token: 0 stands for it here.
     """
 
     def __init__(self, first: set[str], later: set[str], max_chars: int = 200) -> None:
@@ -48,6 +49,8 @@ class PieceCounter(dict):
                 piece[at] = True
         #: Where to go on if no edge fits (-1: nowhere), and how many pieces are complete by then.
         self.failure, self.popped = [-1] * len(piece), [0] * len(piece)
+        if "" in first:
+            self.failure[0], self.popped[0] = 1, 1
         todo = deque([0, 1])
         while todo:
             parent = todo.popleft()

@@ -277,6 +277,11 @@ def test_words_without_a_first_piece_start_with_the_bare_mark():
     assert (counter["2024"], counter["ñ"], counter["the"]) == (5, 2, 1)
 
 
+def test_long_words_are_counted_whole(spark):
+    texts = spark.createDataFrame([(1, "ab" * 3000 + " ab"), (2, "ab" * 3000 + "x")], "doc_id bigint, text string")
+    assert {tuple(r) for r in token_counts(texts, {"ab"}, {"a", "b"}).collect()} == {(1, 2, 6000, 0), (2, 1, 1, 1)}
+
+
 def test_aliases_inherit_verdicts_and_allow_wins(spark):
     pages = [(1, "http://bad.net/x"), (2, "http://x.com/1"), (3, "http://x.com/2"), (4, "HTTP://Sub.Good.NET/en/a?b"),
              (5, "http://y.com/1"), (6, None), (7, "no scheme"), (8, "http://z.com"), (2, "http://x.com/1")]

@@ -18,23 +18,23 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Words remembered by a Python worker, and bytes of text counted together.
+#: Words remembered by a Python worker, the longest of them, and bytes of text counted together.
 REMEMBERED = 200_000
+REMEMBERED_CHARS = 200
 BYTES_AT_ONCE = 2 << 20
 
 
 class PieceCounter(dict):
-    """Counts the greedy longest-match pieces of words; maps each word met to its count.
+    """Counts the greedy longest-match pieces of words; maps words to their counts.
 
     ``first`` are the pieces a word can start with, ``later`` those that continue it.  An empty
     piece in ``first`` is a token that only marks the start of a word: it counts, and ``later``
     pieces make up the whole word, where no other first piece fits.  A word that the pieces
-    cannot make up, or one longer than ``max_chars``, is one unknown token: 0 stands for it here.
+    cannot make up is one unknown token: 0 stands for it here.
     """
 
-    def __init__(self, first: set[str], later: set[str], max_chars: int = 200) -> None:
+    def __init__(self, first: set[str], later: set[str]) -> None:
         super().__init__()
-        self.max_chars = max_chars
         self.edges: list[dict[str, int]] = [{}, {}]  # node 0 starts a word, node 1 continues it
         piece = [False, False]
         for root, pieces in ((0, first), (1, later)):
@@ -67,14 +67,14 @@ class PieceCounter(dict):
                     self.failure[at], self.popped[at] = self.edges[back][c], popped
 
     def __missing__(self, word: str) -> int:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        self[word] = found = self._count(word)
+        found = self._count(word)
+        if len(word) <= REMEMBERED_CHARS:  # long words hardly recur, and many would fill the memory
+            if len(self) >= REMEMBERED:
+                self.clear()
+            self[word] = found
         return found
 
     def _count(self, word: str) -> int:
-        if len(word) > self.max_chars:
-            return 0
         at = pieces = 0
         for c in word:
             while c not in self.edges[at]:
@@ -91,7 +91,7 @@ class PieceCounter(dict):
         return pieces
 
 
-def token_counts(docs: DataFrame, first: set[str], later: set[str], max_chars: int = 200) -> DataFrame:
+def token_counts(docs: DataFrame, first: set[str], later: set[str]) -> DataFrame:
     """``(doc_id, n_words, n_tokens, n_unknown)`` for each row of ``docs``.
 
     Words are runs of anything but ASCII white space.  ``n_tokens`` counts an unknown word
@@ -112,7 +112,7 @@ def token_counts(docs: DataFrame, first: set[str], later: set[str], max_chars: i
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not made:
-            made.append(PieceCounter(*vocabulary.value, max_chars))
+            made.append(PieceCounter(*vocabulary.value))
         for batch in batches:
             texts = pc.fill_null(batch.column(1), "")
             size = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // BYTES_AT_ONCE

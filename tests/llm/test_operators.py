@@ -18,7 +18,7 @@ from tidepool.llm.packing import best_fit, pack, plan
 from tidepool.llm.phrases import contamination
 from tidepool.llm.pseudonyms import pseudonymize
 from tidepool.llm.quality import quality_verdicts, text_statistics
-from tidepool.llm.queries import word_pieces
+from tidepool.llm.queries import license_texts, source_licenses, word_pieces
 from tidepool.llm.simhash import close_pairs, golay_keys, near_duplicates, one_of_each_group, simhash
 from tidepool.llm.urls import url_verdicts
 from tidepool.llm.warc import archive_files, read_warc, write_warc
@@ -307,3 +307,18 @@ def test_files_inherit_the_nearest_directory_license(spark):
     assert {r["path"]: (r["license"], r["inherited_from"]) for r in found} == {
         "a/LICENSE": ("MIT", None), "a/b/COPYING.txt": ("Zlib", None), "a/x.c": ("MIT", "a"), "a/b/c/y.c": ("Zlib", "a/b"),
         "a/b/z.c": ("MIT", None), "q/w.c": (None, None), "top.c": (None, None), None: (None, None)}
+
+
+def test_standard_texts_and_headers_are_recognised(spark):
+    full = dict(license_texts())  # a licence's header comes before its full text
+    header = {name: text for name, text in reversed(license_texts()) if len(text.split()) < 250}
+    comment = lambda text: "".join(f" * {line}\n" for line in text.splitlines())
+    code = "int tide(int pool) { return pool + 1; }\n" * 40
+    files = [(f"{name}/LICENSE", "Copyright (c) 2020 Tide Pool\n\n" + text) for name, text in full.items()]
+    files += [(f"{name}/x.c", "/* Tide tables.\n" + comment(header[name]) + " */\n" + code) for name in header]
+    files += [("w/mit.py", "# Tide tables, written by the pool. Released under the\n# MIT License. See the docs for more.\n" + code),
+              ("MIT/src/y.c", code), ("w/none.c", code)]
+    found = {r["path"]: (r["license"], r["inherited_from"]) for r in
+             source_licenses(spark, spark.createDataFrame(files, "path string, text string")).collect()}
+    expected = {path: (path.split("/")[0], None) for path, _ in files}
+    assert found == expected | {"w/mit.py": ("MIT", None), "MIT/src/y.c": ("MIT", "MIT"), "w/none.c": (None, None)}

@@ -6,6 +6,7 @@ Each takes ``(spark, data_dir)`` and returns its full result over the whole tabl
 from __future__ import annotations
 
 import os
+from importlib.resources import files as package_files
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -111,5 +112,13 @@ def source_licenses(spark: SparkSession, files: DataFrame) -> DataFrame:
                ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
                ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
                ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license."),
-               ("MPL-2.0", "This file is subject to the terms of the Mozilla Public License, v. 2.0.")]
-    return file_licenses(files, inline_table(spark, notices, "license STRING, text STRING"))
+               ("MPL-2.0", "This file is subject to the terms of the Mozilla Public License, v. 2.0."),
+               ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+               ("AGPL-3.0", "GNU Affero General Public License Version 3, 19 November 2007")]
+    return file_licenses(files, inline_table(spark, notices + license_texts(), "license STRING, text STRING"))
+
+
+def license_texts() -> list[tuple[str, str]]:
+    """``(license, text)`` of the standard licence texts and file headers in ``license_texts``."""
+    texts = sorted((f.name, f.read_text("utf-8")) for f in package_files("tidepool.llm").joinpath("license_texts").iterdir())
+    return [(name.removesuffix(".txt").removesuffix(".header"), text) for name, text in texts]

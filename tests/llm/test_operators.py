@@ -148,10 +148,22 @@ def test_contamination_matches_a_plain_search(spark):
         expected[i] = (len(words), len(hit), len(found), hashlib.sha256(",".join(sorted(found)).encode()).hexdigest(), bool(hit))
     table = spark.createDataFrame(items, "item_id bigint, text string")
     assert {r[0]: tuple(r[1:]) for r in contamination(docs, table).collect()} == expected
+    assert {r[0]: tuple(r[1:-1]) for r in contamination(docs, table, with_near=True).collect()} == expected
     assert not contamination(docs, table.where("false")).where("contaminated").count()
     assert contamination(docs.where("false"), table).count() == 0
 
 
+def test_passages_with_changed_or_inserted_words_are_near_matches(spark):
+    item = [f"w{i}" for i in range(40)]
+    changed = ["other" if i % 8 == 7 else w for i, w in enumerate(item)]
+    longer = [x for i, w in enumerate(item) for x in ([w, "more"] if i % 8 == 7 else [w])]
+    texts = [["start", *changed, "end"], ["start", *longer, "end"], item, item[:6] + ["x"] * 30 + item[20:26], item[::-1], []]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id bigint, text string")
+    items = spark.createDataFrame([(7, " ".join(item)), (8, "not in any text")], "item_id bigint, text string")
+    found = {r["doc_id"]: (r["contaminated"], r["near_items"]) for r in contamination(docs, items, with_near=True).collect()}
+    assert found == {0: (False, "7"), 1: (False, "7"), 2: (True, "7"), 3: (False, ""), 4: (False, ""), 5: (False, "")}
+
+
 def test_pseudonyms_keep_formats_and_can_be_undone(spark):
     # invented numbers and addresses that belong to nobody
     rows = ["pay 4111 1111 1111 1111 now", "4111111111111112 fails its check digit", "call +1 (017) 555-7713.",

@@ -4,7 +4,9 @@ The index holds one posting (term, document, position) for each corpus word that
 benchmark item uses; other words can never be part of a match.  A phrase is looked up
 from its two rarest terms: positions of the rarest, less its place in the item, are
 candidate alignments of item and document, and those at which the second rarest stands
-where it should are checked against the postings of all the item's terms.  Everything is
+where it should are checked against the postings of all the item's terms.  Passages with changed or
+inserted words are found by proximity: shorter phrases give the alignments, around which the
+item's terms may stand a few positions off.  Everything is
 DataFrame operations, and every join is on a document and a position, or on a term of
 the small benchmark side, so no document and no term is gathered in one task.
 """
@@ -17,6 +19,9 @@ from pyspark.sql import functions as F
 from tidepool.llm.store import saved
 
 WINDOW_WORDS = 10
+#: A near match has so many words of an item in a row, and of ``NEAR_WORDS`` consecutive words all
+#: but ``NEAR_MISSING`` (fewer in shorter items) at most ``NEAR_SHIFT`` positions from their place.
+SEED_WORDS, NEAR_WORDS, NEAR_MISSING, NEAR_SHIFT = 5, 20, 3, 3
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: What identifies a row of the corpus: its id and a hash of its text, as ids may repeat or be null.
@@ -64,14 +69,9 @@ def _rarest(terms: DataFrame, counts: DataFrame, window: int) -> DataFrame:
         two["place"].alias("p2"), two["term_id"].alias("t2")).distinct()
 
 
-def find_phrases(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS) -> tuple[DataFrame, DataFrame]:
-    """Where runs of ``window`` consecutive words of an item occur in the corpus.
-
-    Returns the word count ``(doc, digest, n_words)`` of each row of ``docs``, and the
-    matches ``(doc, digest, item, first, last)``: the first and last position of each
-    maximal run of an item's words in a document.  An item with fewer words than
-    ``window`` has to occur as a whole; one without words never does.
-    """
+def index_items(docs: DataFrame, items: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The word count ``(doc, digest, n_words)`` of each row of ``docs``, the postings of the items'
+    words in them, and the words of the items with their ``term_id``."""
     terms = item_terms(items)
     vocabulary = saved(terms.select("term").union(docs.sparkSession.createDataFrame([("",)], "term string")).distinct()
                        .select("term", F.monotonically_increasing_id().alias("term_id")), "item-vocabulary")
@@ -79,8 +79,16 @@ def find_phrases(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS)
     terms = saved(terms.join(vocabulary, "term").drop("term"), "item-terms")
     index = saved(build_index(docs, vocabulary), "phrase-index")
     sizes = index.where(F.col("term_id") == end).select(*DOC, F.col("position").cast("bigint").alias("n_words"))
-    postings = index.where(F.col("term_id") != end)
+    return sizes, index.where(F.col("term_id") != end), terms
+
+
+def find_phrases(postings: DataFrame, terms: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+    """Where runs of ``window`` consecutive words of an item occur in the corpus.
 
+    Returns ``(doc, digest, item, size, shift, first, last)``: the first and last position of each
+    maximal run of an item's words in a document, and where the item would start.  An item with
+    fewer words than ``window`` has to occur as a whole; one without words never does.
+    """
     anchors = saved(_rarest(terms, postings.groupBy("term_id").agg(F.count(F.lit(1)).alias("n")), window), "item-anchors")
     first = (postings.join(anchors.withColumnRenamed("t1", "term_id"), "term_id")
              .select(*DOC, "item", (F.col("position") - F.col("p1")).alias("shift"), "p2",
@@ -99,11 +107,29 @@ def find_phrases(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS)
                .groupBy(*DOC, "item", "shift", "run")
                .agg(F.min("position").alias("first"), F.max("position").alias("last"), F.max("size").alias("size"))
                .where(F.col("last") - F.col("first") + 1 >= F.least("size", F.lit(window)))
-               .select(*DOC, F.col("item.item").alias("item"), "first", "last"))
-    return sizes, matches
+               .select(*DOC, "item", "size", "shift", "first", "last"))
+    return matches
+
 
+def find_near(postings: DataFrame, terms: DataFrame, runs: DataFrame) -> DataFrame:
+    """``(doc, digest, item)``: items of which a passage occurs in a document with few words changed or inserted.
 
-def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+    ``runs`` are the phrases of ``SEED_WORDS`` words.
+    """
+    seeds = saved(runs.select(*DOC, "item", "shift").distinct(), "near-seeds")
+    off = F.explode(F.sequence(F.lit(-NEAR_SHIFT), F.lit(NEAR_SHIFT)))
+    wanted = (seeds.join(terms, "item").withColumn("off", off)
+              .select(*DOC, "item", "shift", "place", "size", "term_id", (F.col("shift") + F.col("place") + F.col("off")).alias("position")))
+    near = postings.join(seeds.select(*DOC).distinct(), DOC, "left_semi")
+    met = (wanted.join(near, [*DOC, "position", "term_id"], "left_semi")
+           .select(*DOC, "item", "shift", "place", "size").distinct())
+    ahead = Window.partitionBy(*DOC, "item", "shift").orderBy("place").rangeBetween(0, NEAR_WORDS - 1)
+    size = F.least("size", F.lit(NEAR_WORDS))
+    enough = size - F.floor(size * NEAR_MISSING / NEAR_WORDS)
+    return met.withColumn("n", F.count(F.lit(1)).over(ahead)).where(F.col("n") >= enough).select(*DOC, "item").distinct()
+
+
+def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS, with_near: bool = False) -> DataFrame:
     """How much of each row of ``docs`` is benchmark text.
 
     Columns: ``doc_id``; ``n_words``; ``n_hit``, its words inside an occurrence of ``window``
@@ -111,9 +137,15 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS)
     their sorted, comma-joined ids; ``contaminated``.  Null and empty texts have no words and
     are clean.  Items that share an id count once; an item with a null id counts as a hit
     but not among the items.
+
+    ``with_near`` adds ``near_items``: the sorted, comma-joined ids of the items of which a passage
+    occurs with few words changed or inserted, or none.  The other columns are of exact matches only.
     """
-    sizes, matches = find_phrases(docs, items, window)
-    matches = saved(matches, "phrase-matches")
+    sizes, postings, terms = index_items(docs, items)
+    # the long runs are among the short ones, so one search finds both
+    runs = saved(find_phrases(postings, terms, min(window, SEED_WORDS) if with_near else window), "phrase-matches")
+    long = F.col("last") - F.col("first") + 1
+    matches = runs.where(long >= F.least("size", F.lit(window))).select(*DOC, F.col("item.item").alias("item"), "first", "last")
     reach = F.max("last").over(Window.partitionBy(*DOC).orderBy("first", "last")
                                .rowsBetween(Window.unboundedPreceding, -1))
     hits = (matches.select(*DOC, "first", "last").distinct()
@@ -121,9 +153,13 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS)
             .groupBy(*DOC).agg(F.sum("new").alias("n_hit")))
     found = matches.groupBy(*DOC).agg(F.array_sort(F.collect_set("item")).alias("items"))
     found = saved(hits.join(found, DOC), "contaminated")
-    return sizes.join(found, DOC, "left").select(
+    result, near = sizes.join(found, DOC, "left"), []
+    if with_near:
+        close = find_near(postings, terms, runs.where(long >= F.least("size", F.lit(SEED_WORDS)))).groupBy(*DOC).agg(F.array_sort(F.collect_set("item.item")).alias("near"))
+        result, near = result.join(saved(close, "near-items"), DOC, "left"), [F.concat_ws(",", "near").alias("near_items")]
+    return result.select(
         F.when(F.col("doc") != -(1 << 63), F.col("doc")).alias("doc_id"), "n_words",
         F.coalesce("n_hit", F.lit(0)).cast("bigint").alias("n_hit"),
         F.size(F.coalesce("items", F.array())).cast("bigint").alias("n_items"),
         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
-        F.col("n_hit").isNotNull().alias("contaminated"))
+        F.col("n_hit").isNotNull().alias("contaminated"), *near)

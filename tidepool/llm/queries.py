@@ -61,9 +61,9 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of every document is text of benchmark items."""
+    """How much of every document is text of benchmark items, and which items it nearly repeats."""
     return contamination(read_table(spark, data_dir, "documents", ["doc_id", "text"]),
-                         read_table(spark, data_dir, "benchmark", ["item_id", "text"]))
+                         read_table(spark, data_dir, "benchmark", ["item_id", "text"]), with_near=True)
 
 
 def token_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -103,6 +103,7 @@ def tight_edits(marks: str) -> Iterator[tuple[str, int]]:
 def _edit_blocks(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Rows ``(conv, parts)`` to rows ``(conv, block, edits, counts...)``, the edits of turns separated by spaces."""
     for pdf in batches:
+        rows = []
         for conv, parts in zip(pdf["conv"], pdf["parts"]):
             marks = "".join(parts)
             edits, before, n = tight_edits(marks), "", len(marks) // 2
@@ -118,7 +119,12 @@ def _edit_blocks(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                         for name in COUNTS[:3]:
                             counts[name] += name[0] == fault
                         before = role
-                yield pd.DataFrame([{"conv": conv, "block": block, "edits": " ".join(found)} | counts])
+                rows.append({"conv": conv, "block": block, "edits": " ".join(found)} | counts)
+                if len(rows) == 1000:
+                    yield pd.DataFrame(rows)
+                    rows = []
+        if rows:
+            yield pd.DataFrame(rows)
 
 
 def marked_turns(turns: DataFrame) -> DataFrame:
@@ -146,7 +152,9 @@ def find_edits(marked: DataFrame) -> DataFrame:
     joined = lambda c: F.array_join(F.transform(F.array_sort(c), lambda x: x["marks"]), "")
     parts = (marked.groupBy("conv", block).agg(joined(F.collect_list(F.struct("place", "marks"))).alias("marks"))
              .groupBy("conv").agg(F.transform(F.array_sort(F.collect_list(F.struct("block", "marks"))), lambda x: x["marks"]).alias("parts")))
-    return parts.mapInPandas(_edit_blocks, "conv bigint, block bigint, edits string, " + ", ".join(c + " bigint" for c in COUNTS))
+    # marks are short for the work they make, so their size must not decide how many tasks share it
+    tasks = int(marked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return parts.repartition(tasks, "conv").mapInPandas(_edit_blocks, "conv bigint, block bigint, edits string, " + ", ".join(c + " bigint" for c in COUNTS))
 
 
 def repaired_turns(marked: DataFrame, edits: DataFrame) -> DataFrame:

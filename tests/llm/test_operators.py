@@ -164,6 +164,33 @@ def test_passages_with_changed_or_inserted_words_are_near_matches(spark):
     assert found == {0: (False, "7"), 1: (False, "7"), 2: (True, "7"), 3: (False, ""), 4: (False, ""), 5: (False, "")}
 
 
+def test_near_matches_are_those_of_a_plain_search(spark):
+    r = random.Random(8)
+    split = lambda: [r.choice("abcdefgh") + str(r.randint(0, 9)) for _ in range(r.choice([1, 4, 12, 30]))]
+    items, texts = [split() for _ in range(12)], []
+    for _ in range(150):  # passages with some words changed, dropped or put in
+        text = split()
+        for w in r.choice(items):
+            text += r.choice([[w]] * 12 + [["x"], [], [w, "y"]])
+        texts.append(text + split())
+
+    def near(item, text):
+        for seed in range(-len(item), len(text)):
+            same = [0 <= seed + k < len(text) and text[seed + k] == w for k, w in enumerate(item)]
+            run = min(5, len(item))
+            if any(all(same[k:k + run]) for k in range(len(item) - run + 1)):
+                met = [w in text[max(0, seed + k - 3):max(0, seed + k + 4)] for k, w in enumerate(item)]
+                size = min(20, len(item))
+                if any(sum(met[k:k + size]) >= size - size * 3 // 20 for k in range(len(item))):
+                    return True
+        return False
+
+    table = lambda rows, name: spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(rows)], f"{name} bigint, text string")
+    got = {x["doc_id"]: x["near_items"] for x in contamination(table(texts, "doc_id"), table(items, "item_id"), with_near=True).collect()}
+    want = {i: ",".join(sorted(str(k) for k, item in enumerate(items) if near(item, t))) for i, t in enumerate(texts)}
+    assert got == want and 50 < sum(map(bool, want.values())) < 150
+
+
 def test_pseudonyms_keep_formats_and_can_be_undone(spark):
     # invented numbers and addresses that belong to nobody
     rows = ["pay 4111 1111 1111 1111 now", "4111111111111112 fails its check digit", "call +1 (017) 555-7713.",

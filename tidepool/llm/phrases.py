@@ -1,14 +1,14 @@
 """Benchmark passages in a corpus, found through a positional inverted index.
 
 The index holds one posting (term, document, position) for each corpus word that a
-benchmark item uses; other words can never be part of a match.  A phrase is looked up
-from its two rarest terms: positions of the rarest, less its place in the item, are
-candidate alignments of item and document, and those at which the second rarest stands
-where it should are checked against the postings of all the item's terms.  Passages with changed or
-inserted words are found by proximity: shorter phrases give the alignments, around which the
-item's terms may stand a few positions off.  Everything is
-DataFrame operations, and every join is on a document and a position, or on a term of
-the small benchmark side, so no document and no term is gathered in one task.
+benchmark item uses; other words can never be part of a match.  A passage is looked up from
+its rarest terms.  A posting of one, less the term's place in the item, tells where the item
+would start; documents in which two such terms agree on that, give or take a few words,
+are candidates.  There the postings of all the item's terms are compared: in a row for exact
+matches, and with a few of them changed or moved for near ones.
+
+Common words are looked at only in candidates, so what Spark shuffles is small beside the
+corpus.  Everything is DataFrame operations, and no document and no term is gathered in one task.
 """
 
 from __future__ import annotations
@@ -24,8 +24,8 @@ WINDOW_WORDS = 10
 SEED_WORDS, NEAR_WORDS, NEAR_MISSING, NEAR_SHIFT = 5, 20, 3, 3
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-#: What identifies a row of the corpus: its id and a hash of its text, as ids may repeat or be null.
-DOC = ["doc", "digest"]
+#: Two words of a near match differ by at most twice ``NEAR_SHIFT`` in where they put its start.
+BAND = 2 * NEAR_SHIFT + 1
 
 
 def words(text: Column) -> Column:
@@ -33,100 +33,85 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(F.translate(F.coalesce(text, F.lit("")), UPPER, LOWER), BETWEEN_WORDS), "")
 
 
-def item_terms(items: DataFrame) -> DataFrame:
-    """``(item, place, term, size)``: each word of each item with its place and the item's word count."""
-    listed = items.select(F.col("item_id").cast("string").alias("item"), words(F.col("text")).alias("w"))
-    # texts that share an id stay apart: a phrase must lie in one of them
-    listed = listed.select(F.struct("item", F.xxhash64("w").alias("digest")).alias("item"), "w").distinct()
-    return listed.select("item", F.size("w").alias("size"), F.posexplode("w").alias("place", "term"))
+def item_words(items: DataFrame) -> DataFrame:
+    """``(item, item_id, w)``: the numbered items with their words.  Texts that share an id stay apart,
+    as a phrase must lie in one of them."""
+    listed = items.select(F.col("item_id").cast("string").alias("item_id"), words(F.col("text")).alias("w")).distinct()
+    return saved(listed.select(F.monotonically_increasing_id().alias("item"), "item_id", "w"), "item-words")
 
 
 def build_index(docs: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Postings ``(doc, digest, position, term_id)`` of the corpus words in ``vocabulary(term,
-    term_id)``.  The empty term stands for the end of a document, so the posting of its
-    ``term_id`` gives each document's word count, also of texts without words."""
-    d = docs.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(-(1 << 63)).cast("bigint")).alias("doc"),
-                    F.xxhash64("doc_id", "text").alias("digest"),
+    """Postings ``(row, position, term_id, doc_id)`` of the corpus words in ``vocabulary(term, term_id)``.
+
+    ``row`` numbers the rows of ``docs``, as ids may repeat or be null.  The empty term stands for the end
+    of a document: its posting gives the word count, also of texts without words, and alone has the ``doc_id``.
+    """
+    d = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("bigint").alias("doc_id"),
                     F.concat(words(F.col("text").cast("string")), F.array(F.lit(""))).alias("w"))
-    return d.select(*DOC, F.posexplode("w").alias("position", "term")).join(vocabulary, "term").drop("term")
+    return (d.select("row", "doc_id", F.posexplode("w").alias("position", "term")).join(vocabulary, "term")
+            .select("row", "position", "term_id", F.when(F.col("term") == "", F.col("doc_id")).alias("doc_id")))
 
 
-def _rarest(terms: DataFrame, counts: DataFrame, window: int) -> DataFrame:
-    """``(item, start, p1, t1, p2, t2)`` per window: places and terms of its two rarest words
-    (one word twice if it has but one).  Windows with a word that the corpus lacks are left out."""
-    known = terms.join(counts, "term_id", "left")
-    per_item = known.groupBy("item").agg(F.array_sort(F.collect_list(
-        F.struct("place", F.coalesce("n", F.lit(0)).alias("n"), "term_id"))).alias("w"))
-    size = F.least(F.size("w"), F.lit(window))
-    starts = per_item.select("item", "w", size.alias("size"),
-                             F.explode(F.sequence(F.lit(1), F.size("w") - size + 1)).alias("at"))
-    ranked = starts.select("item", F.array_sort(F.transform(
-        F.slice("w", F.col("at"), F.col("size")),
-        lambda x: F.struct(x["n"].alias("n"), x["place"].alias("place"), x["term_id"].alias("term_id")))).alias("r"))
-    one, two = F.col("r")[0], F.coalesce(F.get("r", F.lit(1)), F.col("r")[0])
-    return ranked.where(one["n"] > 0).select(
-        "item", one["place"].alias("p1"), one["term_id"].alias("t1"),
-        two["place"].alias("p2"), two["term_id"].alias("t2")).distinct()
-
-
-def index_items(docs: DataFrame, items: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The word count ``(doc, digest, n_words)`` of each row of ``docs``, the postings of the items'
-    words in them, and the words of the items with their ``term_id``."""
-    terms = item_terms(items)
-    vocabulary = saved(terms.select("term").union(docs.sparkSession.createDataFrame([("",)], "term string")).distinct()
+def index_items(docs: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The word count ``(row, doc_id, n_words)`` of each row of ``docs``, the postings of the items'
+    words in them, and the words ``(item, size, place, term_id)`` of the items."""
+    terms = listed.select("item", F.size("w").alias("size"), F.posexplode("w").alias("place", "term"))
+    end = docs.sparkSession.createDataFrame([("",)], "term string")
+    vocabulary = saved(terms.select("term").union(end).distinct()
                        .select("term", F.monotonically_increasing_id().alias("term_id")), "item-vocabulary")
-    end = vocabulary.where("term = ''").first()["term_id"]
-    terms = saved(terms.join(vocabulary, "term").drop("term"), "item-terms")
+    end_id = vocabulary.where("term = ''").first()["term_id"]
     index = saved(build_index(docs, vocabulary), "phrase-index")
-    sizes = index.where(F.col("term_id") == end).select(*DOC, F.col("position").cast("bigint").alias("n_words"))
-    return sizes, index.where(F.col("term_id") != end), terms
-
+    sizes = index.where(F.col("term_id") == end_id).select("row", "doc_id", F.col("position").cast("bigint").alias("n_words"))
+    postings = index.where(F.col("term_id") != end_id).drop("doc_id")
+    return sizes, postings, saved(terms.join(vocabulary, "term").drop("term"), "item-terms")
 
-def find_phrases(postings: DataFrame, terms: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """Where runs of ``window`` consecutive words of an item occur in the corpus.
 
-    Returns ``(doc, digest, item, size, shift, first, last)``: the first and last position of each
-    maximal run of an item's words in a document, and where the item would start.  An item with
-    fewer words than ``window`` has to occur as a whole; one without words never does.
-    """
-    anchors = saved(_rarest(terms, postings.groupBy("term_id").agg(F.count(F.lit(1)).alias("n")), window), "item-anchors")
-    first = (postings.join(anchors.withColumnRenamed("t1", "term_id"), "term_id")
-             .select(*DOC, "item", (F.col("position") - F.col("p1")).alias("shift"), "p2",
-                     (F.col("position") - F.col("p1") + F.col("p2")).alias("position"), F.col("t2").alias("term_id")))
-    second = postings.join(anchors.select(F.col("t2").alias("term_id")).distinct(), "term_id", "left_semi")
-    aligned = saved(first.join(second, [*DOC, "position", "term_id"], "left_semi")
-                    .select(*DOC, "item", "shift").distinct(), "phrase-alignments")
-
-    # all words of the aligned items where the documents should have them
-    wanted = aligned.join(terms, "item").select(*DOC, "item", "shift", "place", "size", "term_id",
-                                                (F.col("shift") + F.col("place")).alias("position"))
-    near = postings.join(aligned.select(*DOC).distinct(), DOC, "left_semi")
-    met = wanted.join(near, [*DOC, "position", "term_id"], "left_semi")
-    run = Window.partitionBy(*DOC, "item", "shift").orderBy("place")
-    matches = (met.withColumn("run", F.col("place") - F.dense_rank().over(run))
-               .groupBy(*DOC, "item", "shift", "run")
-               .agg(F.min("position").alias("first"), F.max("position").alias("last"), F.max("size").alias("size"))
-               .where(F.col("last") - F.col("first") + 1 >= F.least("size", F.lit(window)))
-               .select(*DOC, "item", "size", "shift", "first", "last"))
-    return matches
-
-
-def find_near(postings: DataFrame, terms: DataFrame, runs: DataFrame) -> DataFrame:
-    """``(doc, digest, item)``: items of which a passage occurs in a document with few words changed or inserted.
-
-    ``runs`` are the phrases of ``SEED_WORDS`` words.
-    """
-    seeds = saved(runs.select(*DOC, "item", "shift").distinct(), "near-seeds")
-    off = F.explode(F.sequence(F.lit(-NEAR_SHIFT), F.lit(NEAR_SHIFT)))
-    wanted = (seeds.join(terms, "item").withColumn("off", off)
-              .select(*DOC, "item", "shift", "place", "size", "term_id", (F.col("shift") + F.col("place") + F.col("off")).alias("position")))
-    near = postings.join(seeds.select(*DOC).distinct(), DOC, "left_semi")
-    met = (wanted.join(near, [*DOC, "position", "term_id"], "left_semi")
-           .select(*DOC, "item", "shift", "place", "size").distinct())
-    ahead = Window.partitionBy(*DOC, "item", "shift").orderBy("place").rangeBetween(0, NEAR_WORDS - 1)
+def rarest(terms: DataFrame, counts: DataFrame, window: int, n: int) -> DataFrame:
+    """``(item, size, place, term_id)``: the words that are among the ``n`` rarest of some ``window`` consecutive ones."""
+    listed = terms.join(counts, "term_id", "left").groupBy("item", "size").agg(F.array_sort(F.collect_list(
+        F.struct("place", F.coalesce("n", F.lit(0)).alias("n"), "term_id"))).alias("w"))
+    length = F.least(F.col("size"), F.lit(window))
+    starts = listed.select("item", "size", "w", length.alias("length"), F.explode(F.sequence(F.lit(1), F.col("size") - length + 1)).alias("at"))
+    by_count = F.array_sort(F.transform(F.slice("w", F.col("at"), F.col("length")), lambda x: F.struct(x["n"], x["place"], x["term_id"])))
+    return starts.select("item", "size", F.explode(F.slice(by_count, 1, n)).alias("r")).select("item", "size", "r.place", "r.term_id").distinct()
+
+
+def candidates(postings: DataFrame, marks: DataFrame) -> DataFrame:
+    """``(row, item, band)``: where two of the words in ``marks`` (the only one of items of one word)
+    put the start of the item within ``BAND`` positions: from ``(band - 1) * BAND`` to ``(band + 1) * BAND - 1``."""
+    band = F.floor((F.col("position") - F.col("place")) / BAND)
+    near = postings.join(marks, "term_id").select("row", "item", "size", "place", F.explode(F.array(band, band + 1)).alias("band"))
+    return (near.groupBy("row", "item", "band").agg(F.min("place").alias("a"), F.max("place").alias("z"), F.max("size").alias("size"))
+            .where("a < z or size = 1").select("row", "item", "band"))
+
+
+def met_words(postings: DataFrame, terms: DataFrame, where: DataFrame) -> DataFrame:
+    """``(row, item, size, place, shift)``: words of the items that stand in the documents at or near the
+    candidate places ``where``; ``shift`` is the position at which the item would start."""
+    near = postings.join(where.select("row").distinct(), "row", "left_semi")
+    shift = F.col("position") - F.col("place")
+    met = near.join(where.join(terms, "item"), ["row", "term_id"])
+    return (met.where(shift.between((F.col("band") - 2) * BAND, (F.col("band") + 2) * BAND))
+            .select("row", "item", "size", "place", shift.alias("shift")).distinct())
+
+
+def find_runs(met: DataFrame) -> DataFrame:
+    """``(row, item, size, shift, first, last)``: the positions of each maximal run of an item's words in a document."""
+    order = Window.partitionBy("row", "item", "shift").orderBy("place")
+    return (met.withColumn("run", F.col("place") - F.row_number().over(order)).groupBy("row", "item", "shift", "run")
+            .agg(F.max("size").alias("size"), (F.min("place") + F.col("shift")).alias("first"), (F.max("place") + F.col("shift")).alias("last"))
+            .drop("run"))
+
+
+def find_near(met: DataFrame, seeds: DataFrame) -> DataFrame:
+    """``(row, item)``: items of which a passage occurs with few words changed or inserted, around one of the
+    runs ``seeds``."""
+    words_near = met.join(seeds.select("row", "item", F.col("shift").alias("seed")).distinct(), ["row", "item"])
+    words_near = words_near.where(F.abs(F.col("shift") - F.col("seed")) <= NEAR_SHIFT).select("row", "item", "seed", "size", "place").distinct()
+    ahead = Window.partitionBy("row", "item", "seed").orderBy("place").rangeBetween(0, NEAR_WORDS - 1)
     size = F.least("size", F.lit(NEAR_WORDS))
     enough = size - F.floor(size * NEAR_MISSING / NEAR_WORDS)
-    return met.withColumn("n", F.count(F.lit(1)).over(ahead)).where(F.col("n") >= enough).select(*DOC, "item").distinct()
+    return words_near.withColumn("n", F.count(F.lit(1)).over(ahead)).where(F.col("n") >= enough).select("row", "item").distinct()
 
 
 def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS, with_near: bool = False) -> DataFrame:
@@ -134,32 +119,37 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS,
 
     Columns: ``doc_id``; ``n_words``; ``n_hit``, its words inside an occurrence of ``window``
     consecutive item words; ``n_items``, the items these come from; ``items_sha256``, a digest of
-    their sorted, comma-joined ids; ``contaminated``.  Null and empty texts have no words and
-    are clean.  Items that share an id count once; an item with a null id counts as a hit
-    but not among the items.
+    their sorted, comma-joined ids; ``contaminated``.  An item with fewer words than ``window`` has to
+    occur as a whole.  Null and empty texts have no words and are clean.  Items that share an id
+    count once; an item with a null id counts as a hit but not among the items.
 
     ``with_near`` adds ``near_items``: the sorted, comma-joined ids of the items of which a passage
     occurs with few words changed or inserted, or none.  The other columns are of exact matches only.
     """
-    sizes, postings, terms = index_items(docs, items)
-    # the long runs are among the short ones, so one search finds both
-    runs = saved(find_phrases(postings, terms, min(window, SEED_WORDS) if with_near else window), "phrase-matches")
-    long = F.col("last") - F.col("first") + 1
-    matches = runs.where(long >= F.least("size", F.lit(window))).select(*DOC, F.col("item.item").alias("item"), "first", "last")
-    reach = F.max("last").over(Window.partitionBy(*DOC).orderBy("first", "last")
-                               .rowsBetween(Window.unboundedPreceding, -1))
-    hits = (matches.select(*DOC, "first", "last").distinct()
+    listed = item_words(items)
+    sizes, postings, terms = index_items(docs, listed)
+    counts = saved(postings.groupBy("term_id").agg(F.count(F.lit(1)).alias("n")), "term-counts")
+    marks = rarest(terms, counts, window, 2)
+    if with_near:  # of so many words, two are left when the allowed number is missing
+        marks = marks.union(rarest(terms, counts, NEAR_WORDS, NEAR_MISSING + 2)).distinct()
+    where = saved(candidates(postings, saved(marks, "item-marks")), "passage-candidates")
+    met = saved(met_words(postings, terms, where), "passage-words")
+    runs = saved(find_runs(met), "passage-runs")
+    long = lambda words: F.col("last") - F.col("first") + 1 >= F.least("size", F.lit(words))
+
+    ids = listed.select("item", "item_id")
+    matches = runs.where(long(window))
+    reach = F.max("last").over(Window.partitionBy("row").orderBy("first", "last").rowsBetween(Window.unboundedPreceding, -1))
+    hits = (matches.select("row", "first", "last").distinct()
             .withColumn("new", F.greatest(F.lit(0), F.col("last") - F.greatest(F.col("first") - 1, F.coalesce(reach, F.lit(-1)))))
-            .groupBy(*DOC).agg(F.sum("new").alias("n_hit")))
-    found = matches.groupBy(*DOC).agg(F.array_sort(F.collect_set("item")).alias("items"))
-    found = saved(hits.join(found, DOC), "contaminated")
-    result, near = sizes.join(found, DOC, "left"), []
+            .groupBy("row").agg(F.sum("new").alias("n_hit")))
+    found = matches.join(ids, "item").groupBy("row").agg(F.array_sort(F.collect_set("item_id")).alias("items"))
+    result, near = sizes.join(saved(hits.join(found, "row"), "contaminated"), "row", "left"), []
     if with_near:
-        close = find_near(postings, terms, runs.where(long >= F.least("size", F.lit(SEED_WORDS)))).groupBy(*DOC).agg(F.array_sort(F.collect_set("item.item")).alias("near"))
-        result, near = result.join(saved(close, "near-items"), DOC, "left"), [F.concat_ws(",", "near").alias("near_items")]
+        close = find_near(met, runs.where(long(SEED_WORDS))).join(ids, "item").groupBy("row").agg(F.array_sort(F.collect_set("item_id")).alias("near"))
+        result, near = result.join(saved(close, "near-items"), "row", "left"), [F.concat_ws(",", "near").alias("near_items")]
     return result.select(
-        F.when(F.col("doc") != -(1 << 63), F.col("doc")).alias("doc_id"), "n_words",
-        F.coalesce("n_hit", F.lit(0)).cast("bigint").alias("n_hit"),
+        "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("bigint").alias("n_hit"),
         F.size(F.coalesce("items", F.array())).cast("bigint").alias("n_items"),
         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
         F.col("n_hit").isNotNull().alias("contaminated"), *near)

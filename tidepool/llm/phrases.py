@@ -88,9 +88,9 @@ def candidates(postings: DataFrame, marks: DataFrame) -> DataFrame:
 def met_words(postings: DataFrame, terms: DataFrame, where: DataFrame) -> DataFrame:
     """``(row, item, size, place, shift)``: words of the items that stand in the documents at or near the
     candidate places ``where``; ``shift`` is the position at which the item would start."""
-    near = postings.join(where.select("row").distinct(), "row", "left_semi")
     shift = F.col("position") - F.col("place")
-    met = near.join(where.join(terms, "item"), ["row", "term_id"])
+    # both sides grow with the corpus, so the join is the same at every size
+    met = postings.hint("merge").join(where.join(terms, "item"), ["row", "term_id"])
     return (met.where(shift.between((F.col("band") - 2) * BAND, (F.col("band") + 2) * BAND))
             .select("row", "item", "size", "place", shift.alias("shift")).distinct())
 

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tidepool.operators import joins
 from tidepool.operators.joins import cogroup, cross_pairs, first_match_lookup, hinted_join, outer_join_with_defaults
 
 
@@ -69,6 +70,21 @@ def test_cross_pairs_give_the_whole_product(spark):
     a = spark.range(3).withColumnRenamed("id", "l")
     b = spark.range(4).withColumnRenamed("id", "r")
     assert cross_pairs(a, b).distinct().count() == 12
+    same = spark.createDataFrame([(1,), (1,), (None,)], "l int")
+    assert cross_pairs(same, b).count() == 12
+
+
+@pytest.mark.parametrize("small", ["left", "right"])
+def test_a_small_side_is_shipped_to_every_task(spark, monkeypatch, small):
+    a, b = spark.range(30).toDF("l"), spark.range(40).toDF("r")
+    plan = lambda df: df._jdf.queryExecution().executedPlan().toString()
+    declared = cross_pairs(a, b, small=small)
+    assert "BroadcastNestedLoopJoin Build" + small.capitalize() in plan(declared) and declared.distinct().count() == 1200
+    monkeypatch.setattr(joins, "SMALL_ROWS", 20)  # now neither side is small
+    grid = cross_pairs(a, b, small=small)
+    assert "SortMergeJoin" in plan(grid) and "Broadcast" not in plan(grid) and grid.distinct().count() == 1200
+    with pytest.raises(ValueError):
+        cross_pairs(a, b, small="middle")
 
 
 @pytest.mark.parametrize("how,strategy", [("left", "broadcast second"), ("left", "hash second"),

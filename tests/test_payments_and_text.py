@@ -5,6 +5,7 @@ import os
 
 import pytest
 
+import compare as C
 from tidepool.plans import payments as P
 from tidepool.plans import streams as S
 from tidepool.streaming.sources import decode_kafka, kafka_options
@@ -99,3 +100,19 @@ def test_repeated_bookings_are_owed_back(spark):
             ("t3", 2, 7, 4.0), ("t3", 3, 7, 4.0)]
     found = P.refunds_due(spark.createDataFrame(rows, P.PAYMENT_SCHEMA)).collect()
     assert [tuple(r) for r in found] == [(1, 2, 3, 8.0)]
+
+
+def test_the_typed_scan_keeps_malformed_lines(spark, scratch):
+    # Invented payment lines with every fault.
+    good = ["t1,5,7,1.5", ",+5,-7,2e1", 't"3,1,2,.5']
+    bad = ["t,5,7", "t,5,7,1,9", "t,x,7,1", "t,,7,1", "t,5,7,", "t,5,7,n/a", "t,5,7, 1", "t,5,7,1\r", "t,99999999999,7,1"]
+    os.makedirs(os.path.join(scratch, "tree", "late"))
+    for name, lines in (("a.csv", good), ("late/b.csv", [*bad, "", "  "])):
+        with open(os.path.join(scratch, "tree", name), "w", newline="") as f:
+            f.write("\n".join(["TRANSACTION_ID,customer_id,item_id,amount_paid", *lines]) + "\n")
+    rows = P.scan_payments(spark, os.path.join(scratch, "tree"))
+    kept = rows.where("malformed IS NULL").drop("malformed")
+    assert sorted(map(tuple, kept.collect())) == [("", 5, -7, 20.0), ("t\"3", 1, 2, 0.5), ("t1", 5, 7, 1.5)]
+    assert sorted(r["malformed"] for r in rows.where("malformed IS NOT NULL").collect()) == sorted(bad)
+    lines = P.classify(P.payment_lines(spark, os.path.join(scratch, "tree")))
+    assert C.same(C.rows_of_spark(P.typed_payments(lines).drop("file_name", "line_no")), C.rows_of_spark(kept))

@@ -5,7 +5,7 @@ import random
 import pandas as pd
 from pyspark.sql import functions as F
 
-from tidepool.operators.scans import row_numbers, running
+from tidepool.operators.scans import even_blocks, row_numbers, running
 from tidepool.operators.sessions import gap_sessions
 from tidepool.operators.topn import first_n, top_n
 
@@ -116,3 +116,11 @@ def test_running_with_date_and_timestamp_keys(spark):
     df = spark.createDataFrame(rows, "seq bigint, ts timestamp, d date, v int")
     got = {r["seq"]: r["s"] for r in running(df, ["ts", "d"], "seq", "v", "s", block_size=1).collect()}
     assert got == {1: 2, 2: 5, 3: 4, 4: 9}
+
+
+def test_blocks_hold_equal_shares_of_a_busy_moment(spark):
+    # 9 of 10 rows fall into one minute of a day
+    df = spark.range(20_000).select(F.timestamp_millis(F.when(F.col("id") % 10 == 0, F.col("id") * 4320).otherwise(F.col("id") * 3)).alias("t"))
+    shares = df.groupBy(even_blocks(df, "t", 20).alias("b")).count().collect()
+    assert len(shares) == 20 and max(r["count"] for r in shares) < 1500
+    assert df.limit(0).groupBy(even_blocks(df.limit(0), "t")).count().collect() == []

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 import compare as C
 from tidepool.plans import auction, messages, streams, traffic
 from tidepool.sources.tables import SCHEMAS
-from tidepool.streaming import event_time
+from tidepool.streaming import event_time, tables
 from tidepool.streaming.sources import table_stream
 
 T0 = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
@@ -249,18 +249,97 @@ def test_word_count_upserts_equal_batch(spark, scratch):
     assert got == {r["word"]: r["count"] for r in want.collect()}
 
 
-def test_upsert_log_compaction_keeps_the_latest_rows(spark, scratch):
-    from tidepool.streaming.sinks import compact_upsert_log, read_upserted
-    table = os.path.join(scratch, "log")
-    batches = [[("a", 1), ("b", 1)], [("a", 2)], [("c", 5), ("b", None)], [("a", 3)]]
-    for i, rows in enumerate(batches[:3]):
-        spark.createDataFrame(rows, "k string, n int").write.parquet(f"{table}/batch={i}")
-    assert compact_upsert_log(spark, table, ["k"]) == 2
-    spark.createDataFrame(batches[3], "k string, n int").write.parquet(f"{table}/batch=3")
-    got = {r["k"]: r["n"] for r in read_upserted(spark, table, ["k"]).collect()}
-    assert got == {"a": 3, "b": None, "c": 5}
-    assert compact_upsert_log(spark, table, ["k"]) == 3
-    assert {r["k"]: r["n"] for r in read_upserted(spark, table, ["k"]).collect()} == got
+def table_files(root):
+    return {f: os.stat(f).st_mtime_ns for f in glob.glob(f"{root}/table/part=*/*.parquet")}
+
+
+def changed_parts(before, root):
+    return {f.split("part=")[1].split("/")[0] for f, _ in set(before.items()) ^ set(table_files(root).items())}
+
+
+def test_an_update_replaces_only_the_parts_it_changes(spark, scratch):
+    latest = lambda old, new: old.join(new, "k", "left_anti").unionByName(new)
+    update = lambda step, rows: tables.update_table(scratch, step, spark.createDataFrame(rows, "k bigint, n int"), latest, F.col("k") % 5)
+    rows = lambda: {r["k"]: r["n"] for r in spark.read.parquet(f"{scratch}/table").collect()}
+    update(0, [(k, 0) for k in range(50)])
+    before = table_files(scratch)
+    update(1, [(7, 1)])
+    assert rows() == dict.fromkeys(range(50), 0) | {7: 1}
+    assert changed_parts(before, scratch) == {"2"}
+    update(1, [(7, 9), (8, 9)])  # a step that is done is not done again
+    assert rows()[7] == 1 and rows()[8] == 0
+
+
+@pytest.mark.parametrize("lost", ["new_parts", "ready", "table", "done"])
+def test_an_interrupted_update_counts_once(spark, scratch, monkeypatch, lost):
+    from pyspark.sql.readwriter import DataFrameWriter
+    added = lambda old, new: old.unionByName(new).groupBy("k").agg(F.sum("n").alias("n"))
+    update = lambda step: tables.update_table(scratch, step, spark.range(20).selectExpr("id AS k", "1L AS n"), added, F.col("k") % 3)
+    update(0)
+    real = DataFrameWriter.parquet
+
+    def failing(self, path, *args, **kwargs):
+        if path.endswith("/" + lost):
+            raise RuntimeError("simulated loss in the middle of an update")
+        return real(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", failing)
+    with pytest.raises(RuntimeError):
+        update(1)
+    monkeypatch.setattr(DataFrameWriter, "parquet", real)
+    update(1)
+    update(1)
+    assert [r["n"] for r in tables.read_current(spark, scratch, spark.range(0).selectExpr("id AS k", "id AS n").schema).collect()] == [2] * 20
+
+
+def test_windows_are_written_when_they_close_and_then_corrected(spark, scratch):
+    src, root = os.path.join(scratch, "src"), os.path.join(scratch, "w")
+    os.makedirs(src)
+
+    def run(seconds, available_now):
+        rows = [(0, T0 + dt.timedelta(seconds=s), "1,4") for s in seconds]  # invented readings of one sensor
+        spark.createDataFrame(rows, SCHEMAS["sensor_lines"]).coalesce(1).write.mode("append").parquet(src)
+        stream = traffic.parse_readings(table_stream(spark, src, "sensor_lines", glob="*.parquet"))
+        q = tables.window_stream(stream, traffic.tumbling_counts, ["sensor_id"], {}, root, available_now)
+        if not available_now:
+            q.processAllAvailable()
+            q.stop()
+        found = tables.read_current(spark, root, spark.read.parquet(f"{root}/table").schema).orderBy("window_start").collect()
+        return [((r["window_start"] - T0.replace(tzinfo=None)).seconds, r["readings"], r["corrections"]) for r in found]
+
+    assert run([1, 2, 6, 11], False) == [(0, 2, 0), (5, 1, 0)]  # the window from 10 on is open
+    assert run([3, 12], True) == [(0, 3, 1), (5, 1, 0), (10, 2, 0)]  # one late row; the end of the input closes the rest
+    assert run([13, 21], False) == [(0, 3, 1), (5, 1, 0), (10, 3, 1)]
+    assert run([4], True) == [(0, 4, 2), (5, 1, 0), (10, 3, 1), (20, 1, 0)]
+
+
+def test_sessions_change_only_where_rows_arrive(spark, scratch):
+    src, root = os.path.join(scratch, "src"), os.path.join(scratch, "s")
+    os.makedirs(src)
+
+    def run(rows):
+        spark.createDataFrame(rows, "k string, t bigint").coalesce(1).write.mode("append").parquet(src)
+        stream = spark.readStream.schema("k string, t bigint").parquet(src)
+        got = streams.gap_sessions_stream(spark, stream, ["k"], F.col("t"), 10, {"total": F.lit(1)}, root)
+        return sorted((r["k"], r["first_t"], r["last_t"], r["events"]) for r in got.collect())
+
+    others = [(f"k{i}", 0) for i in range(40)]
+    assert run([("a", 0), ("a", 15), ("a", 30), *others])[:3] == [("a", 0, 0, 1), ("a", 15, 15, 1), ("a", 30, 30, 1)]
+    before = table_files(root)
+    assert run([("a", 7)])[:2] == [("a", 0, 15, 3), ("a", 30, 30, 1)]  # a late row joins two sessions
+    assert len(changed_parts(before, root)) == 1
+
+
+def test_seen_offsets_are_kept_as_intervals(spark, scratch):
+    # Invented chat records: delivered out of order, some twice, one missing.
+    offsets = [[0, 1, 2, 2, 70_000], [1, 3, 5, 4, 70_001], [7, 0, 5, 70_000]]
+    for i, some in enumerate(offsets):
+        rows = [("chat-lines", 0, o, "r", f"text {o}", T0) for o in some]
+        spark.createDataFrame(rows, SCHEMAS["topic_messages"]).coalesce(1).write.mode("append").parquet(os.path.join(scratch, "src"))
+        got = streams.message_dedup(spark, scratch, source=os.path.join(scratch, "src"), glob="*.parquet", root=os.path.join(scratch, "d"))
+        assert sorted(r["msg_offset"] for r in got.collect()) == sorted({o for done in offsets[:i + 1] for o in done})
+    seen = spark.read.parquet(os.path.join(scratch, "d", "seen", "table")).collect()
+    assert sorted((r["first"], r["last"]) for r in seen) == [(0, 5), (7, 7), (70_000, 70_001)]
 
 
 def test_event_time_stream_recovers_from_a_failed_micro_batch(spark, scratch, bid_feed, monkeypatch):

@@ -101,7 +101,27 @@ def first_match_lookup(lookup: DataFrame, key: Column, order: str, values: list[
     return g.select("__key", *[F.col("__first." + v).alias(v) for v in values])
 
 
-def cross_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
+#: Rows up to which a side declared small is shipped to every task.
+SMALL_ROWS = 100_000
+
+
+def cross_pairs(left: DataFrame, right: DataFrame, small: str | None = None) -> DataFrame:
     """Cartesian product.  It is what the caller asked for, so its output grows with
-    ``len(left) * len(right)``; Spark ships a side to every task only if it is small."""
-    return left.crossJoin(right)
+    ``len(left) * len(right)``.
+
+    ``small`` ("left" or "right") declares a side small: it is shipped to every task if it has at
+    most ``SMALL_ROWS`` rows.  Otherwise both sides are cut into strips, and each pair of strips
+    is a cell of a grid that any task can take, so neither side has to fit in memory.
+    """
+    if small not in (None, "left", "right"):
+        raise ValueError(f"the small side is 'left' or 'right', not {small!r}")
+    side = {"left": left, "right": right}.get(small)
+    if side is not None and side.limit(SMALL_ROWS + 1).count() <= SMALL_ROWS:
+        return (F.broadcast(left) if small == "left" else left).crossJoin(F.broadcast(right) if small == "right" else right)
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    strips = max(1, round(tasks ** 0.5))
+    strip = lambda df: F.pmod(F.xxhash64(*df.columns), F.lit(strips))
+    every = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(strips - 1).cast("bigint")))
+    rows = left.select("*", strip(left).alias("__row"), every.alias("__column"))
+    columns = right.select("*", strip(right).alias("__column"), every.alias("__row"))
+    return rows.hint("merge").join(columns, ["__row", "__column"]).select(*left.columns, *right.columns)

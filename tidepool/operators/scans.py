@@ -39,6 +39,15 @@ def auto_block_size(df: DataFrame, order: str, target_blocks: int | None = None)
     return max(MIN_BLOCK, min(MAX_BLOCK, -(-span // target_blocks)))
 
 
+def even_blocks(df: DataFrame, time: str, target_blocks: int | None = None) -> Column:
+    """Blocks of a timestamp column that hold about the same number of rows, however uneven they
+    are in time, so no block of any key has many more rows than ``1 / target_blocks`` of them all."""
+    n = target_blocks or 4 * df.sparkSession.sparkContext.defaultParallelism
+    cuts = df.agg(F.percentile_approx(F.unix_micros(time), [i / n for i in range(1, n)], 100 * n)).first()[0] or []
+    points = F.array(*[F.lit(c).cast("bigint") for c in sorted(set(cuts))]).cast("array<bigint>")
+    return F.size(F.filter(points, lambda c: c < F.unix_micros(time)))
+
+
 def _default(dtype):
     """A non-null stand-in of the key's type (only paired with a null flag)."""
     from pyspark.sql import types as T

@@ -7,10 +7,10 @@
   phases: each partition reduces its own rows per key, then the partial results
   of a key (at most one per partition) are shuffled together and combined - a
   hot key never sends its rows to one task;
-* ``group_function`` - a function over each whole key group (the group is held
-  in memory by one task, so it suits bounded groups);
-* ``map_with_setup`` - a setup step run once per task (load side data or
-  settings), then a mapping over the task's batches.
+* ``group_function`` - a function over each whole key group, which it gets in one piece or,
+  if it is written for an iterator, in batches, so that the group need not fit in memory;
+* ``map_with_setup`` - a setup step run once per task, or once for each part of the
+  rows (load side data or settings), then a mapping over the batches.
 
 The user's functions are plain Python on pandas objects; the helpers wrap them in
 closures so the workers need nothing but pandas.
@@ -19,7 +19,7 @@ closures so the workers need nothing but pandas.
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -76,9 +76,11 @@ def pairwise_reduce(df: DataFrame, key: str, value_cols: list[str], combine: Cal
         return pd.DataFrame([(k, *v) for k, v in acc.items()], columns=[key, *value_cols])
 
     def partial(batches):
-        parts = list(batches)
-        if parts:
-            yield reduce_frame(pd.concat(parts, ignore_index=True))
+        done = None
+        for pdf in batches:  # what is held is one row for each key, not the partition
+            done = reduce_frame(pdf if done is None else pd.concat([done, pdf], ignore_index=True))
+        if done is not None:
+            yield done
 
     partials = df.select(key, *value_cols).mapInPandas(partial, schema)
     # Each key now has at most one partial row per input partition; co-locate a key's
@@ -86,15 +88,21 @@ def pairwise_reduce(df: DataFrame, key: str, value_cols: list[str], combine: Cal
     return partials.repartition(key).mapInPandas(partial, schema)
 
 
-def group_function(df: DataFrame, keys: list[str], fn: Callable[[pd.DataFrame], pd.DataFrame],
-                   schema: str) -> DataFrame:
-    """Apply ``fn`` to each whole key group; it may return any number of rows."""
+def group_function(df: DataFrame, keys: list[str], fn: Callable[[pd.DataFrame], pd.DataFrame]
+                   | Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]], schema: str) -> DataFrame:
+    """Apply ``fn`` to each whole key group; it may return any number of rows.
+
+    A function annotated ``(Iterator[DataFrame]) -> Iterator[DataFrame]`` gets the group in batches."""
     return df.groupBy(*keys).applyInPandas(fn, schema)
 
 
-def map_with_setup(df: DataFrame, setup: Callable[[], object],
-                   fn: Callable[[pd.DataFrame, object], pd.DataFrame], schema: str) -> DataFrame:
-    """Run ``setup`` once per task, then map every batch with ``fn(batch, context)``."""
+def map_with_setup(df: DataFrame, setup: Callable[..., object], fn: Callable[[pd.DataFrame, object], pd.DataFrame],
+                   schema: str, part: str | None = None) -> DataFrame:
+    """Run ``setup`` once per task, then map every batch with ``fn(batch, context)``.
+
+    With a column ``part``, ``setup`` gets a value of it and prepares for the rows with that value only.
+    Rows are sorted by it, so a task holds one context at a time, and a part with very many rows is
+    shared by several tasks."""
     def run(batches):
         context = None
         for pdf in batches:
@@ -102,7 +110,17 @@ def map_with_setup(df: DataFrame, setup: Callable[[], object],
                 context = setup()
             yield fn(pdf, context)
 
-    return df.mapInPandas(run, schema)
+    def run_parts(batches):
+        current, context = None, None
+        for pdf in batches:
+            for value, rows in pdf.groupby(part, sort=False):
+                if context is None or value != current:
+                    current, context = value, setup(value)
+                yield fn(rows.drop(columns=part).reset_index(drop=True), context)
+
+    if part is None:
+        return df.mapInPandas(run, schema)
+    return df.hint("rebalance", part).sortWithinPartitions(part).mapInPandas(run_parts, schema)
 
 
 def _top_level_fields(schema: str) -> list[str]:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tidepool.functions.format import java_double_text
 from tidepool.functions.parse import is_decimal_text, is_int_text
 from tidepool.sinks.files import write_lines
-from tidepool.sources.files import read_numbered_lines, read_text, relative_path
+from tidepool.sources.files import read_csv, read_numbered_lines, read_text, relative_path
 
 PAYMENT_SCHEMA = "transaction_id STRING, customer_id INT, item_id INT, amount_paid DOUBLE"
 
@@ -50,6 +50,21 @@ def typed_payments(classified: DataFrame) -> DataFrame:
                                          "file_name", "line_no")
 
 
+def scan_payments(spark: SparkSession, root: str) -> DataFrame:
+    """The payments of all files under ``root`` in one typed CSV scan, for jobs that need no line numbers.
+
+    ``malformed`` has the text of lines that are no payment, by the same rules as ``classify``, and is null
+    for payments.  Lines of white space alone are left out."""
+    fields = "transaction_id STRING, customer_id INT, item_id INT, amount_paid STRING"
+    rows = read_csv(spark, root, fields, recursive=True, rejects="malformed", quote="")
+    # the scan takes empty fields as null and says nothing of amounts, which are text to it
+    good = F.col("malformed").isNull() & F.col("customer_id").isNotNull() & F.col("item_id").isNotNull() & is_decimal_text(F.col("amount_paid"))
+    line = F.concat_ws(",", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in ("transaction_id", "customer_id", "item_id", "amount_paid")])
+    return rows.select(F.coalesce("transaction_id", F.lit("")).alias("transaction_id"), "customer_id", "item_id",
+                       F.col("amount_paid").try_cast("double").alias("amount_paid"),
+                       F.when(~F.coalesce(good, F.lit(False)), F.coalesce("malformed", line)).alias("malformed"))
+
+
 def load_payments(spark: SparkSession, root: str, table: str, quarantine: str) -> DataFrame:
     """Load every file under ``root``: typed rows go to ``table``, invalid data lines
     (with file, line number and text) to ``quarantine``.  Returns the typed table."""
@@ -102,15 +117,14 @@ def tree_line_counts(spark: SparkSession, root: str) -> DataFrame:
     return lines.select(relative_path(F.col("path"), root).alias("file_name"), F.col("count").alias("lines"))
 
 
-def customer_totals(classified: DataFrame) -> DataFrame:
-    """Per customer over valid lines: payments and the summed amount (refunds negative)."""
-    v = classified.where("ok")
-    return v.groupBy("customer_id").agg(F.count(F.lit(1)).alias("payments"),
+def customer_totals(payments: DataFrame) -> DataFrame:
+    """Per customer: payments and the summed amount (refunds negative)."""
+    return payments.groupBy("customer_id").agg(F.count(F.lit(1)).alias("payments"),
                                         F.sum("amount_paid").alias("total_paid"))
 
 
 def customer_paid_totals(spark: SparkSession, root: str) -> DataFrame:
-    return customer_totals(classify(payment_lines(spark, root)))
+    return customer_totals(scan_payments(spark, root).where("malformed IS NULL"))
 
 
 def refunds_due(payments: DataFrame) -> DataFrame:
@@ -124,4 +138,4 @@ def refunds_due(payments: DataFrame) -> DataFrame:
 
 
 def customer_refunds_due(spark: SparkSession, root: str) -> DataFrame:
-    return refunds_due(typed_payments(classify(payment_lines(spark, root))))
+    return refunds_due(scan_payments(spark, root).where("malformed IS NULL"))

@@ -15,19 +15,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidepool.functions.text import ascii_words, jvm_tokens
-from tidepool.functions.time import timestamp_bucket
-from tidepool.operators.sessions import session_buckets, sessions_from_buckets
+from tidepool.operators.scans import even_blocks
+from tidepool.operators.sessions import session_buckets
 from tidepool.plans import auction, messages, traffic
 from tidepool.session import job_dir
 from tidepool.sources.files import number_lines
 from tidepool.sources.tables import BID_COLUMNS, SCHEMAS
-from tidepool.streaming import event_time
-from tidepool.streaming.sinks import (append_table, batch_folders, compact_upsert_log,
-                                      read_folders, upsert_log)
+from tidepool.streaming import event_time, tables
+from tidepool.streaming.sinks import append_table, batch_folders, read_folders
 from tidepool.streaming.sources import KAFKA_RECORD_SCHEMA, decode_kafka, table_stream, text_stream
 from tidepool.streaming.stateful import numbered_stream
 
 
+#: Log offsets that are compared with those seen before in one group.
+OFFSETS_TOGETHER = 1 << 16
+
+
 def _feed(spark: SparkSession, data_dir: str, table: str, max_files: int | None, source: str | None,
           glob: str | None) -> tuple[DataFrame, DataFrame]:
     """The stream of ``table`` and the same rows as a static table.
@@ -41,15 +44,10 @@ def _feed(spark: SparkSession, data_dir: str, table: str, max_files: int | None,
     return stream, static
 
 
-def upserted_table(spark: SparkSession, stream: DataFrame, table: str, checkpoint: str, keys: list[str]) -> DataFrame:
-    """Run an update-mode stream into an upsert log, compact the log at the end of the
-    run, and return its current rows."""
-    upsert_log(stream, table, checkpoint)
-    upto = compact_upsert_log(spark, table, keys)
-    if upto is None:  # nothing has arrived yet
-        return spark.createDataFrame([], stream.schema)
-    # the snapshot just written holds exactly the current rows
-    return spark.read.parquet(f"{table}_compacted/upto={upto}")
+def upserted_table(spark: SparkSession, stream: DataFrame, root: str, keys: list[str]) -> DataFrame:
+    """Run an update-mode stream that keeps one current row for each of ``keys`` in ``<root>/table``."""
+    tables.upsert_stream(stream, keys, root)
+    return tables.read_current(spark, root, stream.schema)
 
 
 # --------------------------------------------------------------------------- bids
@@ -115,19 +113,10 @@ def bid_window_top_bidder(spark: SparkSession, data_dir: str, max_files: int = 1
 
 def window_stream(spark: SparkSession, stream: DataFrame, aggregate, keys: list[str], root: str,
                   merge: dict[str, Column] | None = None) -> DataFrame:
-    """Windowed aggregate of a stream: one row per window and key, whenever its rows arrive.
-
-    Each micro-batch writes the windows of its own rows; those of one window and key are
-    merged when the table is read.  So no row is ever too late, no window is lost at the end
-    of the input, and a restart, with or without new rows, repeats nothing.  ``aggregate``
-    maps rows to ``keys``, ``window_start``, ``window_end`` and values; ``merge`` says how
-    values combine (the others are summed).
-    """
-    batch_folders(stream, lambda batch, _: {"windows": aggregate(batch)}, root, f"{root}/checkpoint")
-    parts = read_folders(spark, f"{root}/windows", aggregate(spark.createDataFrame([], stream.schema)).schema)
-    by = [*keys, "window_start", "window_end"]
-    merged = {c: F.sum(c) for c in parts.columns if c not in by} | (merge or {})
-    return parts.groupBy(*by).agg(*[how.alias(c) for c, how in merged.items()]).select(*parts.columns)
+    """Windowed aggregate of a stream, each window written to ``<root>/table`` when it closes
+    (see ``streaming.tables.window_stream``, which can also run on)."""
+    tables.window_stream(stream, aggregate, keys, merge or {}, root)
+    return tables.read_current(spark, root, aggregate(spark.createDataFrame([], stream.schema)).schema)
 
 
 def _processing_highest(b: DataFrame) -> DataFrame:
@@ -155,7 +144,7 @@ def first_delivery_stream(spark: SparkSession, source: DataFrame, root: str) ->
     stream's state and upserted each micro-batch."""
     keys = ["bid_time", "bidder", "product", "price"]
     agg = source.groupBy(*keys).agg(F.min(F.struct("bid_seq", "received_at")).alias("f"))
-    t = upserted_table(spark, agg, f"{root}/table", f"{root}/checkpoint", keys)
+    t = upserted_table(spark, agg, root, keys)
     return t.select(F.col("f.bid_seq").alias("bid_seq"), *keys[:4], F.col("f.received_at").alias("received_at")) \
         .select(*BID_COLUMNS)
 
@@ -169,13 +158,17 @@ def bid_redelivery_dedup(spark: SparkSession, data_dir: str, max_files: int = 1,
 
 def gap_sessions_stream(spark: SparkSession, stream: DataFrame, keys: list[str], time_units, gap: int,
                         sums: dict, root: str) -> DataFrame:
-    """Sessions of a stream: per-(key, gap-wide bucket) summaries are kept in state and
-    upserted each micro-batch; sessions are then merged from the bucket table and
-    written to ``<root>/sessions``."""
-    buckets = session_buckets(stream, keys, time_units, gap, sums)
-    b = upserted_table(spark, buckets, f"{root}/buckets", f"{root}/checkpoint", [*keys, "__b"])
-    sessions_from_buckets(b, keys, gap, list(sums)).write.mode("overwrite").parquet(f"{root}/sessions")
-    return spark.read.parquet(f"{root}/sessions")
+    """Sessions of a stream, kept current in ``<root>/table``.
+
+    A micro-batch is reduced to short sessions, which are joined with the stored ones of the same keys
+    where they lie at most ``gap`` apart; a late row can still join two sessions."""
+    def short_sessions(batch: DataFrame) -> DataFrame:
+        b = session_buckets(batch, keys, time_units, gap, sums)
+        return b.select(*keys, F.col("__first").alias("first_t"), F.col("__last").alias("last_t"), F.col("__n").alias("events"),
+                        *[F.col(f"__s_{name}").alias(name) for name in sums])
+
+    tables.interval_stream(stream, short_sessions, keys, gap, "first_t", "last_t", ["events", *sums], root)
+    return tables.read_current(spark, root, short_sessions(spark.createDataFrame([], stream.schema)).schema)
 
 
 def bidder_sessions(spark: SparkSession, data_dir: str, max_files: int = 1, source: str | None = None,
@@ -287,7 +280,7 @@ def sensor_global_totals(spark: SparkSession, data_dir: str, max_files: int = 1,
     root = root or job_dir(spark, "sensor_global_totals")
     stream = traffic.parse_readings(_sensor_feed(spark, data_dir, max_files, source, glob)[0])
     agg = stream.groupBy("sensor_id").agg(F.count(F.lit(1)).alias("readings"), F.sum("car_count").alias("car_count"))
-    return upserted_table(spark, agg, f"{root}/table", f"{root}/checkpoint", ["sensor_id"])
+    return upserted_table(spark, agg, root, ["sensor_id"])
 
 
 def running_sum_stream(spark: SparkSession, readings: DataFrame, root: str) -> DataFrame:
@@ -364,7 +357,7 @@ def word_count_stream(spark: SparkSession, values: DataFrame, root: str, column:
     """Running word counts upserted into a table keyed by word every micro-batch."""
     counts = values.select(F.explode(jvm_tokens(column)).alias("word")).groupBy("word").agg(
         F.count(F.lit(1)).alias("count"))
-    return upserted_table(spark, counts, f"{root}/table", f"{root}/checkpoint", ["word"])
+    return upserted_table(spark, counts, root, ["word"])
 
 
 def message_word_count(spark: SparkSession, data_dir: str, topic: str = messages.CHAT_TOPIC,
@@ -426,19 +419,44 @@ def word_running_counts(spark: SparkSession, data_dir: str, max_files: int = 1,
     columns = ["kafka_partition", "msg_offset", "position", "word"]
     numbered_stream(toks, "word", ["msg_time", "kafka_partition", "msg_offset", "position"], None,
                     lambda new, past: new.select(*columns, F.col("n").alias("running_count")), root,
-                    block=timestamp_bucket("msg_time", traffic.MINUTE_US))
+                    block=lambda batch: even_blocks(batch, "msg_time"))
     return read_folders(spark, f"{root}/table", "kafka_partition INT, msg_offset BIGINT, position INT, word STRING, "
                                                 "running_count BIGINT")
 
 
+def unseen_records(batch: DataFrame, seen: DataFrame) -> DataFrame:
+    """One copy of each record of ``batch`` whose offset lies in none of the intervals ``seen``.
+
+    Intervals and offsets meet by stretches of the log, so a busy log partition is spread over many tasks."""
+    stretch = lambda c: F.floor(F.col(c) / OFFSETS_TOGETHER)
+    log = ["topic", "kafka_partition"]
+    cut = seen.select(*log, "first", "last", F.explode(F.sequence(stretch("first"), stretch("last"))).alias("stretch")).alias("s")
+    b = batch.dropDuplicates([*log, "msg_offset"]).withColumn("stretch", stretch("msg_offset")).alias("b")
+    same = [F.col("b." + c) == F.col("s." + c) for c in [*log, "stretch"]]
+    return b.join(cut, [*same, F.col("b.msg_offset").between(F.col("s.first"), F.col("s.last"))], "left_anti").select(*batch.columns)
+
+
 def message_dedup(spark: SparkSession, data_dir: str, max_files: int = 1, source: str | None = None,
                   glob: str | None = None, root: str | None = None) -> DataFrame:
-    """The first copy of each record of the message stream; the stream's state holds the
-    ids seen so far, not the messages."""
+    """The first copy of each record of the message stream.
+
+    The offsets seen so far are kept as intervals for each log partition, so what is kept grows
+    with the gaps in the log and not with its records."""
     root = root or job_dir(spark, "message_dedup")
     s = _message_feed(spark, data_dir, max_files, source, glob)[0]
-    batch_folders(s.dropDuplicates(["topic", "kafka_partition", "msg_offset"]), lambda first, _: {"table": first}, root,
-                  f"{root}/checkpoint")
+    log, at = ["topic", "kafka_partition"], F.col("msg_offset")
+    seen_schema = s.select(*log, at.alias("first"), at.alias("last")).schema
+
+    def new_records(batch: DataFrame, batch_id: int):
+        seen_root = f"{root}/seen"
+        if tables.finish_update(spark, seen_root) >= batch_id:  # this batch was finished before a stop
+            return {}
+        new = unseen_records(batch, tables.read_current(spark, seen_root, seen_schema)).cache()
+        return {"table": new}, [new], lambda: tables.update_table(
+            seen_root, batch_id, new.select(*log, at.alias("first"), at.alias("last")),
+            lambda old, more: tables.merge_intervals(old.unionByName(more), log, 1, "first", "last", []), tables.key_part(log))
+
+    batch_folders(s, new_records, root, f"{root}/checkpoint")
     return read_folders(spark, f"{root}/table", s.schema)
 
 

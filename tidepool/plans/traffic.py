@@ -550,12 +550,11 @@ FROM grid g LEFT JOIN m ON g.sensor_id = m.sensor_id AND g.ms = m.ms
 # --------------------------------------------------------------------------- catalogue-only jobs
 
 def sensor_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All ordered pairs of catalogued sensors (self pairs included); the right side
-    is the declared small side and is shipped to every task after a size check."""
+    """All ordered pairs of catalogued sensors (self pairs included), with the right side declared small."""
     s = sensors(spark, data_dir)
     left = s.select(F.col("sensor_id").alias("left_sensor_id"))
     right = s.select(F.col("sensor_id").alias("right_sensor_id"))
-    return cross_pairs(left, right)
+    return cross_pairs(left, right, small="right")
 
 
 SENSOR_PAIRS_SQL = """

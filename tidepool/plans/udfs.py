@@ -6,12 +6,13 @@ columns, which is how the tests check them."""
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.functions.time import epoch_ms_bucket
 from tidepool.operators.joins import first_match_lookup
 from tidepool.operators.udfs import (flat_map, group_function, map_with_setup, pairwise_reduce,
                                      partition_function, row_filter, row_function)
@@ -106,49 +107,57 @@ def custom_pairwise_reduce(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- per group
 
-def outlier_bids(pdf: pd.DataFrame) -> pd.DataFrame:
-    """User logic over a product's bids: those priced above ten times the product's median."""
-    priced = pdf[pdf["price"].notna()]
-    med = float(priced["price"].median()) if len(priced) else 0.0
-    out = priced[priced["price"] > 10 * med] if len(priced) else priced
-    return pd.DataFrame({"product": out["product"].astype(str).to_numpy(),
-                         "bid_seq": out["bid_seq"].astype("int64").to_numpy(),
-                         "price": out["price"].astype("float64").to_numpy(),
-                         "median_price": [med] * len(out)})
+def price_steps(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """User logic over a product's bids: how many there are from each power of ten to the next, and the
+    highest of them.  It keeps one row for each power, however many bids come."""
+    steps: dict[float, tuple[int, float]] = {}
+    product = None
+    for pdf in batches:
+        product = pdf["product"].iloc[0]
+        prices = pdf["price"].to_numpy("float64")
+        prices = prices[np.isfinite(prices) & (prices > 0)]
+        for power, found in pd.Series(prices).groupby(np.floor(np.log10(prices))):
+            n, highest = steps.get(power, (0, 0.0))
+            steps[power] = n + len(found), max(highest, found.max())
+    yield pd.DataFrame([(product, 10.0 ** p, n, highest) for p, (n, highest) in sorted(steps.items())],
+                       columns=["product", "from_price", "bids", "highest"])
 
 
 def custom_group_function(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A user's function over all bids on a product in an hour of bid time: the outlier bids.
-    With the hour in the key, a popular product's bids do not grow into one huge group."""
-    b = read_table(spark, data_dir, "bids", ["product", "bid_seq", "bid_time", "price"])
-    b = b.select("product", epoch_ms_bucket("bid_time", 3_600_000).alias("hour"), "bid_seq", "price")
-    return group_function(b, ["product", "hour"], outlier_bids,
-                          "product STRING, bid_seq BIGINT, price DOUBLE, median_price DOUBLE")
+    """A user's function over all bids on a product: its bids by order of magnitude of the price.
+    The function reads a group in batches, so a popular product needs no more memory than others."""
+    b = read_table(spark, data_dir, "bids", ["product", "price"])
+    return group_function(b, ["product"], price_steps, "product STRING, from_price DOUBLE, bids BIGINT, highest DOUBLE")
 
 
 # --------------------------------------------------------------------------- map with setup
 
 def custom_map_with_setup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Workers' pay from a month lookup loaded once per task.
+    """Workers' pay from a month lookup that is loaded part by part.
 
-    Spark reduces the lookup list to its first entry per lower-cased name and
-    writes it to the shared folder; each task's setup reads
-    that file once and the user's function maps the task's workers with it."""
+    Spark reduces the lookup list to its first entry per lower-cased name and writes it to the
+    shared folder, cut into parts by a hash of the name.  Workers are dealt to tasks by the same
+    hash; the setup for a part reads that part's names, and the user's function maps its workers with them."""
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    part = lambda name: F.pmod(F.xxhash64(name), F.lit(parts)).alias("part")
     months = read_table(spark, data_dir, "worker_months")
     first = first_match_lookup(months, F.lower("name"), "entry_seq", ["months"])
     path = job_dir(spark, "custom_map_with_setup") + "/lookup"
-    first.coalesce(1).write.parquet(path)
+    first.select("*", part("__key")).hint("rebalance", "part").write.partitionBy("part").parquet(path)
     location = arrow_path(path)
 
-    def setup():
+    def setup(part: int) -> dict:
         import pyarrow.parquet as pq
-        t = pq.read_table(location).to_pandas()
+        try:
+            t = pq.read_table(f"{location}/part={part}", partitioning=None).to_pandas()
+        except FileNotFoundError:  # no names in this part
+            return {}
         return dict(zip(t["__key"], t["months"]))
 
     def pay(pdf: pd.DataFrame, lookup: dict) -> pd.DataFrame:
-        m = pdf["name"].str.lower().map(lookup)
+        m = pdf["name"].str.lower().map(lookup).astype("float64")
         return pd.DataFrame({"worker_id": pdf["worker_id"], "name": pdf["name"],
-                             "months": m.astype("Int64"), "pay": pdf["monthly_salary"] * m.astype("float64")})
+                             "months": m.astype("Int64"), "pay": pdf["monthly_salary"] * m})
 
-    w = read_table(spark, data_dir, "workers", ["worker_id", "name", "monthly_salary"])
-    return map_with_setup(w, setup, pay, "worker_id BIGINT, name STRING, months BIGINT, pay DOUBLE")
+    w = read_table(spark, data_dir, "workers", ["worker_id", "name", "monthly_salary"]).select("*", part(F.lower("name")))
+    return map_with_setup(w, setup, pay, "worker_id BIGINT, name STRING, months BIGINT, pay DOUBLE", part="part")

@@ -70,14 +70,21 @@ def number_lines(scan: DataFrame) -> DataFrame:
 
 
 def read_csv(spark: SparkSession, path: str, schema: str, sep: str = ",", header: bool = True,
-             strict: bool = True, line_sep: str | None = "\n", recursive: bool = False) -> DataFrame:
+             strict: bool = True, line_sep: str | None = "\n", recursive: bool = False, rejects: str | None = None,
+             quote: str = '"') -> DataFrame:
     """Typed CSV scan with a declared schema.
 
-    ``strict`` fails on the first malformed row (``FAILFAST``); otherwise malformed
-    rows are dropped.
+    ``strict`` fails on the first malformed row (``FAILFAST``); otherwise malformed rows are dropped, or
+    kept if ``rejects`` names a column for their text: it is null in good rows.  An empty field is null in
+    either, and an empty ``quote`` makes quotes ordinary characters.
     """
-    r = (spark.read.schema(schema).option("sep", sep).option("header", str(header).lower())
-         .option("mode", "FAILFAST" if strict else "DROPMALFORMED"))
+    r = spark.read.option("sep", sep).option("header", str(header).lower()).option("quote", quote)
+    if rejects:
+        # every field is parsed, whatever is selected later, so a row is good or bad in all jobs alike
+        r = r.schema(f"{schema}, {rejects} STRING").option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", rejects)
+        r = r.option("columnPruning", "false")
+    else:
+        r = r.schema(schema).option("mode", "FAILFAST" if strict else "DROPMALFORMED")
     if line_sep is not None:
         r = r.option("lineSep", line_sep)
     if recursive:

@@ -2,11 +2,10 @@
 
 * ``append_parquet`` - the file sink: rows are committed through the sink's own
   log, so a replayed micro-batch is never written twice.
-* ``upsert_log`` - for update-mode results: each micro-batch's changed rows are
-  written to their own ``batch=<id>`` folder (a replay overwrites the same folder)
-  and ``read_upserted`` keeps, per key, the row of the latest batch.
 * ``batch_folders`` - any per-batch function writing several tables, each batch to
   its own folder, idempotently.
+
+Tables that are kept current in place are in ``streaming.tables``.
 """
 
 from __future__ import annotations
@@ -16,7 +15,7 @@ from collections.abc import Callable
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 
@@ -30,6 +29,11 @@ def _start(writer, name: str | None, available_now: bool, wait: bool) -> Streami
     return q
 
 
+def start_stream(writer: DataStreamWriter, checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Start a stream that reads what has arrived and stops, or one that runs on until it is stopped."""
+    return _start(writer.option("checkpointLocation", checkpoint), None, available_now, True)
+
+
 def append_parquet(df: DataFrame, table: str, checkpoint: str, name: str | None = None,
                    available_now: bool = True, wait: bool = True) -> StreamingQuery:
     w = df.writeStream.format("parquet").outputMode("append").option("path", table) \
@@ -50,65 +54,21 @@ def append_table(df: DataFrame, name: str, path: str, checkpoint: str, available
     return q
 
 
-def upsert_log(df: DataFrame, table: str, checkpoint: str, name: str | None = None,
-               available_now: bool = True, wait: bool = True) -> StreamingQuery:
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
-
-    w = df.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
-    return _start(w, name, available_now, wait)
-
-
-def _latest_snapshot(spark: SparkSession, table: str):
-    try:
-        snaps = spark.read.parquet(f"{table}_compacted")
-    except AnalysisException:
-        return None, None
-    upto = snaps.select(F.max("upto")).first()[0]
-    return upto, snaps.where(F.col("upto") == upto).drop("upto")
-
-
-def read_upserted(spark: SparkSession, table: str, keys: list[str]) -> DataFrame:
-    """The current rows of an upsert log: per key, the row written by the latest batch.
-
-    When the log has been compacted, only the latest snapshot and the batches
-    written after it are read (older batch folders are pruned)."""
-    log = spark.read.parquet(table)
-    upto, snapshot = _latest_snapshot(spark, table)
-    if snapshot is not None:
-        log = log.where(F.col("batch") > upto).unionByName(
-            snapshot.withColumn("batch", F.lit(upto).cast(log.schema["batch"].dataType)))
-    values = [c for c in log.columns if c not in keys and c != "batch"]
-    latest = F.max_by(F.struct(*values), F.col("batch")).alias("__v")
-    return log.groupBy(*keys).agg(latest).select(*keys, *[F.col("__v." + c).alias(c) for c in values])
-
-
-def compact_upsert_log(spark: SparkSession, table: str, keys: list[str]) -> int | None:
-    """Write the current rows of an upsert log as a snapshot up to its latest batch,
-    so later reads skip the batch folders it covers.  Returns that batch id."""
-    upto = last_batch(spark, table)
-    if upto is None:
-        return None
-    prev, _ = _latest_snapshot(spark, table)
-    if prev is not None and prev >= upto:
-        return prev
-    read_upserted(spark, table, keys).write.mode("overwrite").parquet(f"{table}_compacted/upto={upto}")
-    return upto
-
-
 def batch_folders(df: DataFrame, fn: Callable[[DataFrame, int], dict[str, DataFrame]], root: str,
                   checkpoint: str, name: str | None = None, available_now: bool = True,
                   wait: bool = True, output_mode: str = "append") -> StreamingQuery:
     """Run ``fn`` on every micro-batch; each returned DataFrame is written to
     ``<root>/<table>/batch=<id>``, replacing that folder if the batch is replayed.
     ``fn`` may also return ``(outputs, cached)``: the cached DataFrames are released
-    once the outputs are written."""
+    once the outputs are written.  A third element is called before that."""
     def write(batch: DataFrame, batch_id: int) -> None:
         result = fn(batch, batch_id)
-        outputs, cached = result if isinstance(result, tuple) else (result, [])
+        outputs, cached, *after = result if isinstance(result, tuple) else (result, [])
         try:
             for table, out in outputs.items():
                 out.write.mode("overwrite").parquet(f"{root}/{table}/batch={batch_id}")
+            for step in after:
+                step()
         finally:
             for df in cached:
                 df.unpersist()

@@ -22,19 +22,19 @@ from tidepool.streaming.sinks import batch_folders
 
 def numbered_stream(stream: DataFrame, key: str, order: str | list[str], value: str | None,
                     emit: Callable[[DataFrame, DataFrame], DataFrame], root: str, keep: int = 1,
-                    block: Column | None = None) -> StreamingQuery:
+                    block: Callable[[DataFrame], Column] | None = None) -> StreamingQuery:
     """Number the records of each ``key`` in ``order`` (``n`` = 1, 2, ...) and sum ``value``
     up to each (``total``; the number itself without ``value``).
 
     ``emit`` gets the new records and the last ``keep`` earlier ones of each key, both with
-    ``n`` and ``total``; what it returns is added to the table ``<root>/table``.  ``order`` and
-    ``block`` are those of ``running``.  With a single order column, a record that comes in a
+    ``n`` and ``total``; what it returns is added to the table ``<root>/table``.  ``order`` is that
+    of ``running``, and ``block`` gives its block for a micro-batch.  With a single order column, a record that comes in a
     later micro-batch than its key's next one is an error, as its totals would be wrong;
     with several, the order across micro-batches is that of arrival.
     """
     def one_batch(batch: DataFrame, batch_id: int):
         specs = [(None, "n", "count")] + ([(value, "total", "sum")] if value else [])
-        new = running_many(batch, [key], order, specs, block=block)
+        new = running_many(batch, [key], order, specs, block=block and block(batch))
         if not value:
             new = new.withColumn("total", F.col("n"))
         if batch_id == 0:

@@ -1,7 +1,9 @@
 """Corpus operators against brute force and round trips, on small invented texts with odd rows."""
 
 import base64
+import gzip
 import hashlib
+import io
 import itertools
 import os
 import random
@@ -21,7 +23,7 @@ from tidepool.llm.quality import quality_verdicts, text_statistics
 from tidepool.llm.queries import license_texts, source_licenses, word_pieces
 from tidepool.llm.simhash import close_pairs, golay_keys, near_duplicates, one_of_each_group, simhash
 from tidepool.llm.urls import url_verdicts
-from tidepool.llm.warc import archive_files, read_warc, write_warc
+from tidepool.llm.warc import archive_files, parsed, read_warc, records_in_range, write_warc
 from tidepool.llm.wordpiece import PieceCounter, token_counts
 
 DOCS = "doc_id bigint, text string, n_words string"  # the last column clashes with results
@@ -337,6 +339,33 @@ def test_aliases_inherit_verdicts_and_allow_wins(spark):
                    6: ("", "", None, "allow"), 7: ("", "", None, "allow"), 8: ("z.com", "", None, "allow")}
 
 
+def test_archives_are_read_about_once():
+    class Counted(io.BytesIO):
+        total = 0
+
+        def read(self, n=-1):
+            got = super().read(n)
+            self.total += len(got)
+            return got
+
+    r = random.Random(9)
+    bodies = [b"WARC/1.0\r\nWARC-Type: response\r\n\r\n" + r.randbytes(r.choice([10, 2000, 70_000])) for _ in range(1500)]
+    junk = b"\x1f\x8b\x08 no member "
+    data = b"".join(gzip.compress(x) + junk * (i % 50 == 0) for i, x in enumerate(bodies))
+    cuts = [*range(0, len(data), 8 << 20), len(data)]
+    files = [Counted(data) for _ in cuts[1:]]
+    assert [x for f, a, b in zip(files, cuts, cuts[1:]) for x in records_in_range(f, a, b)] == bodies
+    assert sum(f.total for f in files) < 1.5 * len(data)
+
+
+def test_headers_of_other_writers_are_read():
+    # an invented record: names in lower case, no space after colons, a continued line, a byte that is not UTF-8
+    data = (b"WARC/1.1\r\nwarc-type:response\r\nWARC-Target-URI:http://a.example/\xff\r\n x\r\ncontent-length:32\r\nodd line\r\n\r\n"
+            b"HTTP/1.1 200 OK\r\ncontent-length: ?\r\n\r\nbody\r\n\r\n")
+    got = parsed(data.replace(b":32", b":%d" % len(b"HTTP/1.1 200 OK\r\ncontent-length: ?\r\n\r\nbody")))
+    assert (got["record_type"], got["url"], got["payload"], got["page_id"]) == ("response", "http://a.example/\ufffd x", b"body", None)
+
+
 def test_files_inherit_the_nearest_directory_license(spark):
     templates = spark.createDataFrame([("MIT", "Released under the MIT License."), ("Zlib", "Subject to the zlib terms of use.")],
                                       "license string, text string")

@@ -51,7 +51,8 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text statistics of every document and whether it is fit for training."""
     return quality_verdicts(read_table(spark, data_dir, "documents", ["doc_id", "text"]),
-                            read_table(spark, data_dir, "labels", ["doc_id", "quality"]))
+                            read_table(spark, data_dir, "labels", ["doc_id", "quality"])).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "anomaly")
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +95,8 @@ def word_pieces(model: str) -> tuple[set[str], set[str]]:
 def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page written to WARC archives and read back, as the records found there."""
     pages = read_table(spark, data_dir, "pages", ["page_id", "url", "html"])
-    return read_warc(write_warc(pages, job_dir(spark, "warc-archive")))
+    return read_warc(write_warc(pages, job_dir(spark, "warc-archive"))).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
 
 
 def page_verdicts(spark: SparkSession, pages: DataFrame, links: DataFrame) -> DataFrame:

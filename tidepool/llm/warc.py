@@ -89,15 +89,33 @@ def archive_files(spark: SparkSession, folder: str) -> DataFrame:
             .load(folder).select("path", "length"))
 
 
-def _member(file: pa.NativeFile, at: int) -> tuple[bytes, int] | None:
+class Ahead:
+    """A file's bytes from some place on, each read once; what lies before the place in use is dropped."""
+
+    def __init__(self, file: pa.NativeFile, start: int):
+        file.seek(start)
+        self.file, self.first, self.held = file, start, bytearray()
+
+    def read(self, at: int, n: int = 16_384) -> bytes:
+        """Up to ``n`` bytes from ``at``; none at the end of the file."""
+        while len(self.held) < at - self.first + n and (more := self.file.read(CHUNK)):
+            self.held += more
+        return bytes(self.held[at - self.first:at - self.first + n])
+
+    def drop(self, before: int) -> None:
+        if before - self.first >= CHUNK:
+            del self.held[:before - self.first]
+            self.first = before
+
+
+def _member(ahead: Ahead, at: int) -> tuple[bytes, int] | None:
     """The WARC record that starts at ``at`` and the place of its end; None if there is none."""
-    file.seek(at)
-    unpack, parts, size, read = zlib.decompressobj(31), [], 0, 0
+    unpack, parts, size = zlib.decompressobj(31), [], 0
     while not unpack.eof:
-        raw = file.read(CHUNK if parts else 16_384)
+        raw = ahead.read(at)
         if not raw:
             return None
-        read += len(raw)
+        at += len(raw)
         try:
             parts.append(unpack.decompress(raw))
         except zlib.error:
@@ -105,39 +123,54 @@ def _member(file: pa.NativeFile, at: int) -> tuple[bytes, int] | None:
         size += len(parts[-1])
         if size >= 7 and not b"".join(parts[:2]).startswith(b"WARC/1."):
             return None
-    return b"".join(parts), at + read - len(unpack.unused_data)
+    return b"".join(parts), at - len(unpack.unused_data)
 
 
 def records_in_range(file: pa.NativeFile, start: int, end: int) -> Iterator[bytes]:
     """The records that start from ``start`` up to ``end``."""
-    at = start
+    at, ahead = start, Ahead(file, start)
     while at < end:
-        file.seek(at)
-        ahead = file.read(min(CHUNK, end - at) + len(MAGIC) - 1)
-        found = ahead.find(MAGIC)
+        ahead.drop(at)
+        some = ahead.read(at)
+        found = some.find(MAGIC)
         if found < 0:
-            at += max(len(ahead) - len(MAGIC) + 1, 1)
-            continue
-        member = _member(file, at + found)
-        if member is None:
-            at += found + 1
+            at += max(len(some) - len(MAGIC) + 1, 1)
+        elif at + found < end:
+            member = _member(ahead, at + found)
+            if member is not None:
+                yield member[0]
+            at = member[1] if member else at + found + 1
+        else:
+            return
+
+
+def header_fields(head: bytes) -> dict[str, str]:
+    """The named fields of a record's header.  Names are lower-cased, values may be continued on lines
+    that start with white space, and bytes that are not UTF-8 are replaced."""
+    fields, name = {}, None
+    for line in head.decode("utf-8", "replace").split("\r\n")[1:]:
+        if line[:1] in (" ", "\t") and name:
+            fields[name] += " " + line.strip()
         else:
-            yield member[0]
-            at = member[1]
+            name, _, value = line.partition(":")
+            name = name.strip().lower()
+            fields[name] = value.strip()
+    return fields
 
 
 def parsed(data: bytes) -> dict:
     """The fields of ``RECORDS`` and the payload (None for a revisit)."""
     head, _, block = data.partition(b"\r\n\r\n")
-    fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    block = block[:int(fields["Content-Length"])]
+    fields = header_fields(head)
+    if fields.get("content-length", "").isdigit():
+        block = block[:int(fields["content-length"])]
     http, _, payload = block.partition(b"\r\n\r\n")
-    size = next((int(h.split(b":")[1]) for h in http.split(b"\r\n") if h.lower().startswith(b"content-length:")), len(payload))
+    size = header_fields(http).get("content-length", "")
     page = lambda name: int(v) if (v := fields.get(name, "").removeprefix("<urn:page:").rstrip(">")).lstrip("-").isdigit() else None
-    revisit = fields["WARC-Type"] == "revisit"
-    return {"page_id": page("WARC-Record-ID"), "url": fields.get("WARC-Target-URI"), "record_type": fields["WARC-Type"],
-            "refers_to": page("WARC-Refers-To"), "payload_bytes": size if revisit else len(payload),
-            "payload_digest": fields.get("WARC-Payload-Digest", "").removeprefix("sha1:") if revisit else payload_digest(payload),
+    revisit = fields.get("warc-type") == "revisit"
+    return {"page_id": page("warc-record-id"), "url": fields.get("warc-target-uri"), "record_type": fields.get("warc-type"),
+            "refers_to": page("warc-refers-to"), "payload_bytes": int(size) if revisit and size.isdigit() else len(payload),
+            "payload_digest": fields.get("warc-payload-digest", "").removeprefix("sha1:") if revisit else payload_digest(payload),
             "payload": None if revisit else payload}
 
 

@@ -23,6 +23,8 @@ from tidepool.streaming.sinks import last_batch, start_stream
 
 #: Parts of a table whose rows are spread by a hash of their keys.  Fixed once a table exists.
 PARTS = 32
+#: Windows that start within so many seconds share a part.  Also fixed once a table exists.
+WINDOW_SPAN = 6 * 3600
 
 
 def read_current(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
@@ -130,9 +132,9 @@ def _merge_windows(rows: DataFrame, by: list[str], merge: dict[str, Column]) ->
 
 
 def _publish(root: str, step: int, windows: DataFrame, by: list[str], merge: dict[str, Column]) -> None:
-    """Add closed windows to the table, by the hour they start in."""
+    """Add closed windows to the table, by the time they start."""
     update_table(root, step, windows.withColumn("corrections", F.lit(0).cast("bigint")),
-                 lambda old, new: _merge_windows(old.unionByName(new), by, merge), F.floor(F.unix_seconds("window_start") / 3600))
+                 lambda old, new: _merge_windows(old.unionByName(new), by, merge), F.floor(F.unix_seconds("window_start") / WINDOW_SPAN))
 
 
 def window_stream(stream: DataFrame, aggregate: Callable[[DataFrame], DataFrame], keys: list[str], merge: dict[str, Column],

@@ -4,8 +4,9 @@ A configuration says how many pieces of each length share a sequence.  Its linea
 - as few sequences as possible that cover all pieces - is solved by multiplicative
 weights: lengths that are covered less than others gain weight, and a knapsack dynamic
 program finds the configuration of the greatest weight.  The program sees lengths in
-classes of ``CLASS`` ids, each as long as its longest; the short pieces and what rounding
-down leaves over then fill the sequences by best fit, at their exact lengths.
+classes of ``CLASS`` ids, each as long as its longest.  Its configurations are then filled with
+pieces at their exact lengths; the short pieces and what rounding down leaves over go where
+they fit best.
 
 The plan depends on the histogram of lengths only, which has one count for each length up
 to the capacity, however large the corpus.  Pieces find their places through their rank
@@ -15,7 +16,7 @@ among pieces of their length, which is counted per partition and never gathers a
 from __future__ import annotations
 
 import zlib
-from bisect import bisect_left, insort
+from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,6 +33,8 @@ PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigin
 #: Width of a length class, and weight updates of the linear program.
 CLASS = 16
 UPDATES = 600
+#: Share of all ids in the short pieces that are kept back to fill what configurations leave open.
+FILLERS = 0.1
 
 #: Lengths with the number of pieces of each in a sequence; room left; number of such sequences.
 Group = tuple[tuple[tuple[int, int], ...], int, int]
@@ -138,47 +141,38 @@ def best_fit(lengths: np.ndarray, left: np.ndarray, groups: list[Group], capacit
 
 
 def plan(lengths: np.ndarray, counts: np.ndarray, capacity: int) -> list[Group]:
-    """Groups of equal sequences that use each piece once.  ``lengths`` rise."""
-    plain = best_fit(lengths, counts, [], capacity)
-    left, groups = counts.copy(), []
-    short = np.cumsum(lengths * counts) < 0.05 * float(lengths @ counts)  # fill what the classes leave open
-    classes, member = np.unique(-(-lengths[~short] // CLASS), return_inverse=True)
-    totals = np.bincount(member, weights=counts[~short]).astype(np.int64)
-    # pieces of each class that are still to be placed, the longest last
-    stock = [[(int(lengths[~short][i]), int(counts[~short][i])) for i in np.flatnonzero(member == c)]
-             for c in range(len(classes))]
+    """Groups of equal sequences that use each piece once.  ``lengths`` rise.
+
+    A place of a configuration takes the longest piece of at most its class, and the last place the
+    longest that fits, so classes cost no room.  The shortest pieces, ``FILLERS`` of all ids, and what
+    the linear program leaves over go where they fit best."""
+    left = dict(zip(lengths.tolist(), counts.tolist()))
+    long = np.cumsum(lengths * counts) >= FILLERS * float(lengths @ counts)
+    classes, member = np.unique(-(-lengths[long] // CLASS), return_inverse=True)
+    totals = np.bincount(member, weights=counts[long]).astype(np.int64)
+    present, groups = lengths[long].tolist(), []
     for pattern, times in linear_program(classes, totals, capacity // CLASS) if capacity >= CLASS * classes[-1] else []:
-        slots = [c for c in np.flatnonzero(pattern) for _ in range(pattern[c])]
-        while times:
-            # as many sequences as the lengths at hand serve alike
-            need: dict[int, int] = {}
-            for c in slots:
-                need[c] = need.get(c, 0) + 1
-            held, n = [], times
-            for c, k in need.items():
-                size, have = stock[c][-1]
-                if have >= k:
-                    held.append((c, size, k))
-                    n = min(n, have // k)
-                else:  # the last few of a length go together with the next one
-                    n = 1
-                    for size, have in reversed(stock[c]):
-                        held.append((c, size, min(k, have)))
-                        k -= min(k, have)
-                        if not k:
-                            break
-            for c, size, k in held:
-                at = next(i for i in range(len(stock[c]) - 1, -1, -1) if stock[c][i][0] == size)
-                rest = stock[c][at][1] - n * k
-                left[np.searchsorted(lengths, size)] -= n * k
-                if rest:
-                    stock[c][at] = (size, rest)
-                else:
-                    del stock[c][at]
-            groups.append((tuple((size, k) for _, size, k in held), capacity - sum(s * k for _, s, k in held), n))
+        slots = np.repeat(CLASS * classes, pattern)[::-1].tolist()
+        while times and present:
+            held: dict[int, int] = {}
+            room = capacity
+            for i, most in enumerate(slots, 1):
+                k = bisect_right(present, room if i == len(slots) else most) - 1
+                while k >= 0 and held.get(present[k], 0) == left[present[k]]:
+                    k -= 1
+                if k >= 0:
+                    held[present[k]] = held.get(present[k], 0) + 1
+                    room -= present[k]
+            if not held:
+                break
+            n = min(times, *(left[size] // k for size, k in held.items()))  # sequences that can be alike
+            for size, k in held.items():
+                left[size] -= n * k
+                if not left[size]:
+                    present.remove(size)
+            groups.append((tuple(held.items()), room, n))
             times -= n
-    groups = best_fit(lengths, left, groups, capacity)
-    return min(groups, plain, key=lambda g: sum(times for *_, times in g))
+    return best_fit(lengths, np.array([left[size] for size in lengths.tolist()]), groups, capacity)
 
 
 def places(groups: list[Group]) -> dict[int, tuple[np.ndarray, ...]]:

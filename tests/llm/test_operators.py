@@ -211,6 +211,29 @@ def test_pseudonyms_keep_formats_and_can_be_undone(spark):
     assert all(back[i] == rows[i] for i in range(len(rows)) if i != 9)
 
 
+def test_pseudonyms_of_other_countries_and_long_secrets(spark):
+    # invented numbers and secrets; the IBANs are the ones printed as examples of the format
+    rows = ["+49 30 1234567 or +33 1 23 45 67 89", "on 31.12.1999, not 31.13.1999", "on 29/02/2024", "on 2024-02-29", "key " + "0a1b" * 40 + ".",
+            "DE89 3704 0044 0532 0130 00 and GB29NWBK60161331926819", "DE88 3704 0044 0532 0130 00 fails", "+442079460958.", "29.02.2024"]
+    df = spark.createDataFrame([(i, t, "mine") for i, t in enumerate(rows)], "doc_id bigint, text string, pseudonym_key string")
+    changed = pseudonymize(df, "a key to hide", count="changes")
+    got = changed.orderBy("doc_id").collect()
+    new = [r["text"] for r in got]
+    assert [r["changes"] for r in got] == [2, 1, 1, 1, 1, 2, 0, 1, 1] and {r["pseudonym_key"] for r in got} == {"mine"}
+    assert new[0].startswith("+49 ") and " or +33 " in new[0] and new[7].startswith("+44") and new[1].endswith("not 31.13.1999")
+    shape = lambda t: re.sub("[0-9]", "9", t)
+    assert all(shape(a) == shape(b) for i, (a, b) in enumerate(zip(new, rows)) if i != 4)
+    day, month, year = new[2][3:].split("/")
+    assert new[3] == f"on {year}-{month}-{day}" and new[8] == f"{day}.{month}.{year}"  # a date stays linked in any form
+    assert re.fullmatch(r"key [0-9a-f]{160}\.", new[4]) and new[4] != rows[4]
+    for iban in new[5].split(" and "):
+        iban = iban.replace(" ", "")
+        assert int("".join(str(int(c, 36)) for c in iban[4:] + iban[:4])) % 97 == 1
+    assert "a key to hide" not in changed._jdf.queryExecution().toString()
+    back = pseudonymize(changed, "a key to hide", undo=True).orderBy("doc_id").collect()
+    assert all(r["text"] == rows[i] for i, r in enumerate(back) if i != 4)
+
+
 def test_plans_use_each_piece_once_and_are_tight():
     r = np.random.default_rng(1)
     for sizes in (r.integers(1, 4097, 5000), r.integers(2049, 4097, 500), r.integers(1300, 1500, 4000), np.array([4096])):

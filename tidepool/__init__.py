@@ -11,4 +11,12 @@ Subpackages:
 * ``plans`` - the named jobs; each takes ``(spark, data_dir)`` and returns a DataFrame
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Functions defined in this package travel to the Python workers by value, so the
+# workers do not need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __version__ = "0.1.0"

@@ -18,18 +18,12 @@ closures so the workers need nothing but pandas.
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Callable, Iterable, Iterator
 
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Functions defined in this package travel to the Python workers by value, so the
-# workers do not need the package installed.
-cloudpickle.register_pickle_by_value(sys.modules["tidepool"])
-
 
 def row_function(fn: Callable[..., pd.Series | pd.DataFrame], return_type: str) -> Callable[..., Column]:
     """A column function from ``fn`` (pandas Series in, Series or DataFrame out);

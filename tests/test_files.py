@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from tidepool.plans import auction
-from tidepool.sinks.files import write_by_key, write_delimited, write_single_sorted, write_sorted_within
+from tidepool.sinks.files import read_by_key, write_by_key, write_delimited, write_single_sorted, write_sorted_within
 from tidepool.sources.files import read_numbered_lines
 from tidepool.sources.tables import SCHEMAS
 
@@ -78,6 +78,55 @@ def test_one_folder_per_key(spark, scratch):
                                                         ("quay", "8"), ("mole", "51")])
 
 
+def test_key_folders_are_named_and_read_as_sparks_own(spark, scratch):
+    # Invented keys with characters that folder names escape.
+    keys = ["a/b", "a:b", "100%", "x=y", "[q]", "it's", "PRD-1 ", "007", "\u00fc", "tab\there", "", None]
+    kv = spark.createDataFrame([(k, str(i)) for i, k in enumerate(keys * 2)], "key string, value string")
+    ours, sparks = os.path.join(scratch, "ours"), os.path.join(scratch, "sparks")
+    write_by_key(kv, "key", "value", ours, include_key=False)
+    kv.write.partitionBy("key").text(sparks)
+    assert sorted(os.listdir(ours)) == sorted(f for f in os.listdir(sparks) if not f.endswith(".crc"))
+    got, want = (sorted(map(repr, read_by_key(spark, p, "key").collect())) for p in (ours, sparks))
+    assert got == want and len(got) == 2 * len(keys)
+
+
+def test_key_folders_follow_the_write_mode(spark, scratch):
+    out, kv = os.path.join(scratch, "modes"), spark.createDataFrame([("quay", "1"), ("mole", "2")], "key string, value string")
+    write_by_key(kv, "key", "value", out, mode="error")
+    with pytest.raises(AnalysisException):
+        write_by_key(kv, "key", "value", out, mode="error")
+    write_by_key(kv, "key", "value", out, mode="ignore")
+    assert read_by_key(spark, out, "key").count() == 2
+    write_by_key(kv, "key", "value", out, mode="append")
+    assert read_by_key(spark, out, "key").count() == 4
+    write_by_key(kv.where("key = 'mole'"), "key", "value", out, mode="overwrite")
+    assert [tuple(r) for r in read_by_key(spark, out, "key").collect()] == [("mole\t2", "mole")]
+
+
+def test_failed_write_shows_no_key_folders(spark, scratch):
+    out = os.path.join(scratch, "failed")
+    bad = spark.range(100).select(F.col("id").cast("string").alias("key"), F.when(F.col("id") < 99, F.lit("x")).otherwise(
+        F.raise_error(F.lit("made up for the test"))).alias("value"))
+    with pytest.raises(Exception, match="made up for the test"):
+        write_by_key(bad, "key", "value", out)
+    assert not [f for f in os.listdir(out) if not f.startswith(("_", "."))]
+
+
+def test_many_key_folders_are_listed_by_few_tasks(spark, scratch):
+    sc, out = spark.sparkContext, os.path.join(scratch, "many")
+    few = 4 * sc.defaultParallelism
+    bids = spark.range(few + 40).select(F.col("id").cast("string").alias("product"), F.col("id").alias("bid_seq"))
+    bids.write.parquet(os.path.join(scratch, "bids.parquet"))
+    sc.setJobGroup("listing", "listing")
+    try:
+        assert auction.bids_by_product_files(spark, scratch, path=out).count() == few + 40
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    tracker = sc.statusTracker()
+    stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(j).stageIds]
+    assert max(s.numTasks for s in stages if s) <= few
+
+
 def test_single_sorted_file(spark, scratch):
     df = spark.createDataFrame([(i, (i * 37) % 11) for i in range(50)], "id int, k int")
     out = os.path.join(scratch, "one")

@@ -9,7 +9,7 @@ from pyspark.sql.utils import AnalysisException
 from tidepool.plans import auction
 from tidepool.sinks.files import read_by_key, write_by_key, write_delimited, write_single_sorted, write_sorted_within
 from tidepool.sources.files import read_numbered_lines
-from tidepool.sources.tables import SCHEMAS
+from tidepool.sources.tables import SCHEMAS, in_parts
 
 
 def test_numbered_lines_across_many_splits(spark, scratch):
@@ -55,6 +55,24 @@ def test_delimited_round_trip_with_file_count_and_modes(spark, scratch):
     assert sorted(os.listdir(out)) == before
 
 
+@pytest.mark.parametrize("stored, shuffled", [(12, False), (1, True)])
+def test_layout_has_its_files_and_shuffles_only_uneven_tables(spark, scratch, capsys, stored, shuffled):
+    out, n = os.path.join(scratch, "layout"), 600
+    # Invented bids.
+    b = spark.range(0, n, 1, stored).selectExpr(
+        "id AS bid_seq", "id AS bid_time", "'ann' AS bidder", "'prd-1' AS product", "1.5D AS price",
+        "timestamp_seconds(id) AS received_at")
+    b.write.parquet(os.path.join(scratch, "bids.parquet"))
+    with in_parts(auction.bids(spark, scratch), 3) as parts:
+        parts.explain()
+        sizes = [r["count"] for r in parts.groupBy(F.spark_partition_id()).count().collect()]
+    assert ("Exchange" in capsys.readouterr().out) == shuffled
+    assert len(sizes) == 3 and sum(sizes) == n and max(sizes) <= n / 2
+    back = auction.bids_export_layout(spark, scratch, files=3, path=out)
+    assert len([f for f in os.listdir(out) if f.startswith("part-")]) == 3
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, b.collect()))
+
+
 def test_sorted_within_files(spark, scratch):
     b = made_bids(spark).union(made_bids(spark))
     out = os.path.join(scratch, "sorted")

@@ -11,9 +11,11 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from tidepool.llm import tokens
 from tidepool.llm.huffman import canonical_codes, code_lengths, decode_ids, decoding_table, encode_ids, token_file_summary
 from tidepool.llm.licenses import file_licenses
 from tidepool.llm.packing import best_fit, pack, plan
@@ -252,6 +254,23 @@ def library_ids(text):
     return Tokenizer.from_file(TOKENIZER).encode(text or "", add_special_tokens=False).ids
 
 
+def test_encoder_remembers_late_words_without_their_marks(monkeypatch):
+    monkeypatch.setattr(tokens, "REMEMBERED", 40)
+    words, known = [a + b for a in "bcdfghk" for b in "aeiouy"], {}
+    encode = tokens.TextEncoder(tokens.Tokenizer.from_file(TOKENIZER), known).encode
+    known.clear()
+    # Made-up texts.
+    for text in (", ".join(words), "", None, " \t\n", "Ky ky. KY?! ... (ky) don't 3rd-rate,  Élan! e\u0301. \u4e2d\u6587", "x" * 999):
+        (first, ids, offsets), = encode(pa.array([text], pa.string()))
+        assert (first, ids.tolist(), offsets.tolist()) == (0, library_ids(text), [0, len(ids)])
+        if text and text.startswith("ba"):
+            assert {w for w in known if w.strip(",")} == set(words)
+        assert set(words[-9:]) <= set(known) and len(known) < 60
+    texts = ["ba be", "", " bi. "]
+    (_, ids, offsets), = encode(pa.array(["left out", *texts])[1:])
+    assert [ids[a:b].tolist() for a, b in itertools.pairwise(offsets)] == [library_ids(t) for t in texts]
+
+
 def test_packing_is_gapless_and_holds_the_tokens(spark, docs):
     rows = pack(docs, TOKENIZER, capacity=64, with_ids=True).toPandas()
     texts = dict(enumerate(sample_texts())) | {None: "no id at all"}

@@ -50,6 +50,20 @@ def test_grouped_totals_aggregate_before_the_shuffle(spark):
     assert "partial_count" in p and "partial_sum" in p
 
 
+def test_rounds_put_bidders_and_their_rounds_together_once(spark):
+    # invented bids: minute, bidder, price
+    bids = [(0, "ann", 5.0), (1, "bo", 5.0), (2, "bo", 5.0), (2, "bo", 4.0), (3, None, 9.0), (4, "cy", None), (5, "cy", float("nan")),
+            (30, "ann", -1.0), (31, "ann", -2.0), (60, "bo", 3.0), (60, "ann", 3.0), (61, "cy", 1.0)]
+    rows = [(i, m * 60_000, who, "p", price, None) for i, (m, who, price) in enumerate(bids)]
+    rows += [(100, 0, "ann", None, 1.0, None), rows[0]]  # no product; a copy
+    parts = auction.round_parts(spark.createDataFrame(rows, SCHEMAS["bids"]))
+    found = auction.rounds(parts)
+    assert [tuple(r)[3:] for r in found.orderBy("round_start").collect()] == [
+        (2, "ann", 5.0, 5.0), (1, "ann", -1.0, None), (3, "bo", 3.0, 3.0)]
+    joins = plan(found).partition("Initial Plan")[0].count("Join")
+    assert joins == 1  # that of bidders and rounds
+
+
 def test_catalogue_side_is_broadcast(spark):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:

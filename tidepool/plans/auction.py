auction_round_winners: find winner and runner-up in one pass over the bidders

Symptom: The rounds table put each bidder's bids together with their rounds three times: for the winner, for the runner-up's candidates and for the winner to leave out of them.
Evidence: Over 2,000,000 bids the query read 21.5 million rows and wrote 784 MB of shuffle data; its plan had 5 merge joins and 25 exchanges.
Fix: Bidders are ranked by their best bid, so the next one's price is the runner-up's. Very large rounds are ranked in 32 shares first, so that one round does not fill one task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1329 -> 779 s, shuffle 7.46 -> 3.70 GB, spill 0.00 -> 0.00 GB, read 3.44 -> 2.48 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 445 -> 369 MB; at 6 GB of input CPU 5004 -> 2688 s, shuffle 43.28 -> 20.12 GB, spill 0.00 -> 0.00 GB, read 22.15 -> 15.40 GB, longest task 26 -> 20 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1258 -> 863 s, shuffle 6.98 -> 3.54 GB, spill 0.00 -> 0.00 GB, read 3.40 -> 2.44 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 445 -> 369 MB.

@@ -659,6 +659,10 @@ SELECT product, rn::INTEGER AS rank, other AS other_product, common::BIGINT AS c
 
 # --------------------------------------------------------------------------- rounds
 
+#: The bidders of a round are compared in so many shares first, which spreads a round with very many.
+BIDDER_SHARES = 32
+
+
 def round_parts(b: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     """Bids with a bidder and a price, reduced to one row per product, ``gap_ms``-wide bucket of
     bid time and bidder: first and last time and the best bid.  Parts of several sets of bids
@@ -678,18 +682,26 @@ def rounds(parts: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     opens = F.coalesce(F.col("first") - F.lag("last").over(in_order) > gap_ms, F.lit(True))
     start = F.last(F.when(F.col("opens"), F.col("first")), ignorenulls=True).over(in_order)
     buckets = buckets.withColumn("opens", opens).select("product", "bucket", start.alias("round"))
-    per_bidder = parts.join(buckets, ["product", "bucket"]).groupBy("product", "round", "bidder").agg(
-        F.max("last").alias("last"), F.max("best").alias("best"))
-    top = F.max(F.struct("best", "bidder")).alias("top")
-    found = per_bidder.groupBy("product", "round").agg(
-        F.max("last").alias("last"), F.count(F.lit(1)).alias("bidders"), top)
-    others = per_bidder.join(found.select("product", "round", F.col("top.bidder").alias("winner")), ["product", "round"])
-    runner_up = (others.where(F.col("bidder") != F.col("winner")).groupBy("product", "round")
-                 .agg(F.max("best.price").alias("runner_up_price")))
-    return found.join(runner_up, ["product", "round"], "left").select(
+    shared = (parts.join(buckets, ["product", "bucket"]).withColumn("share", F.pmod(F.xxhash64("bidder"), F.lit(BIDDER_SHARES)))
+              .repartition("product", "round", "share"))
+    per_bidder = shared.groupBy("product", "round", "share", "bidder").agg(F.max("last").alias("last"), F.max("best").alias("best"))
+    single = per_bidder.select("product", "round", "share", "last", F.lit(1).cast("bigint").alias("bidders"),
+                               F.struct("best.*", "bidder").alias("top"), F.lit(None).cast("double").alias("runner_up_price"))
+    found = _leaders(_leaders(single, ["product", "round", "share"]), ["product", "round"])
+    return found.select(
         "product", F.timestamp_millis("round").alias("round_start"),
         F.timestamp_millis(F.col("last") + gap_ms).alias("round_end"), "bidders", F.col("top.bidder").alias("winner"),
-        F.col("top.best.price").alias("winning_price"), "runner_up_price")
+        F.col("top.price").alias("winning_price"), "runner_up_price")
+
+
+def _leaders(groups: DataFrame, keys: list[str]) -> DataFrame:
+    """Put groups of bidders together, one for each of ``keys``: their number, last time and best bid,
+    and the best price of anyone else."""
+    next_price = F.lead("top.price").over(Window.partitionBy(*keys).orderBy(F.desc("top")))
+    ranked = groups.withColumn("runner_up_price", F.greatest("runner_up_price", next_price))
+    found = ranked.groupBy(*keys).agg(F.max("last").alias("last"), F.sum("bidders").alias("bidders"),
+                                      F.max(F.struct("top", "runner_up_price")).alias("leader"))
+    return found.select(*keys, "last", "bidders", "leader.*")
 
 
 AUCTION_ROUND_WINNERS_SQL = """

@@ -117,6 +117,26 @@ def test_first_delivery_stream_equals_batch(spark, scratch, bid_feed):
     assert C.same(C.rows_of_spark(got), C.rows_of_spark(want))
 
 
+def test_first_deliveries_touch_only_the_times_of_new_bids(spark, scratch):
+    src, root, day, hour = os.path.join(scratch, "src"), os.path.join(scratch, "d"), 86_400_000, 3_600_000
+
+    def run(rows):
+        # invented bids: number, time, bidder, price
+        bids = [(seq, t, who, "p", price, None if seq % 2 else T0) for seq, t, who, price in rows]
+        spark.createDataFrame(bids, SCHEMAS["bids"]).coalesce(1).write.mode("append").parquet(src)
+        got = streams.first_delivery_stream(spark, table_stream(spark, src, "bids", glob="*.parquet"), root)
+        return sorted((r["bid_seq"], r["received_at"] is None) for r in got.collect())
+
+    nan = float("nan")
+    assert run([(1, 0, "ann", 1.0), (2, 0, "ann", 1.0), (4, day, None, None), (5, None, "bo", nan), (8, 2 * day, "bo", 0.0)]) == [
+        (1, True), (4, False), (5, True), (8, False)]
+    before = table_files(root)
+    # a copy with a smaller number, copies with nulls, and a new bid
+    assert run([(3, day, None, None), (9, day + hour, "cy", 2.0)]) == [(1, True), (3, True), (5, True), (8, False), (9, True)]
+    assert changed_parts(before, root) == {"4"}
+    assert run([(6, None, "bo", nan), (7, 2 * day, "bo", -0.0)]) == [(1, True), (3, True), (5, True), (7, True), (9, True)]
+
+
 def made_up_lines(n=300, seed=5):
     # Invented socket lines: valid readings mixed with junk.
     rnd = random.Random(seed)

@@ -140,13 +140,15 @@ def bid_window_highest_processing(spark: SparkSession, data_dir: str, max_files:
 
 
 def first_delivery_stream(spark: SparkSession, source: DataFrame, root: str) -> DataFrame:
-    """First delivery per bid content: the smallest bid_seq per content is kept in the
-    stream's state and upserted each micro-batch."""
+    """First delivery per bid content, the one with the smallest bid_seq, kept current in ``<root>/table``.
+
+    The table is also what the stream knows of earlier bids.  It lies in parts by bid_time, so a
+    micro-batch reads and replaces only those of the times its bids are from."""
     keys = ["bid_time", "bidder", "product", "price"]
-    agg = source.groupBy(*keys).agg(F.min(F.struct("bid_seq", "received_at")).alias("f"))
-    t = upserted_table(spark, agg, root, keys)
-    return t.select(F.col("f.bid_seq").alias("bid_seq"), *keys[:4], F.col("f.received_at").alias("received_at")) \
-        .select(*BID_COLUMNS)
+    first = F.min(F.struct("bid_seq", "received_at")).alias("first")
+    tables.merge_stream(source.select(*BID_COLUMNS), lambda bids: bids.groupBy(*keys).agg(first).select("first.*", *keys),
+                        tables.time_part(F.col("bid_time") / 1000), root)
+    return tables.read_current(spark, root, source.select(*BID_COLUMNS).schema)
 
 
 def bid_redelivery_dedup(spark: SparkSession, data_dir: str, max_files: int = 1, source: str | None = None,

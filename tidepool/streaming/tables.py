@@ -23,7 +23,7 @@ from tidepool.streaming.sinks import last_batch, start_stream
 
 #: Parts of a table whose rows are spread by a hash of their keys.  Fixed once a table exists.
 PARTS = 32
-#: Windows that start within so many seconds share a part.  Also fixed once a table exists.
+#: Windows that start, or rows whose time lies, within so many seconds share a part.  Also fixed once a table exists.
 WINDOW_SPAN = 6 * 3600
 
 
@@ -86,6 +86,21 @@ def key_part(keys: list[str]) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(PARTS))
 
 
+def time_part(seconds: Column) -> Column:
+    """A part for each ``WINDOW_SPAN`` of a time, given in seconds since 1970; rows without a time share one."""
+    return F.coalesce(F.floor(seconds / WINDOW_SPAN), F.lit(-1))
+
+
+def merge_stream(stream: DataFrame, merge: Callable[[DataFrame], DataFrame], part: Column, root: str,
+                 available_now: bool = True) -> StreamingQuery:
+    """Keep ``<root>/table`` current with ``merge`` of all rows so far.  ``merge`` keeps the columns, gets stored rows
+    together with new ones, and puts only rows of the same ``part`` together."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        update_table(root, batch_id, batch, lambda old, new: merge(old.unionByName(new)), part)
+
+    return start_stream(stream.writeStream.foreachBatch(write), f"{root}/checkpoint", available_now)
+
+
 def upsert_stream(stream: DataFrame, keys: list[str], root: str, available_now: bool = True) -> StreamingQuery:
     """Keep ``<root>/table`` current with a stream of changed rows: the latest row of each of ``keys`` counts."""
     values = [c for c in stream.columns if c not in keys]

@@ -333,6 +333,24 @@ def test_windows_are_written_when_they_close_and_then_corrected(spark, scratch):
     assert run([4], True) == [(0, 4, 2), (5, 1, 0), (10, 3, 1), (20, 1, 0)]
 
 
+def test_a_micro_batch_merges_its_windows_only_with_the_stored_ones(spark, scratch, monkeypatch):
+    # Invented bids: two files, of which the second changes the window the first has left open.
+    times = [[0, 1, 6, 11], [12, 2, 21]]
+    merged, real = [], tables._merge_windows
+    monkeypatch.setattr(tables, "_merge_windows", lambda rows, by, merge: merged.append(rows.count()) or real(rows, by, merge))
+    src, root = os.path.join(scratch, "src"), os.path.join(scratch, "w")
+    for i, seconds in enumerate(times):
+        rows = [(10 * i + k, None, "ann", "p", None if k else 5.0 - i, T0 + dt.timedelta(seconds=s)) for k, s in enumerate(seconds)]
+        spark.createDataFrame(rows, SCHEMAS["bids"]).coalesce(1).write.mode("append").parquet(src)
+    stream = table_stream(spark, src, "bids", glob="*.parquet")
+    w = streams.window_stream(spark, stream, streams._processing_highest, ["product"], root, {"max_price": F.max("max_price"), "first": F.min("first")})
+    found = [(r["bids"], r["max_price"], r["first"]["bid_seq"]) for r in w.orderBy("window_start").collect()]
+    assert found == [(3, 5.0, 0), (1, None, 2), (2, 4.0, 3), (1, None, 12)]
+    assert [r[0] for r in spark.read.parquet(f"{root}/table").orderBy("window_start").select("corrections").collect()] == [1, 0, 0, 0]
+    # the open windows, then the closed ones with those stored: no other rows are merged
+    assert merged == [1, 2, 1, 5, 4]
+
+
 def test_sessions_change_only_where_rows_arrive(spark, scratch):
     src, root = os.path.join(scratch, "src"), os.path.join(scratch, "s")
     os.makedirs(src)

bid_window_highest_processing: merge a micro-batch's windows once

Symptom: Each micro-batch merged all its windows twice, first with those still open and again with those in the table, and cached them twice. Every table update also looked up its step number more often than needed.
Evidence: Over 2,000,000 bids in three deliveries the query wrote 438 MB of shuffle data; over 200,000 it ran 170 stages.
Fix: Only windows that stay open are merged with each other. Closed ones are merged when they join the stored ones, from a single cached copy, and an update no longer looks up the step number it has just written.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1097 -> 869 s, shuffle 5.85 -> 4.89 GB, spill 0.00 -> 0.00 GB, read 10.63 -> 9.25 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 4158 -> 2708 s, shuffle 27.78 -> 23.35 GB, spill 5.46 -> 0.00 GB, read 51.56 -> 45.27 GB, longest task 27 -> 13 s, peak JVM execution memory of a task 570 -> 604 MB; with hot keys, at 1 GB of input CPU 1085 -> 1087 s, shuffle 5.09 -> 4.26 GB, spill 0.00 -> 0.00 GB, read 9.38 -> 8.19 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -43,7 +43,7 @@ def _read(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame
 
 
 def _noted(spark: SparkSession, path: str) -> int:
-    return _read(spark, path, "step BIGINT").agg(F.coalesce(F.max("step"), F.lit(-1))).first()[0]
+    return max((r["step"] for r in _read(spark, path, "step BIGINT").collect()), default=-1)
 
 
 def _note(spark: SparkSession, path: str, step: int) -> None:
@@ -54,21 +54,29 @@ def finish_update(spark: SparkSession, root: str) -> int:
     """Replace the parts that an interrupted step had ready; returns the last step done, or -1."""
     ready = _noted(spark, f"{root}/ready")
     if ready != _noted(spark, f"{root}/done"):
-        new = spark.read.parquet(f"{root}/new_parts")
-        (new.hint("rebalance", "part").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("part").parquet(f"{root}/table"))
-        _note(spark, f"{root}/done", ready)
+        _replace_parts(spark, root, ready)
     return ready
 
 
-def update_table(root: str, step: int, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], part: Column) -> None:
+def _replace_parts(spark: SparkSession, root: str, step: int) -> None:
+    new = spark.read.parquet(f"{root}/new_parts")
+    (new.hint("rebalance", "part").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("part").parquet(f"{root}/table"))
+    _note(spark, f"{root}/done", step)
+
+
+def update_table(root: str, step: int, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], part: Column,
+                 cached: bool = False) -> None:
     """Step number ``step`` of the table below ``root``: ``combine(old, changes)`` becomes the content of
     the parts that ``changes`` fall in.  ``part`` gives each row's part; all rows that are combined must share it.
+    ``changes`` are read twice and cached for that, unless the caller has them ``cached``.
     """
     spark = changes.sparkSession
     if step <= finish_update(spark, root):
         return
-    changes = changes.withColumn("part", part.cast("bigint")).cache()
+    changes = changes.withColumn("part", part.cast("bigint"))
+    if not cached:
+        changes.cache()
     try:
         touched = [r[0] for r in changes.select("part").distinct().collect()]
         if touched:
@@ -76,9 +84,10 @@ def update_table(root: str, step: int, changes: DataFrame, combine: Callable[[Da
             new = combine(old.drop("part"), changes.drop("part")).withColumn("part", part.cast("bigint"))
             new.write.mode("overwrite").parquet(f"{root}/new_parts")
             _note(spark, f"{root}/ready", step)
-            finish_update(spark, root)
+            _replace_parts(spark, root, step)
     finally:
-        changes.unpersist()
+        if not cached:
+            changes.unpersist()
 
 
 def key_part(keys: list[str]) -> Column:
@@ -139,17 +148,18 @@ def interval_stream(stream: DataFrame, intervals: Callable[[DataFrame], DataFram
 # ------------------------------------------------------------------ windows
 
 def _merge_windows(rows: DataFrame, by: list[str], merge: dict[str, Column]) -> DataFrame:
-    """One row for each window; ``corrections`` counts how often late rows changed it after it was written."""
-    how = {c: merge.get(c, F.sum(c)) for c in rows.columns if c not in by}
-    how["corrections"] = F.max("corrections") + F.count(F.lit(1)) - 1
-    merged = rows.groupBy(*by).agg(*[f.alias(c) for c, f in how.items()])
+    """One row for each window."""
+    merged = rows.groupBy(*by).agg(*[merge.get(c, F.sum(c)).alias(c) for c in rows.columns if c not in by])
     return merged.select(*[F.col(f.name).cast(f.dataType) for f in rows.schema])
 
 
-def _publish(root: str, step: int, windows: DataFrame, by: list[str], merge: dict[str, Column]) -> None:
-    """Add closed windows to the table, by the time they start."""
-    update_table(root, step, windows.withColumn("corrections", F.lit(0).cast("bigint")),
-                 lambda old, new: _merge_windows(old.unionByName(new), by, merge), F.floor(F.unix_seconds("window_start") / WINDOW_SPAN))
+def _publish(root: str, step: int, windows: DataFrame, by: list[str], merge: dict[str, Column], cached: bool = False) -> None:
+    """Add closed windows to the table, by the time they start.  Its column ``corrections`` counts how often
+    late rows changed a window after it was written; new rows have none yet."""
+    late = (F.count(F.lit(1)) > F.count("corrections")).cast("bigint")
+    merge = merge | {"corrections": F.coalesce(F.max("corrections") + late, F.lit(0))}
+    update_table(root, step, windows.withColumn("corrections", F.lit(None).cast("bigint")),
+                 lambda old, new: _merge_windows(old.unionByName(new), by, merge), time_part(F.unix_seconds("window_start")), cached)
 
 
 def window_stream(stream: DataFrame, aggregate: Callable[[DataFrame], DataFrame], keys: list[str], merge: dict[str, Column],
@@ -168,17 +178,16 @@ def window_stream(stream: DataFrame, aggregate: Callable[[DataFrame], DataFrame]
         done = finish_update(spark, root)
         if done >= 2 * batch_id:  # finished before a stop
             return
-        new = aggregate(batch)
-        waiting = new.withColumn("corrections", F.lit(0).cast("bigint"))
+        waiting = aggregate(batch)
         # steps are even for micro-batches and odd for the end of a run, which leaves no window open
         if batch_id and done != 2 * batch_id - 1:
             waiting = waiting.unionByName(_read(spark, f"{root}/open/batch={batch_id - 1}", waiting.schema))
-        waiting = _merge_windows(waiting, by, merge).drop("corrections").cache()
+        waiting = waiting.cache()
         try:
             newest = waiting.agg(F.max("window_start")).first()[0]
             closed = F.coalesce(F.col("window_end") <= F.lit(newest), F.lit(False))
-            waiting.where(~closed).withColumn("corrections", F.lit(0).cast("bigint")).write.mode("overwrite").parquet(f"{root}/open/batch={batch_id}")
-            _publish(root, 2 * batch_id, waiting.where(closed), by, merge)
+            _merge_windows(waiting.where(~closed), by, merge).write.mode("overwrite").parquet(f"{root}/open/batch={batch_id}")
+            _publish(root, 2 * batch_id, waiting.where(closed), by, merge, cached=True)
         finally:
             waiting.unpersist()
 
